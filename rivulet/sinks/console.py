@@ -1,0 +1,12 @@
+"""Console output for inspection, with an optional label column."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def show(df: DataFrame, label: str | None = None, n: int = 20) -> None:
+    if label is not None:
+        df = df.select(F.lit(label).alias("label"), "*")
+    df.show(n, truncate=False)

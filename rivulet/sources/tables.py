@@ -6,6 +6,8 @@ lazy, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,7 +32,11 @@ def read_table_stream(spark: SparkSession, base: str, name: str,
     A file source replays exactly the files of a micro-batch after a restart,
     which is what makes the streaming jobs' sinks idempotent.
     """
+    path = table_path(base, name)
     reader = spark.readStream.schema(table_schema(spark, base, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(table_path(base, name))
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    # A table stored as one file: watch its folder, limited to that file name.
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
