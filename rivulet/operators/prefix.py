@@ -11,10 +11,12 @@ earlier pieces of its key, which is joined back and combined with the
 in-piece value. With pieces of a million order values, even 10^12 rows leave
 only a million small rows per key in the piece table.
 
-Only associative aggregates are supported: ``sum``, ``max`` and ``min``.
-"First", "last", "previous" and arg-max values are expressed as ``min``/``max``
-over structs whose first field is the order (or the measure, then the order),
-which Spark compares field by field.
+Supported aggregates: ``sum``, ``max``, ``min`` and ``first``/``last`` (the
+value on the earliest or latest row, given a numeric ``by`` column that
+follows the order). Arg-max style values are ``max``/``min`` over structs led
+by the measure, which Spark compares field by field. ``first`` and ``last``
+keep fixed-width values out of structs, so the piece table is built with a
+hash aggregate instead of a sort.
 """
 
 from __future__ import annotations
@@ -25,34 +27,63 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KINDS = ("sum", "max", "min")
+KINDS = ("sum", "max", "min", "first", "last")
 NULL_PIECE = -(2 ** 62)
 
 
 @dataclass(frozen=True)
 class Agg:
-    """One running aggregate: ``kind`` over ``column``, output as ``name``."""
+    """One running aggregate: ``kind`` over ``column``, output as ``name``.
+
+    ``first`` and ``last`` need ``by``, a numeric column rising with the order.
+    """
 
     name: str
     kind: str
     column: Column
+    by: Column | None = None
 
     def __post_init__(self):
         if self.kind not in KINDS:
             raise ValueError(f"unsupported running aggregate {self.kind!r}; use one of {KINDS}")
+        if self.kind in ("first", "last") and self.by is None:
+            raise ValueError(f"{self.kind!r} needs a 'by' column")
+
+
+def _window_agg(kind: str, col: Column) -> Column:
+    """The aggregate as a window function over a frame in the key's order."""
+    if kind == "first":
+        return F.first(col, ignorenulls=False)
+    if kind == "last":
+        return F.last(col, ignorenulls=False)
+    return {"sum": F.sum, "max": F.max, "min": F.min}[kind](col)
 
 
 def _agg(kind: str, col: Column) -> Column:
+    return _window_agg(kind, col)
+
+
+def _table_agg(kind: str, col: Column, by: Column | None) -> Column:
+    """The aggregate over one piece's rows (no order available, hence min_by/max_by)."""
+    if kind == "first":
+        return F.min_by(col, by)
+    if kind == "last":
+        return F.max_by(col, by)
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](col)
 
 
-def _combine(kind: str, before: Column, current: Column) -> Column:
+def _combine(kind: str, before: Column, current: Column, before_any: Column | None = None,
+             current_any: Column | None = None) -> Column:
     """Merge the aggregate of earlier pieces with the in-piece value (nulls mean 'nothing yet')."""
     if kind == "sum":
         return F.coalesce(before + current, before, current)
     if kind == "max":
         return F.greatest(before, current)
-    return F.least(before, current)
+    if kind == "min":
+        return F.least(before, current)
+    if kind == "first":
+        return F.when(before_any, before).otherwise(current)
+    return F.when(current_any, current).otherwise(before)
 
 
 def _as_col(c) -> Column:
@@ -88,30 +119,47 @@ def running(df: DataFrame, keys: Sequence, order: Sequence, aggs: Sequence[Agg],
     base = base.withColumns({n: F.coalesce(e.cast("bigint"), F.lit(NULL_PIECE))
                              for n, e in zip(piece_names, pieces)})
     base = base.withColumns({n: a.column for n, a in zip(value_names, aggs)})
+    base = base.withColumns({f"_rby_{a.name}": a.by for a in aggs if a.by is not None})
+    # One exchange serves both the row-level window and the piece table: the
+    # rows are read and shuffled once, and the piece aggregate needs no shuffle.
+    base = base.repartition("_rk", *piece_names)
 
     # Row level: bounded (key, piece) groups.
     w_row = (Window.partitionBy("_rk", *piece_names).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, frame_end))
-    rows = base.select("*", *[_agg(a.kind, F.col(v)).over(w_row).alias(f"_rin_{a.name}")
-                              for a, v in zip(aggs, value_names)])
+    rows = base.select("*", *[_window_agg(a.kind, F.col(v)).over(w_row).alias(f"_rin_{a.name}")
+                              for a, v in zip(aggs, value_names)],
+                       *[F.count(F.lit(1)).over(w_row).alias(f"_rinn_{a.name}")
+                         for a in aggs if a.kind in ("first", "last")])
 
-    # Piece level: one partial aggregate per (key, piece) (map-side combined),
+    # Piece level: one aggregate per (key, piece) over the same shuffled rows,
     # then an exclusive prefix over the pieces of each key. The piece table has
     # at most (order range / piece size) rows per key.
     table = base.groupBy("_rk", *piece_names).agg(
-        *[_agg(a.kind, F.col(v)).alias(f"_rt_{a.name}") for a, v in zip(aggs, value_names)])
+        *[_table_agg(a.kind, F.col(v), F.col(f"_rby_{a.name}") if a.by is not None else None)
+          .alias(f"_rt_{a.name}") for a, v in zip(aggs, value_names)])
     w_piece = (Window.partitionBy("_rk").orderBy(*[F.col(n).asc_nulls_first() for n in piece_names])
                .rowsBetween(Window.unboundedPreceding, -1))
     table = table.select(
         F.col("_rk").alias("_tk"), *[F.col(n).alias(f"_t{n}") for n in piece_names],
-        *[_agg(a.kind, F.col(f"_rt_{a.name}")).over(w_piece).alias(f"_rb_{a.name}") for a in aggs])
+        *[_window_agg(a.kind, F.col(f"_rt_{a.name}")).over(w_piece).alias(f"_rb_{a.name}") for a in aggs],
+        *[F.count(F.lit(1)).over(w_piece).alias(f"_rbn_{a.name}") for a in aggs if a.kind in ("first", "last")])
 
     cond = [F.col("_rk") == F.col("_tk")] + [F.col(n) == F.col(f"_t{n}") for n in piece_names]
     joined = rows.join(table, cond, "left")
+    def any_of(col_name):
+        return F.coalesce(F.col(col_name), F.lit(0)) > 0
+
     out = joined.withColumns({
-        a.name: _combine(a.kind, F.col(f"_rb_{a.name}"), F.col(f"_rin_{a.name}")) for a in aggs})
+        a.name: _combine(a.kind, F.col(f"_rb_{a.name}"), F.col(f"_rin_{a.name}"),
+                         any_of(f"_rbn_{a.name}") if a.kind in ("first", "last") else None,
+                         any_of(f"_rinn_{a.name}") if a.kind in ("first", "last") else None)
+        for a in aggs})
+    fl = [a.name for a in aggs if a.kind in ("first", "last")]
     helpers = (["_rk", "_tk"] + piece_names + [f"_t{n}" for n in piece_names] + value_names
-               + [f"_rin_{a.name}" for a in aggs] + [f"_rb_{a.name}" for a in aggs])
+               + [f"_rin_{a.name}" for a in aggs] + [f"_rb_{a.name}" for a in aggs]
+               + [f"_rby_{a.name}" for a in aggs if a.by is not None]
+               + [f"_rinn_{n}" for n in fl] + [f"_rbn_{n}" for n in fl])
     return out.drop(*helpers)
 
 

@@ -28,9 +28,9 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _first_of_key(seq: str, fields: Sequence[str]) -> Agg:
-    """The key's first row (smallest seq) as a struct; running min of (seq, fields)."""
-    return Agg("_first", "min", F.struct(F.col(seq).alias("s"), *[F.col(f) for f in fields]))
+def _first_of_key(seq: str, field: str) -> Agg:
+    """A field of the key's first row (smallest seq)."""
+    return Agg(f"_first_{field}", "first", F.col(field), by=F.col(seq))
 
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], seq: str, aggs: Sequence[Agg],
@@ -48,12 +48,11 @@ def running_value(df: DataFrame, keys: Sequence[str], seq: str, value: str, how:
     Returns the input columns plus ``out``.
     """
     measure = F.col(value).cast("bigint") if how == "sum" else F.col(value)
-    aggs = [Agg(out, how, measure)]
-    if carry_first:
-        aggs.append(_first_of_key(seq, carry_first))
+    aggs = [Agg(out, how, measure)] + [_first_of_key(seq, f) for f in carry_first]
     res = running_aggregate(df, keys, seq, aggs, piece_size)
     if carry_first:
-        res = res.withColumns({f: F.col("_first").getField(f) for f in carry_first}).drop("_first")
+        res = res.withColumns({f: F.col(f"_first_{f}") for f in carry_first}) \
+            .drop(*[f"_first_{f}" for f in carry_first])
     return res
 
 

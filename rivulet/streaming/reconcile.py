@@ -32,48 +32,46 @@ PENDING_SCHEMA = "side string, seq long, order_id long, event_time long, pay_cha
 COLUMNS = ["side", "seq", "order_id", "event_time", "pay_channel"]
 
 
-def pair_rows(rows: pd.DataFrame) -> tuple[np.ndarray, dict | None]:
-    """Indices of matched (earlier, later) rows and the pending row after ``rows``.
+def pair_positions(sides: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Positions of rows that close a match (each with the row before it), and whether the last is pending.
 
-    ``rows`` are one key's rows in arrival order, with a ``side`` column.
+    ``sides`` are one key's row sides in arrival order.
     """
-    sides = rows["side"].to_numpy()
     n = len(sides)
-    if n == 0:
-        return np.empty((0, 2), dtype=np.int64), None
     brk = np.ones(n, dtype=bool)
     brk[1:] = sides[1:] == sides[:-1]
     run_start = np.maximum.accumulate(np.where(brk, np.arange(n), 0))
     odd = (np.arange(n) - run_start) % 2 == 1
-    later = np.nonzero(odd)[0]
-    pairs = np.stack([later - 1, later], axis=1)
-    pending = None if odd[-1] else rows.iloc[-1][COLUMNS].to_dict()
-    return pairs, pending
+    return np.flatnonzero(odd), not odd[-1]
 
 
 def _reconcile(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    frames = list(chunks)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    cols = {c: rows[c].to_numpy(dtype=object) for c in COLUMNS}
+    if len(rows) > 1:
+        order = np.argsort(rows["seq"].to_numpy(), kind="stable")
+        cols = {c: v[order] for c, v in cols.items()}
     if state.exists:
-        prev = dict(zip(COLUMNS, state.get))
-        rows = pd.concat([pd.DataFrame([prev]), rows[COLUMNS]], ignore_index=True)
+        prev = state.get
+        cols = {c: np.concatenate([np.array([prev[i]], dtype=object), cols[c]]) for i, c in enumerate(COLUMNS)}
+    later, last_pending = pair_positions(cols["side"])
+    if last_pending:
+        state.update(tuple(cols[c][-1] for c in COLUMNS))
     else:
-        rows = rows[COLUMNS].reset_index(drop=True)
-    pairs, pending = pair_rows(rows)
-    if pending is None:
         state.remove()
-    else:
-        state.update(tuple(pending[c] for c in COLUMNS))
-    if len(pairs):
-        a = rows.iloc[pairs[:, 0]].reset_index(drop=True)
-        b = rows.iloc[pairs[:, 1]].reset_index(drop=True)
-        a_is_pay = (a["side"] == "pay").to_numpy()
-        pay = a.where(pd.Series(a_is_pay), b)
-        rec = b.where(pd.Series(a_is_pay), a)
-        yield pd.DataFrame({"tx_id": key[0], "order_id": pay["order_id"].astype("Int64"),
-                            "pay_seq": pay["seq"].astype("Int64"), "pay_time": pay["event_time"].astype("Int64"),
-                            "receipt_seq": rec["seq"].astype("Int64"),
-                            "receipt_time": rec["event_time"].astype("Int64"),
-                            "pay_channel": rec["pay_channel"]})
+    if len(later):
+        earlier = later - 1
+        later_is_pay = cols["side"][later] == "pay"
+        pay = np.where(later_is_pay, later, earlier)
+        rec = np.where(later_is_pay, earlier, later)
+        yield pd.DataFrame({"tx_id": [key[0]] * len(later),
+                            "order_id": pd.array(cols["order_id"][pay], dtype="Int64"),
+                            "pay_seq": pd.array(cols["seq"][pay], dtype="Int64"),
+                            "pay_time": pd.array(cols["event_time"][pay], dtype="Int64"),
+                            "receipt_seq": pd.array(cols["seq"][rec], dtype="Int64"),
+                            "receipt_time": pd.array(cols["event_time"][rec], dtype="Int64"),
+                            "pay_channel": cols["pay_channel"][rec]})
 
 
 def tagged_streams(orders: DataFrame, receipts: DataFrame) -> DataFrame:

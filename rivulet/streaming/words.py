@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,18 @@ COUNT_STATE = "cnt long"
 
 
 def _count_tokens(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    toks = pd.concat(list(chunks), ignore_index=True).sort_values(["line_id", "pos"], kind="stable")
+    frames = list(chunks)
+    toks = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    line = toks["line_id"].to_numpy()
+    pos = toks["pos"].to_numpy()
+    if len(line) > 1:
+        order = np.lexsort((pos, line))
+        line, pos = line[order], pos[order]
     before = state.get[0] if state.exists else 0
-    counts = before + pd.RangeIndex(1, len(toks) + 1).to_numpy()
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"line_id": toks["line_id"].to_numpy(), "pos": toks["pos"].to_numpy(),
-                        "word": key[0], "cnt_so_far": counts})
+    n = len(line)
+    state.update((before + n,))
+    yield pd.DataFrame({"line_id": line, "pos": pos, "word": [key[0]] * n,
+                        "cnt_so_far": np.arange(before + 1, before + n + 1, dtype=np.int64)})
 
 
 def running_word_counts(tokens: DataFrame) -> DataFrame:
