@@ -41,15 +41,41 @@ def _schema_str(schema: StructType | str) -> StructType | str:
     return schema
 
 
+class GroupRows:
+    """One group's rows as column arrays (cheap to cut out of a batch).
+
+    ``rows["vc"]`` is a NumPy array of the column, ``len(rows)`` the row count
+    and ``rows.to_pandas()`` a DataFrame when a function needs one.
+    """
+
+    __slots__ = ("_cols", "_a", "_b")
+
+    def __init__(self, cols: dict, a: int, b: int):
+        self._cols, self._a, self._b = cols, a, b
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self._cols[name][self._a:self._b]
+
+    def __len__(self) -> int:
+        return self._b - self._a
+
+    def first(self, name: str):
+        return self._cols[name][self._a]
+
+    def to_pandas(self) -> pd.DataFrame:
+        return pd.DataFrame({k: v[self._a:self._b] for k, v in self._cols.items()})
+
+
 def apply_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                        fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+                        fn: Callable, schema: str, as_arrays: bool = False) -> DataFrame:
     """Call ``fn`` once per group of ``keys`` with the group's rows sorted by ``order``.
 
     Rows are hash-partitioned by the keys and sorted within partitions, then a
     single pandas pass per partition cuts the sorted batches at key changes.
     This costs one Python call per batch instead of one per group, which
     matters when there are millions of small groups. A group must fit in one
-    task's memory, as with any function that sees all rows of a group.
+    task's memory, as with any function that sees all rows of a group. With
+    ``as_arrays`` the function receives ``GroupRows`` instead of a DataFrame.
     """
     ship_package(df.sparkSession)
     keys, order = list(keys), list(order)
@@ -64,13 +90,19 @@ def apply_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]
                 continue
             hashes = pd.util.hash_pandas_object(batch[keys], index=False).to_numpy()
             starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-            outs = [fn(batch.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+            if as_arrays:
+                cols = {c: batch[c].to_numpy() for c in batch.columns}
+                outs = [fn(GroupRows(cols, a, b)) for a, b in zip(starts[:-1], starts[1:])]
+            else:
+                outs = [fn(batch.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:])]
             carry = batch.iloc[starts[-1]:].reset_index(drop=True)
             out = _combine_outputs(outs, names)
             if out is not None:
                 yield out
         if carry is not None and len(carry):
-            out = _combine_outputs([fn(carry)], names)
+            last = GroupRows({c: carry[c].to_numpy() for c in carry.columns}, 0, len(carry)) \
+                if as_arrays else carry
+            out = _combine_outputs([fn(last)], names)
             if out is not None:
                 yield out
 
@@ -302,7 +334,8 @@ def window_apply(df: DataFrame, keys: Sequence[str], bounds: Sequence[str], seq:
                  fn: Callable[[tuple, tuple, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
     """Call ``fn(key, bounds, rows)`` once per window with the window's rows in ``seq`` order.
 
-    ``fn`` returns a frame, a dict (one row) or a list of dicts.
+    ``rows`` is a ``GroupRows`` (column arrays); ``fn`` returns a frame, a
+    dict (one row) or a list of dicts.
 
     ``bounds`` are the window-identifying columns (``window_start``,
     ``window_end``, or a count-window number) already present on the rows.
@@ -310,11 +343,10 @@ def window_apply(df: DataFrame, keys: Sequence[str], bounds: Sequence[str], seq:
     ship_package(df.sparkSession)
     keys, bounds = list(keys), list(bounds)
 
-    def call(pdf: pd.DataFrame):
-        first = pdf.iloc[0]
-        return fn(tuple(first[k] for k in keys), tuple(first[b] for b in bounds), pdf)
+    def call(rows: GroupRows):
+        return fn(tuple(rows.first(k) for k in keys), tuple(rows.first(b) for b in bounds), rows)
 
-    return apply_sorted_groups(df, [*keys, *bounds], [seq], call, schema)
+    return apply_sorted_groups(df, [*keys, *bounds], [seq], call, schema, as_arrays=True)
 
 
 def process_keyed(df: DataFrame, keys: Sequence[str], seq: str,

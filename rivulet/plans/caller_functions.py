@@ -104,7 +104,7 @@ def user_aggregate(spark: SparkSession, base: str) -> DataFrame:
     return C.aggregate_rows(df, ["id", "window_start", "window_end"], MeanLevel(), "vc_avg double")
 
 
-def level_profile(key: tuple, bounds: tuple, rows: pd.DataFrame) -> dict:
+def level_profile(key: tuple, bounds: tuple, rows) -> dict:
     """Caller window function: reading count, level range and the level sequence of one window."""
     levels = [int(v) for v in rows["vc"].tolist() if not _missing(v)]
     return {"id": key[0], "window_start": bounds[0], "window_end": bounds[1], "n": len(rows),

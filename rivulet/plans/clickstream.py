@@ -15,6 +15,7 @@ from rivulet.operators.counting import expand_counts, global_rank_offsets
 from rivulet.sources.tables import read_table
 
 HOUR = "1 hour"
+HLL_LG_K = 16
 # Ranges of the order handled by one window group in the running reports.
 TS_PIECE_SECONDS = 6 * 3600
 USER_PIECE = 1 << 16
@@ -45,15 +46,17 @@ def unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     return df.agg(F.count_distinct("user_id").alias("uv"))
 
 
-def unique_visitors_approx(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct page-viewing users, in bounded memory.
+def unique_visitors_approx(spark: SparkSession, base: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HyperLogLog estimate of distinct page-viewing users, in bounded memory.
 
-    ``rsd`` 0.005 keeps the estimate well within 2% of the exact count; the
-    sketch is merged from per-partition sketches, so the result does not
-    depend on row order or partitioning.
+    A sketch with 2^16 buckets (about 64 KB) has a relative standard error near
+    0.4%, so the estimate stays well within 2% of the exact count. Sketches are
+    built per partition and merged, so neither row order nor partitioning
+    changes the result beyond that error, and repeated users never inflate it.
     """
     df = _exact_pv(_behavior(spark, base)).where(F.col("user_id").isNotNull())
-    return df.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate"))
+    sketch = F.hll_sketch_agg("user_id", lg_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias("uv_estimate"))
 
 
 def page_views_hourly(spark: SparkSession, base: str) -> DataFrame:
