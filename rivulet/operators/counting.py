@@ -27,18 +27,22 @@ def expand_counts(df: DataFrame, before: str, count: str, out: str,
                   block: int = EXPAND_BLOCK, partitions: int | None = None) -> DataFrame:
     """Replace each row by ``count`` rows numbered ``before + 1 .. before + count``.
 
-    Blocks of at most ``block`` numbers are exploded first and redistributed by
-    hash, so one huge count is generated by many tasks.
+    Rows with at most ``block`` numbers are expanded where they are. Larger
+    counts are first cut into blocks, which are redistributed by hash, so one
+    huge count is generated by many tasks; only those rows are shuffled.
     """
     b = F.col(before)
     n = F.col(count)
-    blocks = df.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                        F.floor((n - 1) / F.lit(block)))))
+    small = df.where(n <= F.lit(block)).withColumn(out, F.explode(F.sequence(b + 1, b + n)))
+    large = df.where(n > F.lit(block))
+    blocks = large.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                           F.floor((n - 1) / F.lit(block)))))
     key = [F.col(c) for c in df.columns] + [F.col("_blk")]
     blocks = blocks.repartition(partitions, *key) if partitions else blocks.repartition(*key)
     lo = b + F.col("_blk") * F.lit(block) + 1
     hi = b + F.least(n, (F.col("_blk") + 1) * F.lit(block))
-    return blocks.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_blk", before, count)
+    spread = blocks.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_blk")
+    return small.unionByName(spread).drop(before, count)
 
 
 def running_count_by_order(df: DataFrame, keys: Sequence[str], order_col: str, out: str,

@@ -27,15 +27,18 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_readings(df: DataFrame) -> DataFrame:
-    """Each id's reading with the largest seq (an aggregate, so hot ids are combined map-side)."""
-    best = F.max(F.struct(F.col("seq"), F.col("ts"), F.col("vc"))).alias("_b")
-    return df.groupBy("id").agg(best).select("id", F.col("_b.ts").alias("ts"), F.col("_b.vc").alias("vc"))
+    """Each id's reading with the largest seq.
+
+    ``max_by`` over fixed-width values is a hash aggregate combined map-side,
+    so a hot id costs one partial row per task before the shuffle.
+    """
+    return df.groupBy("id").agg(F.max_by("ts", "seq").alias("ts"), F.max_by("vc", "seq").alias("vc"))
 
 
 def sensor_sum_store(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor: ts of its first reading and the sum of its levels, as one JSON string entry."""
     df = _readings(spark, base)
-    agg = df.groupBy("id").agg(F.min(F.struct("seq", "ts")).getField("ts").alias("ts"),
+    agg = df.groupBy("id").agg(F.min_by("ts", "seq").alias("ts"),
                                F.sum(F.col("vc").cast("bigint")).alias("vc"))
     return agg.select(F.col("id").alias("store_key"), reading_json().alias("value"))
 
@@ -82,7 +85,7 @@ def unstorable_readings(df: DataFrame) -> DataFrame:
 def sensor_readings_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Final rows of a table keyed by (id, ts): the level of the latest storable arrival."""
     ok = storable_readings(_readings(spark, base))
-    agg = ok.groupBy("id", "ts").agg(F.max(F.struct("seq", "vc")).getField("vc").alias("vc"))
+    agg = ok.groupBy("id", "ts").agg(F.max_by("vc", "seq").alias("vc"))
     return agg.select("id", "ts", "vc")
 
 

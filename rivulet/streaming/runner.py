@@ -5,14 +5,16 @@ run with ``trigger(availableNow=True)``: every run processes what arrived
 since the last run and stops, and the checkpoint makes a restart resume
 without repeating or skipping input.
 
-Outputs written from ``foreachBatch`` go to ``<path>/batch_id=<n>``, replacing
-that folder if the batch is replayed after a failure, so a replay never
-duplicates rows. Readers of such a versioned table keep, per key, the row of
-the latest batch.
+Outputs written from ``foreachBatch`` go to ``<path>/batch_id=<n>/attempt=<id>``,
+a new folder for every attempt, so nothing is ever overwritten or deleted. A
+micro-batch replayed after a failure holds exactly the same rows, and readers
+keep one row per key (the one from the latest batch), so a replay never
+duplicates output.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +34,20 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str, name: str | None =
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    """Write one micro-batch's rows to a new attempt folder of its batch."""
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}/attempt={attempt}")
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows written by ``write_batch`` (with their ``batch_id``)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", path).parquet(path)
+def read_batches(spark: SparkSession, path: str, keys: Sequence[str] | None = None) -> DataFrame:
+    """Rows written by ``write_batch``, with their ``batch_id``.
+
+    With ``keys``, rows repeated by a replayed batch are kept once per key.
+    """
+    rows = spark.read.option("basePath", path).parquet(path).drop("attempt")
+    if keys:
+        rows = rows.dropDuplicates([*keys, "batch_id"])
+    return rows
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],

@@ -55,7 +55,7 @@ def sensor_feed_parse(spark: SparkSession, base: str, work: str | None = None) -
     work = work or new_work_dir(spark, "sensor-feed-parse")
     feed = read_table_stream(spark, base, "sensor_feed")
     start_feed_parse(feed, f"{work}/accepted", f"{work}/rejects", f"{work}/checkpoint")
-    return read_batches(spark, f"{work}/accepted").select("feed_offset", "id", "ts", "vc")
+    return read_batches(spark, f"{work}/accepted", keys=["feed_offset"]).select("feed_offset", "id", "ts", "vc")
 
 
 def running_totals(accepted: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def running_totals(accepted: DataFrame) -> DataFrame:
     emits the absolute values of the ids it touched, so writing them is an
     idempotent upsert.
     """
-    return accepted.groupBy("id").agg(F.min(F.struct("feed_offset", "ts")).getField("ts").alias("ts"),
+    return accepted.groupBy("id").agg(F.min_by("ts", "feed_offset").alias("ts"),
                                       F.sum(F.col("vc").cast("bigint")).alias("vc"))
 
 

@@ -15,6 +15,7 @@ from rivulet.streaming import reconcile as SR
 from rivulet.streaming import sensors as SS
 from rivulet.streaming import words as SW
 from rivulet.sources.tables import read_table
+from rivulet.streaming.runner import read_batches
 from tests.compare import assert_same
 
 
@@ -116,9 +117,9 @@ def test_feed_parse_restart_writes_no_line_twice(spark, small, work):
         SS.start_feed_parse(stream_of(spark, feed.schema, f"{work}/src"), f"{work}/ok", f"{work}/bad", ckpt)
         if attempt == 0:
             drop_last_commit(ckpt)
-    ok = spark.read.parquet(f"{work}/ok").select("feed_offset", "id", "ts", "vc")
+    ok = read_batches(spark, f"{work}/ok", keys=["feed_offset"]).select("feed_offset", "id", "ts", "vc")
     assert_same(ok, small, logs.SENSOR_FEED_ACCEPTED_SQL)
-    bad = spark.read.parquet(f"{work}/bad").select("feed_offset", "line", "reason")
+    bad = read_batches(spark, f"{work}/bad", keys=["feed_offset"]).select("feed_offset", "line", "reason")
     assert_same(bad, small, logs.SENSOR_FEED_REJECTS_SQL)
 
 
