@@ -122,10 +122,10 @@ def running(df: DataFrame, keys: Sequence, order: Sequence, aggs: Sequence[Agg],
     base = base.withColumns({f"_rby_{a.name}": a.by for a in aggs if a.by is not None})
     # One exchange serves both the row-level window and the piece table: the
     # rows are read and shuffled once, and the piece aggregate needs no shuffle.
-    base = base.repartition("_rk", *piece_names)
+    base = base.repartition(*(["_rk"] if keys else []), *piece_names)
 
     # Row level: bounded (key, piece) groups.
-    w_row = (Window.partitionBy("_rk", *piece_names).orderBy(*order)
+    w_row = (Window.partitionBy(*(["_rk"] if keys else []), *piece_names).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, frame_end))
     rows = base.select("*", *[_window_agg(a.kind, F.col(v)).over(w_row).alias(f"_rin_{a.name}")
                               for a, v in zip(aggs, value_names)],
