@@ -2,7 +2,8 @@
 
 Time windows are half-open and aligned to the Unix epoch in UTC; empty windows
 emit nothing. Sessions close after a gap; rows exactly one gap apart stay in
-one session, which is Spark's ``session_window`` rule. Count windows number a
+one session (Spark's ``session_window`` rule, computed here piecewise so a busy
+key is not one task). Count windows number a
 key's rows in ``seq`` order with the piecewise scan, so a hot key's numbering
 is spread over tasks; the windows themselves hold at most ``size`` rows.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import window_columns
+from rivulet.operators.prefix import Agg, running
 from rivulet.operators.running import DEFAULT_PIECE, row_number
 
 
@@ -53,14 +55,32 @@ def window_average(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
     return grouped.select(*keys, *window_columns("_w"), out)
 
 
-def session_collect(df: DataFrame, keys: Sequence[str], time_col: str, gap: str,
-                    order: Sequence[str], fields: dict[str, str]) -> DataFrame:
-    """Sessions per key closed by ``gap``: start, end (last row + gap), ordered lists, row count."""
-    packed, lists = _ordered_lists(order, fields)
-    grouped = df.groupBy(*keys, F.session_window(time_col, gap).alias("_s")).agg(
-        packed, F.count(F.lit(1)).alias("n_rows"))
-    return grouped.select(*keys, F.col("_s.start").alias("session_start"),
-                          F.col("_s.end").alias("session_end"),
+def session_collect(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: int,
+                    tiebreak: str, fields: dict[str, str], piece_seconds: int = 3600) -> DataFrame:
+    """Sessions per key closed by a gap: start, end (last row + gap), ordered lists, row count.
+
+    A row opens a session when the key's previous row (in ``time_col`` then
+    ``tiebreak`` order) is more than ``gap_seconds`` earlier; rows exactly one
+    gap apart stay together. Both steps are piecewise scans over time ranges
+    of ``piece_seconds``: the latest earlier time of the key, then the running
+    latest session start. Rows are then grouped by (key, session start), so a
+    busy key's sessions are spread over tasks; only the rows of one session
+    meet in one task, as the list output requires.
+    """
+    us = F.unix_micros(F.col(time_col))
+    gap_us = int(gap_seconds) * 1_000_000
+    order = [F.col(time_col).asc(), F.col(tiebreak).asc()]
+    pieces = [F.floor(us / F.lit(int(piece_seconds) * 1_000_000))]
+    timed = df.withColumn("_us", us)
+    prev = running(timed, keys, order, [Agg("_prev_us", "max", F.col("_us"))], pieces=pieces, exclusive=True)
+    starts = prev.withColumn("_start_us", F.when(
+        F.col("_prev_us").isNull() | (F.col("_us") - F.col("_prev_us") > F.lit(gap_us)), F.col("_us")))
+    sessions = running(starts, keys, order, [Agg("_session_us", "max", F.col("_start_us"))], pieces=pieces)
+    packed, lists = _ordered_lists([time_col, tiebreak], fields)
+    grouped = sessions.groupBy(*keys, "_session_us").agg(
+        packed, F.count(F.lit(1)).alias("n_rows"), F.max("_us").alias("_last_us"))
+    return grouped.select(*keys, F.timestamp_micros("_session_us").alias("session_start"),
+                          F.timestamp_micros(F.col("_last_us") + F.lit(gap_us)).alias("session_end"),
                           *[c.alias(n) for n, c in lists.items()], "n_rows")
 
 

@@ -19,7 +19,7 @@ from rivulet.sources.tables import read_table
 
 WINDOW = "5 seconds"
 SLIDE = "2 seconds"
-GAP = "5 seconds"
+GAP_SECONDS = 5
 EVENT_WINDOW_MS = 5000
 LATENESS_MS = 3000
 QUANTILE_ACCURACY = 10000
@@ -156,7 +156,7 @@ def sensor_window_average(spark: SparkSession, base: str) -> DataFrame:
 def sensor_session_collect(spark: SparkSession, base: str) -> DataFrame:
     """Arrival-time sessions per sensor closed by a 5-second gap."""
     df = readings(spark, base).select("seq", "arrival_ts", "id")
-    out = W.session_collect(df, ["id"], "arrival_ts", GAP, ["arrival_ts", "seq"], {"seqs": "seq"})
+    out = W.session_collect(df, ["id"], "arrival_ts", GAP_SECONDS, "seq", {"seqs": "seq"})
     return out.withColumnRenamed("n_rows", "n_readings")
 
 

@@ -125,7 +125,7 @@ def test_sliding_window_membership(spark):
 def test_session_gap_rule(spark):
     mk = [(i, "a", dt.datetime.fromtimestamp(t, dt.timezone.utc)) for i, t in enumerate([0, 5, 11])]
     df = spark.createDataFrame(mk, "seq long, id string, at timestamp")
-    out = sorted(W.session_collect(df, ["id"], "at", "5 seconds", ["at", "seq"], {"seqs": "seq"}).collect(),
+    out = sorted(W.session_collect(df, ["id"], "at", 5, "seq", {"seqs": "seq"}, piece_seconds=4).collect(),
                  key=lambda r: r.session_start)
     assert [r.seqs for r in out] == [[0, 1], [2]]
     assert (out[0].session_end - out[0].session_start).total_seconds() == 10
