@@ -1,0 +1,18 @@
+"""Generated marketing events are reproducible, uniform enough and feed the channel reports."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from rivulet.sources.generator import BEHAVIORS, CHANNELS, marketing_events
+
+
+def test_generated_events_are_replayable_and_spread(spark):
+    a = marketing_events(spark, 20_000, seed=5, partitions=4)
+    b = marketing_events(spark, 20_000, seed=5, partitions=7)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    stats = a.agg(F.min("user_id"), F.max("user_id"), F.countDistinct("behavior"),
+                  F.countDistinct("channel"), F.count("*")).first()
+    assert stats[0] >= 1 and stats[1] <= 10_000_000 and stats[2] == len(BEHAVIORS) and stats[3] == len(CHANNELS)
+    per_pair = [r["count"] for r in a.groupBy("channel", "behavior").count().collect()]
+    assert len(per_pair) == 20 and min(per_pair) > 0.8 * 1000 and max(per_pair) < 1.2 * 1000
