@@ -27,7 +27,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KINDS = ("sum", "max", "min", "first", "last")
+KINDS = ("sum", "max", "min", "first", "last", "max_by", "min_by")
+BY_KINDS = ("first", "last", "max_by", "min_by")
+KEYED = ("max_by", "min_by")
 NULL_PIECE = -(2 ** 62)
 
 
@@ -36,6 +38,9 @@ class Agg:
     """One running aggregate: ``kind`` over ``column``, output as ``name``.
 
     ``first`` and ``last`` need ``by``, a numeric column rising with the order.
+    ``max_by`` and ``min_by`` give ``column`` on the row with the largest or
+    smallest ``by`` so far (``by`` must be unique within a key; null ``by``
+    never wins).
     """
 
     name: str
@@ -46,12 +51,16 @@ class Agg:
     def __post_init__(self):
         if self.kind not in KINDS:
             raise ValueError(f"unsupported running aggregate {self.kind!r}; use one of {KINDS}")
-        if self.kind in ("first", "last") and self.by is None:
+        if self.kind in BY_KINDS and self.by is None:
             raise ValueError(f"{self.kind!r} needs a 'by' column")
 
 
-def _window_agg(kind: str, col: Column) -> Column:
+def _window_agg(kind: str, col: Column, by: Column | None = None) -> Column:
     """The aggregate as a window function over a frame in the key's order."""
+    if kind == "max_by":
+        return F.max_by(col, by)
+    if kind == "min_by":
+        return F.min_by(col, by)
     if kind == "first":
         return F.first(col, ignorenulls=False)
     if kind == "last":
@@ -65,6 +74,8 @@ def _agg(kind: str, col: Column) -> Column:
 
 def _table_agg(kind: str, col: Column, by: Column | None) -> Column:
     """The aggregate over one piece's rows (no order available, hence min_by/max_by)."""
+    if kind in KEYED:
+        return _window_agg(kind, col, by)
     if kind == "first":
         return F.min_by(col, by)
     if kind == "last":
@@ -72,9 +83,20 @@ def _table_agg(kind: str, col: Column, by: Column | None) -> Column:
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](col)
 
 
+def _key_agg(kind: str, by: Column) -> Column:
+    """The winning ordering key itself, kept beside a max_by/min_by value."""
+    return F.max(by) if kind == "max_by" else F.min(by)
+
+
 def _combine(kind: str, before: Column, current: Column, before_any: Column | None = None,
              current_any: Column | None = None) -> Column:
-    """Merge the aggregate of earlier pieces with the in-piece value (nulls mean 'nothing yet')."""
+    """Merge the aggregate of earlier pieces with the in-piece value (nulls mean 'nothing yet').
+
+    For ``max_by``/``min_by`` the two flags are the ordering keys of each side.
+    """
+    if kind in KEYED:
+        better = before_any > current_any if kind == "max_by" else before_any < current_any
+        return F.when(before_any.isNotNull() & (current_any.isNull() | better), before).otherwise(current)
     if kind == "sum":
         return F.coalesce(before + current, before, current)
     if kind == "max":
@@ -127,35 +149,50 @@ def running(df: DataFrame, keys: Sequence, order: Sequence, aggs: Sequence[Agg],
     # Row level: bounded (key, piece) groups.
     w_row = (Window.partitionBy(*(["_rk"] if keys else []), *piece_names).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, frame_end))
-    rows = base.select("*", *[_window_agg(a.kind, F.col(v)).over(w_row).alias(f"_rin_{a.name}")
+    def by_of(a):
+        return F.col(f"_rby_{a.name}") if a.by is not None else None
+
+    rows = base.select("*", *[_window_agg(a.kind, F.col(v), by_of(a)).over(w_row).alias(f"_rin_{a.name}")
                               for a, v in zip(aggs, value_names)],
                        *[F.count(F.lit(1)).over(w_row).alias(f"_rinn_{a.name}")
-                         for a in aggs if a.kind in ("first", "last")])
+                         for a in aggs if a.kind in ("first", "last")],
+                       *[_key_agg(a.kind, by_of(a)).over(w_row).alias(f"_rinn_{a.name}")
+                         for a in aggs if a.kind in KEYED])
 
     # Piece level: one aggregate per (key, piece) over the same shuffled rows,
     # then an exclusive prefix over the pieces of each key. The piece table has
     # at most (order range / piece size) rows per key.
     table = base.groupBy("_rk", *piece_names).agg(
-        *[_table_agg(a.kind, F.col(v), F.col(f"_rby_{a.name}") if a.by is not None else None)
-          .alias(f"_rt_{a.name}") for a, v in zip(aggs, value_names)])
+        *[_table_agg(a.kind, F.col(v), by_of(a)).alias(f"_rt_{a.name}") for a, v in zip(aggs, value_names)],
+        *[_key_agg(a.kind, by_of(a)).alias(f"_rtk_{a.name}") for a in aggs if a.kind in KEYED])
     w_piece = (Window.partitionBy("_rk").orderBy(*[F.col(n).asc_nulls_first() for n in piece_names])
                .rowsBetween(Window.unboundedPreceding, -1))
     table = table.select(
         F.col("_rk").alias("_tk"), *[F.col(n).alias(f"_t{n}") for n in piece_names],
-        *[_window_agg(a.kind, F.col(f"_rt_{a.name}")).over(w_piece).alias(f"_rb_{a.name}") for a in aggs],
-        *[F.count(F.lit(1)).over(w_piece).alias(f"_rbn_{a.name}") for a in aggs if a.kind in ("first", "last")])
+        *[_window_agg(a.kind, F.col(f"_rt_{a.name}"),
+                      F.col(f"_rtk_{a.name}") if a.kind in KEYED else None).over(w_piece).alias(f"_rb_{a.name}")
+          for a in aggs],
+        *[F.count(F.lit(1)).over(w_piece).alias(f"_rbn_{a.name}") for a in aggs if a.kind in ("first", "last")],
+        *[_key_agg(a.kind, F.col(f"_rtk_{a.name}")).over(w_piece).alias(f"_rbn_{a.name}")
+          for a in aggs if a.kind in KEYED])
 
     cond = [F.col("_rk") == F.col("_tk")] + [F.col(n) == F.col(f"_t{n}") for n in piece_names]
     joined = rows.join(table, cond, "left")
     def any_of(col_name):
         return F.coalesce(F.col(col_name), F.lit(0)) > 0
 
+    def flag(prefix, a):
+        if a.kind in ("first", "last"):
+            return any_of(f"{prefix}{a.name}")
+        if a.kind in KEYED:
+            return F.col(f"{prefix}{a.name}")
+        return None
+
     out = joined.withColumns({
         a.name: _combine(a.kind, F.col(f"_rb_{a.name}"), F.col(f"_rin_{a.name}"),
-                         any_of(f"_rbn_{a.name}") if a.kind in ("first", "last") else None,
-                         any_of(f"_rinn_{a.name}") if a.kind in ("first", "last") else None)
+                         flag("_rbn_", a), flag("_rinn_", a))
         for a in aggs})
-    fl = [a.name for a in aggs if a.kind in ("first", "last")]
+    fl = [a.name for a in aggs if a.kind in BY_KINDS]
     helpers = (["_rk", "_tk"] + piece_names + [f"_t{n}" for n in piece_names] + value_names
                + [f"_rin_{a.name}" for a in aggs] + [f"_rb_{a.name}" for a in aggs]
                + [f"_rby_{a.name}" for a in aggs if a.by is not None]

@@ -56,6 +56,11 @@ def running_value(df: DataFrame, keys: Sequence[str], seq: str, value: str, how:
     return res
 
 
+def _dec(n: int) -> Column:
+    """An exact DECIMAL(38,0) constant (beyond the 64-bit literal range)."""
+    return F.lit(str(n)).cast("decimal(38,0)")
+
+
 def running_extreme_row(df: DataFrame, keys: Sequence[str], seq: str, value: str,
                         fields: Sequence[str], best: str = "max", tie: str = "first",
                         prefix: str = "best_", piece_size: int = DEFAULT_PIECE) -> DataFrame:
@@ -63,18 +68,23 @@ def running_extreme_row(df: DataFrame, keys: Sequence[str], seq: str, value: str
 
     ``tie='first'`` keeps the earliest row among equal values, ``'last'`` the
     latest. Rows with a null value never win; while a key has none, the
-    ``prefix``-named columns are null.
+    ``prefix``-named columns are null. ``value`` must be an integer column and
+    ``seq`` a BIGINT: both are packed into one DECIMAL(38,0) ordering key
+    (value, then the seq tie-break), so every field is a ``max_by``/``min_by``
+    over fixed-width values and the piece table stays a hash aggregate.
     """
     if best not in ("max", "min") or tie not in ("first", "last"):
         raise ValueError("best must be 'max' or 'min' and tie 'first' or 'last'")
-    # Struct order decides: the value, then the seq (negated where the smaller seq must win).
+    # Where the smaller seq must win, its order is reversed inside the key.
     prefer_small_seq = (best == "max") == (tie == "first")
-    tiebreak = -F.col(seq) if prefer_small_seq else F.col(seq)
-    cand = F.when(F.col(value).isNotNull(),
-                  F.struct(F.col(value).alias("_v"), tiebreak.alias("_t"),
-                           *[F.col(f).alias(f) for f in fields]))
-    res = running_aggregate(df, keys, seq, [Agg("_best", best, cand)], piece_size)
-    return res.withColumns({f"{prefix}{f}": F.col("_best").getField(f) for f in fields}).drop("_best")
+    tiebreak = (_dec(2 ** 63 - 1) - F.col(seq).cast("decimal(38,0)")) if prefer_small_seq \
+        else (F.col(seq).cast("decimal(38,0)") + _dec(2 ** 63))
+    packed = F.col(value).cast("decimal(38,0)") * _dec(2 ** 64) + tiebreak
+    order_key = F.when(F.col(value).isNotNull(), packed.cast("decimal(38,0)"))
+    kind = "max_by" if best == "max" else "min_by"
+    aggs = [Agg(f"{prefix}{f}", kind, F.when(F.col(value).isNotNull(), F.col(f)), by=order_key)
+            for f in fields]
+    return running_aggregate(df, keys, seq, aggs, piece_size)
 
 
 def running_reduce_sum(df: DataFrame, keys: Sequence[str], seq: str, value: str, out: str,
