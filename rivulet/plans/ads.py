@@ -16,6 +16,7 @@ from rivulet.sources.tables import read_table
 
 HOUR = "1 hour"
 TOP_ADS = 3
+TOP_K_BUCKETS = 64
 # Seconds of click time per window group in the running count.
 TS_PIECE_SECONDS = 3600
 
@@ -42,17 +43,27 @@ def ad_clicks_by_province_hourly(spark: SparkSession, base: str) -> DataFrame:
             .select("province", "ad_id", *window_columns("w"), "clicks"))
 
 
-def ad_clicks_top_ads(spark: SparkSession, base: str, k: int = TOP_ADS) -> DataFrame:
-    """The ``k`` most-clicked ads of each province (ties: smaller ad id first).
+def top_k_per_group(counts: DataFrame, group: str, item: str, score: str, k: int,
+                    buckets: int = TOP_K_BUCKETS) -> DataFrame:
+    """The ``k`` best items per group (score descending, then smaller item), ranked 1..k.
 
-    Ranking runs over the per-(province, ad) counts, one row per pair, so even
-    a province holding most clicks ranks only its distinct ads.
+    Two stages keep a group with millions of items from being ranked in one
+    task: first the top ``k`` within (group, hash bucket of item), then the top
+    ``k`` among at most ``buckets * k`` survivors of the group.
     """
+    order = [F.col(score).desc(), F.col(item).asc()]
+    bucket = F.pmod(F.xxhash64(F.col(item)), F.lit(buckets))
+    first = counts.withColumn("_b", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(group, "_b").orderBy(*order)))
+    survivors = first.where(F.col("_r") <= k).drop("_b", "_r")
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return survivors.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+
+
+def ad_clicks_top_ads(spark: SparkSession, base: str, k: int = TOP_ADS) -> DataFrame:
+    """The ``k`` most-clicked ads of each province (ties: smaller ad id first)."""
     counts = clicks_per_ad(_clicks(spark, base).where(F.col("province").isNotNull()))
-    rank = F.row_number().over(Window.partitionBy("province")
-                               .orderBy(F.col("clicks").desc(), F.col("ad_id").asc()))
-    return (counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
-            .select("province", "rank", "ad_id", "clicks"))
+    return top_k_per_group(counts, "province", "ad_id", "clicks", k).select("province", "rank", "ad_id", "clicks")
 
 
 def ad_clicks_running(spark: SparkSession, base: str) -> DataFrame:
