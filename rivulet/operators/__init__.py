@@ -1,0 +1 @@
+"""Reusable DataFrame operators: running aggregates, windows, event time, matching, partitioning."""

@@ -37,10 +37,6 @@ from rivulet.operators.running import DEFAULT_PIECE
 from rivulet.session import ship_package
 
 
-def _schema_str(schema: StructType | str) -> StructType | str:
-    return schema
-
-
 class GroupRows:
     """One group's rows as column arrays (cheap to cut out of a batch).
 
@@ -132,7 +128,7 @@ def _combine_outputs(outs: list, names: list[str]) -> pd.DataFrame | None:
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
     """One output row per input row; ``fn`` maps a pandas batch to a batch of ``schema``."""
     ship_package(df.sparkSession)
-    return df.mapInPandas(lambda batches: (fn(b) for b in batches), _schema_str(schema))
+    return df.mapInPandas(lambda batches: (fn(b) for b in batches), schema)
 
 
 def filter_rows(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series]) -> DataFrame:

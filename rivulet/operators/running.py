@@ -24,10 +24,6 @@ from rivulet.operators.prefix import Agg, running, seq_pieces
 DEFAULT_PIECE = 1 << 20
 
 
-def _c(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def _first_of_key(seq: str, field: str) -> Agg:
     """A field of the key's first row (smallest seq)."""
     return Agg(f"_first_{field}", "first", F.col(field), by=F.col(seq))

@@ -81,3 +81,42 @@ FROM order_events WHERE event_type = 'pay'
 UNION ALL
 SELECT 'receipt' AS side, tx_id, NULL::BIGINT AS order_id, pay_channel, event_time, arrival_seq FROM receipts
 """
+
+_TAGGED = """
+WITH t AS (
+  SELECT tx_id, arrival_seq AS seq, 'L' AS side, order_id, event_time, NULL::VARCHAR AS pay_channel
+  FROM order_events WHERE event_type = 'pay'
+  UNION ALL
+  SELECT tx_id, arrival_seq AS seq, 'R' AS side, NULL::BIGINT AS order_id, event_time, pay_channel FROM receipts
+), o AS (
+  SELECT *, lag(side) OVER w AS prev_side, lead(side) OVER w AS next_side, row_number() OVER w AS pos,
+         lag(seq) OVER w AS prev_seq, lag(order_id) OVER w AS prev_order_id,
+         lag(event_time) OVER w AS prev_time, lag(pay_channel) OVER w AS prev_channel
+  FROM t WINDOW w AS (PARTITION BY tx_id ORDER BY seq)
+), r AS (
+  SELECT *, max(CASE WHEN prev_side IS NULL OR prev_side = side THEN pos END)
+              OVER (PARTITION BY tx_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start
+  FROM o
+), m AS (
+  SELECT *, (pos - run_start) % 2 = 1 AS closes,
+         (pos - run_start) % 2 = 0 AND next_side IS NOT NULL AND next_side <> side AS opens
+  FROM r
+)
+"""
+
+RECONCILE_PAYMENTS_SQL = _TAGGED + """
+SELECT tx_id,
+       CASE WHEN side = 'L' THEN order_id ELSE prev_order_id END AS order_id,
+       CASE WHEN side = 'L' THEN seq ELSE prev_seq END AS pay_seq,
+       CASE WHEN side = 'L' THEN event_time ELSE prev_time END AS pay_time,
+       CASE WHEN side = 'R' THEN seq ELSE prev_seq END AS receipt_seq,
+       CASE WHEN side = 'R' THEN event_time ELSE prev_time END AS receipt_time,
+       CASE WHEN side = 'R' THEN pay_channel ELSE prev_channel END AS pay_channel
+FROM m WHERE closes
+"""
+
+RECONCILE_UNMATCHED_SQL = _TAGGED + """
+SELECT CASE WHEN side = 'L' THEN 'pay' ELSE 'receipt' END AS side, tx_id, seq AS arrival_seq, event_time,
+       next_side IS NULL AS still_pending
+FROM m WHERE NOT closes AND NOT opens
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.payload import reading_json
-from rivulet.plans.logs import parse_feed
+from rivulet.plans.logs import SENSOR_FEED_ACCEPTED_SQL, parse_feed
 from rivulet.plans.stores import INDEX_NAME, MAX_ID_LENGTH
 from rivulet.session import new_work_dir
 from rivulet.sinks.database import upsert
@@ -25,8 +25,6 @@ from rivulet.sinks.search import BULK_SIZE, write_documents
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming.runner import latest_per_key, read_batches, run_until_done, write_batch
 
-ACCEPTED_SCHEMA = "feed_offset long, id string, ts long, vc int"
-REJECT_SCHEMA = "feed_offset long, line string, reason string"
 TOTALS_TABLE = "sensor_totals"
 WATERMARK_DELAY = "3 seconds"
 EVENT_WINDOW = "5 seconds"
@@ -164,3 +162,9 @@ def sensor_event_time_counts_stream(spark: SparkSession, base: str, work: str |
     run_until_done(writer, f"{work}/checkpoint")
     return spark.read.schema("id string, window_start timestamp, window_end timestamp, cnt long") \
         .parquet(f"{work}/out")
+
+
+SENSOR_TOTALS_UPSERT_SQL = f"""
+SELECT id, arg_min_null(ts, feed_offset) AS ts, sum(vc)::BIGINT AS vc
+FROM ({SENSOR_FEED_ACCEPTED_SQL}) WHERE length(id) <= 20 GROUP BY id
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import explode_tokens
+from rivulet.plans.words import TOKENS_SQL
 from rivulet.session import new_work_dir, ship_package
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming.runner import latest_per_key, read_batches, run_until_done, write_batch
@@ -88,3 +89,11 @@ def word_count_incremental(spark: SparkSession, base: str, work: str | None = No
     lines = read_table_stream(spark, base, "text_lines")
     start_word_count_incremental(lines, f"{work}/out", f"{work}/checkpoint")
     return read_word_counts(spark, f"{work}/out")
+
+
+WORD_COUNT_RUNNING_SQL = f"""
+SELECT line_id, pos, word,
+       (count(*) OVER (PARTITION BY word ORDER BY line_id, pos
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS cnt_so_far
+FROM ({TOKENS_SQL})
+"""

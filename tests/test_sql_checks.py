@@ -32,6 +32,8 @@ CASES = {
                                        marketing.CHANNEL_BEHAVIOR_WINDOW_COUNTS_SQL),
     "channel_behavior_running": (marketing.channel_behavior_running, marketing.CHANNEL_BEHAVIOR_RUNNING_SQL),
     "pay_event_filter": (payments.pay_event_filter, payments.PAY_EVENT_FILTER_SQL),
+    "reconcile_payments": (payments.reconcile_payments, payments.RECONCILE_PAYMENTS_SQL),
+    "reconcile_unmatched": (payments.reconcile_unmatched, payments.RECONCILE_UNMATCHED_SQL),
     "payment_activity_comap": (payments.payment_activity_comap, payments.PAYMENT_ACTIVITY_COMAP_SQL),
     "sensor_vc_totals": (sensors.sensor_vc_totals, sensors.SENSOR_VC_TOTALS_SQL),
     "reading_vc_squares": (sensors.reading_vc_squares, sensors.READING_VC_SQUARES_SQL),

@@ -16,7 +16,7 @@ from rivulet.streaming import sensors as SS
 from rivulet.streaming import words as SW
 from rivulet.sources.tables import read_table
 from rivulet.streaming.runner import read_batches
-from tests.compare import assert_same
+from tests.compare import assert_same, run_sql
 
 
 def split_table(spark, base, name, order, parts, folder):
@@ -87,10 +87,7 @@ def test_word_count_running_over_batches(spark, small, work):
     drop_last_commit(ckpt)
     SW.start_word_count_running(stream_of(spark, lines.schema, f"{work}/src"), out, ckpt)
     got = spark.read.schema(SW.RUNNING_SCHEMA).parquet(out)
-    sql = f"""SELECT line_id, pos, word, (count(*) OVER (PARTITION BY word ORDER BY line_id, pos
-              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS cnt_so_far
-              FROM ({words.TOKENS_SQL})"""
-    assert_same(got, small, sql)
+    assert_same(got, small, SW.WORD_COUNT_RUNNING_SQL)
 
 
 def test_reconcile_stream_equals_batch_over_batches_and_restart(spark, small, work):
@@ -134,8 +131,5 @@ def test_totals_upsert_replay_leaves_table_unchanged(spark, small, work):
     SS.start_totals_upsert(stream_of(spark, feed.schema, f"{work}/src"), *args)
     after = sorted(sqlite3.connect(f"{work}/db/t.sqlite").execute("SELECT id, ts, vc FROM sensor_totals"))
     assert before == after
-    sql = f"""SELECT id, arg_min_null(ts, feed_offset) AS ts, sum(vc)::BIGINT AS vc
-              FROM ({logs.SENSOR_FEED_ACCEPTED_SQL}) WHERE length(id) <= 20 GROUP BY id"""
-    from tests.compare import run_sql
-    _, want = run_sql(small, sql)
+    _, want = run_sql(small, SS.SENSOR_TOTALS_UPSERT_SQL)
     assert after == sorted(tuple(r) for r in want)
