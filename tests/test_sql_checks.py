@@ -88,7 +88,8 @@ def test_matches_sql_odd_tables(spark, odd_dir, name):
 
 SMALL_PIECES = ["sensor_running_sum", "sensor_running_max", "sensor_running_min", "sensor_running_max_by",
                 "sensor_running_min_by", "sensor_running_reduce", "sensor_running_total_all",
-                "sensor_count_tumbling", "sensor_count_sliding", "sensor_history_lists"]
+                "sensor_count_tumbling", "sensor_count_sliding", "sensor_history_lists",
+                "reconcile_payments", "reconcile_unmatched"]
 
 
 @pytest.mark.parametrize("name", SMALL_PIECES)
