@@ -88,29 +88,31 @@ def _typed(kind: str, s: Column) -> tuple[Column, Column]:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def parse_records(df: DataFrame, line_col: str, layout: Sequence[tuple[str, str]],
-                  split: str = "comma", delimiter: str = ",", keep: Sequence[str] = ()) -> DataFrame:
-    """Typed columns of ``layout`` plus ``reason`` (null when the line is accepted).
-
-    ``keep`` columns of the input are carried along (ids, the raw line).
-    """
-    line = F.col(line_col)
+def record_columns(line: Column, layout: Sequence[tuple[str, str]], split: str = "comma",
+                   delimiter: str = ",") -> tuple[dict[str, Column], Column]:
+    """Typed value expressions of ``layout`` and the reject reason (null when accepted)."""
     if split == "comma":
         arr, count = comma_fields(line)
     elif split == "literal":
         arr, count = literal_fields(line, delimiter)
     else:
         raise ValueError(f"unknown split rule {split!r}")
-    checks = []
     values = {}
+    reason = F.when(count < F.lit(len(layout)), F.lit("too_few_fields"))
     for i, (name, kind) in enumerate(layout):
-        raw = F.get(arr, i)
-        ok, typed = _typed(kind, raw)
-        checks.append((ok, f"bad_{name}"))
+        ok, typed = _typed(kind, F.get(arr, i))
+        reason = reason.when(~ok, F.lit(f"bad_{name}"))
         values[name] = typed
-    reason = F.when(count < F.lit(len(layout)), F.lit("too_few_fields"))
-    for ok, label in checks:
-        reason = reason.when(~ok, F.lit(label))
+    return values, reason
+
+
+def parse_records(df: DataFrame, line_col: str, layout: Sequence[tuple[str, str]],
+                  split: str = "comma", delimiter: str = ",", keep: Sequence[str] = ()) -> DataFrame:
+    """Typed columns of ``layout`` plus ``reason`` (null when the line is accepted).
+
+    ``keep`` columns of the input are carried along (ids, the raw line).
+    """
+    values, reason = record_columns(F.col(line_col), layout, split, delimiter)
     staged = df.select(*keep, F.struct(*[v.alias(n) for n, v in values.items()]).alias("_f"),
                        reason.alias("reason"))
     return staged.select(*keep, *[F.col("_f").getField(n).alias(n) for n in values], "reason")

@@ -69,25 +69,29 @@ def delimited_record_parse(spark: SparkSession, base: str) -> DataFrame:
 def log_line_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Rejected lines of all five kinds with their first failing check.
 
-    Each kind is parsed with its own layout and the rejects are unioned; a
-    line belongs to at most one kind, since kinds are file-name prefixes.
+    One scan: the file-name prefix picks the kind, and that kind's layout
+    gives the reason. Lines of other prefixes are left out.
     """
     lines = read_table(spark, base, "log_lines")
-    keep = ("line_id", "file_name", "line_no", "line")
-    parts = [P.rejected(parse_kind(lines, kind, keep), list(keep)) for kind in KINDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    reason = None
+    for prefix, split, layout in KINDS:
+        _, kind_reason = P.record_columns(F.col("line"), layout, split, RECORD_DELIMITER)
+        is_kind = F.col("file_name").startswith(prefix)
+        reason = F.when(is_kind, kind_reason) if reason is None else reason.when(is_kind, kind_reason)
+    return (lines.select("line_id", "file_name", "line_no", "line", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def write_loaded(spark: SparkSession, base: str, kind, accepted_path: str, rejects_path: str) -> None:
-    """Write one kind's accepted rows and its quarantine as two Parquet tables."""
+    """Write one kind's accepted rows and its quarantine as two new Parquet tables.
+
+    Both paths must not exist yet; existing data is never replaced.
+    """
     names = [n for n, _ in kind[2]]
     parsed = parse_kind(read_table(spark, base, "log_lines"), kind,
                         keep=("line_id", "file_name", "line_no", "line"))
-    P.accepted(parsed, ["line_id", *names]).write.mode("overwrite").parquet(accepted_path)
-    P.rejected(parsed, ["line_id", "file_name", "line_no", "line"]).write.mode("overwrite").parquet(
+    P.accepted(parsed, ["line_id", *names]).write.mode("errorifexists").parquet(accepted_path)
+    P.rejected(parsed, ["line_id", "file_name", "line_no", "line"]).write.mode("errorifexists").parquet(
         rejects_path)
 
 
