@@ -133,3 +133,17 @@ def test_totals_upsert_replay_leaves_table_unchanged(spark, small, work):
     assert before == after
     _, want = run_sql(small, SS.SENSOR_TOTALS_UPSERT_SQL)
     assert after == sorted(tuple(r) for r in want)
+
+
+def test_running_sum_stream_over_batches_and_restart(spark, small, work):
+    from rivulet.plans import sensors
+    from rivulet.streaming import running as SRun
+
+    readings = read_table(spark, small, "sensor_readings")
+    split_table(spark, small, "sensor_readings", "seq", 4, f"{work}/src")
+    out, ckpt = f"{work}/out", f"{work}/ckpt"
+    SRun.start_running_sum(stream_of(spark, readings.schema, f"{work}/src"), out, ckpt)
+    drop_last_commit(ckpt)
+    SRun.start_running_sum(stream_of(spark, readings.schema, f"{work}/src"), out, ckpt)
+    got = spark.read.schema(SRun.OUTPUT_SCHEMA).parquet(out)
+    assert_same(got, small, sensors.SENSOR_RUNNING_SUM_SQL)
