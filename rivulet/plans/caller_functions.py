@@ -100,8 +100,11 @@ def user_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """Mean level per sensor and 5-second arrival window through a caller accumulator."""
     df = read_table(spark, base, "sensor_readings").select("arrival_ts", "id", "vc")
     win = F.window("arrival_ts", WINDOW)
-    df = df.select("id", win.start.alias("window_start"), win.end.alias("window_end"), "vc")
-    return C.aggregate_rows(df, ["id", "window_start", "window_end"], MeanLevel(), "vc_avg double")
+    # Window bounds travel to Python as epoch microseconds (plain integers).
+    df = df.select("id", F.unix_micros(win.start).alias("start_us"), F.unix_micros(win.end).alias("end_us"), "vc")
+    out = C.aggregate_rows(df, ["id", "start_us", "end_us"], MeanLevel(), "vc_avg double")
+    return out.select("id", F.timestamp_micros("start_us").alias("window_start"),
+                      F.timestamp_micros("end_us").alias("window_end"), "vc_avg")
 
 
 def level_profile(key: tuple, bounds: tuple, rows) -> dict:
