@@ -30,6 +30,7 @@ RECORD_DELIMITER = "|@|"
 KINDS = (AD_CLICKS, ORDER_LOG, RECEIPT_LOG, BEHAVIOR_LOG, RECORDS)
 
 FEED_LAYOUT = [("id", P.TEXT), ("ts", P.LONG), ("vc", P.INT)]
+KEY_VALUE_LAYOUT = [("key", P.TEXT), ("value", P.LONG)]
 
 
 def parse_kind(lines: DataFrame, kind, keep=("line_id",)) -> DataFrame:
@@ -100,6 +101,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return P.parse_records(feed, "line", FEED_LAYOUT, keep=("feed_offset", "line"))
 
 
+def parse_key_values(lines: DataFrame, line_col: str = "value", keep=()) -> DataFrame:
+    """Lines such as ``a 2`` typed into (key, value) with ``reason``; works on streams too."""
+    return P.parse_records(lines, line_col, KEY_VALUE_LAYOUT, split="literal", delimiter=" ", keep=keep)
+
+
 def sensor_feed_accepted(feed: DataFrame) -> DataFrame:
     return P.accepted(parse_feed(feed), ["feed_offset", "id", "ts", "vc"])
 

@@ -204,3 +204,11 @@ def test_literal_delimiter_records(spark):
                                                           "bad_time_of_day", "too_few_fields", None]
     assert out[1].label is None and out[1].qty is None and out[1].stamp is None
     assert str(out[0].amount) == "1.25" and out[0].day == dt.date(2026, 10, 5)
+
+
+def test_key_value_lines(spark):
+    from rivulet.plans.logs import parse_key_values
+
+    df = spark.createDataFrame([("a 2",), ("b x",), ("c",), ("d 3 extra",)], "value string")
+    got = sorted((r.key, r.value, r.reason) for r in parse_key_values(df).collect())
+    assert got == [("a", 2, None), ("b", None, "bad_value"), ("c", None, "too_few_fields"), ("d", 3, None)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import sqlite3
@@ -15,7 +16,7 @@ from rivulet.streaming import reconcile as SR
 from rivulet.streaming import sensors as SS
 from rivulet.streaming import words as SW
 from rivulet.sources.tables import read_table
-from rivulet.streaming.runner import read_batches
+from rivulet.streaming.runner import read_batches, run_until_done
 from tests.compare import assert_same, run_sql
 
 
@@ -147,3 +148,21 @@ def test_running_sum_stream_over_batches_and_restart(spark, small, work):
     SRun.start_running_sum(stream_of(spark, readings.schema, f"{work}/src"), out, ckpt)
     got = spark.read.schema(SRun.OUTPUT_SCHEMA).parquet(out)
     assert_same(got, small, sensors.SENSOR_RUNNING_SUM_SQL)
+
+
+def test_event_time_stream_one_reading_per_batch(spark, work):
+    """The watermark walk-through, replayed one reading per micro-batch."""
+    from rivulet.streaming.sensors import event_time_counts_stream
+
+    times = [1, 3, 7, 7, 8, 13, 3, 8, 13, 10, 18, 1800]
+    schema = "seq long, id string, ts long"
+    for i, t in enumerate(times):
+        spark.createDataFrame([(i, "s", t * 1000)], schema).coalesce(1).write.parquet(f"{work}/src/part{i:03d}")
+    stream = stream_of(spark, schema, f"{work}/src")
+    writer = event_time_counts_stream(stream).writeStream.format("parquet") \
+        .option("path", f"{work}/out").outputMode("append")
+    run_until_done(writer, f"{work}/ckpt")
+    rows = spark.read.schema("id string, window_start timestamp, window_end timestamp, cnt long") \
+        .parquet(f"{work}/out").collect()
+    got = sorted((int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.cnt) for r in rows)
+    assert got == [(0, 2), (5, 3), (10, 3), (15, 1)]
