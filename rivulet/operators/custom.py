@@ -354,6 +354,8 @@ def process_keyed(df: DataFrame, keys: Sequence[str], seq: str,
     ``timeout_ms`` sets a processing-time timeout after which ``fn`` is called
     with an empty frame (a timer). A returned state of None removes the key's
     state. On a batch table the whole key is one call with no prior state.
+    For two connected inputs, pass their tagged union
+    (``rivulet.operators.matching.tag_sides``), keyed by ``_key`` in ``_seq`` order.
     """
     ship_package(df.sparkSession)
     state_names = [f.strip().split()[0] for f in state_schema.split(",")]

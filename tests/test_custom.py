@@ -96,3 +96,31 @@ def test_sink_writer_writes_every_row(spark, small):
     got = CF.user_sink(spark, small)
     want = S.readings(spark, small).select("seq", "id", "ts", "vc")
     assert rows_of(got, "seq", "id", "ts", "vc") == rows_of(want, "seq", "id", "ts", "vc")
+
+
+def _sequential_match(key, rows, state):
+    """Caller logic over two connected inputs: the one-pending-slot rule, row by row."""
+    pending = None if state is None else (state["side"], state["seq"])
+    out = []
+    for side, seq in zip(rows["_side"].tolist(), rows["_seq"].tolist()):
+        if pending is not None and pending[0] != side:
+            pay, rec = (pending[1], seq) if side == "R" else (seq, pending[1])
+            out.append({"tx_id": key[0], "pay_seq": int(pay), "receipt_seq": int(rec)})
+            pending = None
+        else:
+            pending = (side, int(seq))
+    new_state = None if pending is None else {"side": pending[0], "seq": pending[1]}
+    return pd.DataFrame(out, columns=["tx_id", "pay_seq", "receipt_seq"]), new_state
+
+
+def test_keyed_process_over_two_connected_inputs(spark, small):
+    from rivulet.operators.matching import tag_sides
+    from rivulet.plans import payments as PM
+
+    pays = PM.payments(spark, small).select("tx_id", "arrival_seq")
+    recs = PM.receipts(spark, small).select("tx_id", "arrival_seq")
+    tagged = tag_sides(pays, recs, "tx_id", "arrival_seq").select("_key", "_seq", "_side")
+    got = C.process_keyed(tagged, ["_key"], "_seq", _sequential_match,
+                          "tx_id string, pay_seq long, receipt_seq long", "side string, seq long")
+    want = PM.reconcile_payments(spark, small)
+    assert rows_of(got, "pay_seq", "receipt_seq", "tx_id") == rows_of(want, "pay_seq", "receipt_seq", "tx_id")
