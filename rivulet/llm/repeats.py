@@ -33,6 +33,7 @@ SPAN = 50
 ANCHOR = 24
 WINDOWS = SPAN - ANCHOR + 1  # anchors to choose from, and most windows with one anchor
 SLOT_BYTES = 4 << 20
+HASHED_AT_ONCE = 1 << 19  # bytes; hashing holds some 60 bytes for each
 SHALLOW = 16
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                               0x8EBC6AF09C88C6E3, 0x589965CC75374CC3)]
@@ -45,13 +46,13 @@ class Runs:
     def __init__(self, texts: list[bytes]):
         self.whole = b"".join(texts)
         self.ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
-        parts = [self._runs(at) for at in range(0, max(0, len(self.whole) - SPAN + 1), SLOT_BYTES)]
+        parts = [self._runs(at) for at in range(0, max(0, len(self.whole) - SPAN + 1), HASHED_AT_ONCE)]
         self.start, self.count, self.hash = (np.concatenate([p[i] for p in parts] or [np.zeros(0, kind)])
                                              for i, kind in enumerate((np.int64, np.int64, np.uint64)))
         self.doc = np.searchsorted(self.ends, self.start, side="right")
 
     def _runs(self, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        data = np.frombuffer(self.whole, np.uint8, min(SLOT_BYTES + SPAN - 1, len(self.whole) - at), at)
+        data = np.frombuffer(self.whole, np.uint8, min(HASHED_AT_ONCE + SPAN - 1, len(self.whole) - at), at)
         n = len(data) - SPAN + 1
         # Hashes of 1, 2, 4, 8 and 16 bytes, each from two of half the length.
         h = data * MIX[0]
@@ -239,8 +240,7 @@ def sorted_suffixes(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.nda
         word = (word << np.uint64(8)) | data[i:i + len(text)]
     order = np.lexsort([word[starts + at] for at in range(SHALLOW - 8, -1, -8)])
     at = starts[order]
-    head = np.ones(len(at), bool)
-    head[1:] = False
+    head = np.arange(len(at)) == 0
     for depth in range(0, SHALLOW, 8):
         head[1:] |= word[at[1:] + depth] != word[at[:-1] + depth]
     # Groups whose strings are all equal to the first of them are done.
