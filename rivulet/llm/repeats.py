@@ -382,6 +382,17 @@ def remove_repeats(documents: DataFrame, with_text: bool = False, id_col: str =
                       + ", kept_text string" * with_text)
 
 
+def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with repeats cut out of their texts; those left without text go.
+
+    Texts that were null or empty before stay as they are.
+    """
+    left = remove_repeats(documents, True, id_col, text_col).select(
+        id_col, F.when(F.col("n_removed") > 0, F.col("kept_text")).alias("kept_text_"))
+    columns = [F.coalesce("kept_text_", text_col).alias(text_col) if c == text_col else c for c in documents.columns]
+    return documents.join(left, id_col).where("kept_text_ is null or kept_text_ <> ''").select(columns)
+
+
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What each document of the corpus repeats from earlier ones."""
     return remove_repeats(read_table(spark, base, "documents"))
