@@ -101,8 +101,7 @@ def _texts(table: pa.Table, copies: set[int]) -> tuple[list[int], list[bytes]]:
 
 
 def _copies(told: pa.Table) -> set[int]:
-    return {i for kind, ids in zip(told["bucket"].to_pylist(), told["docs"].to_pylist()) if kind < 0
-            for i in np.frombuffer(ids, np.int64).tolist()}
+    return {i for ids in told["copies"].to_pylist() for i in ids or ()}
 
 
 def anchors_of_slot(slot: int, texts: pa.Table, told: pa.Table, buckets: int) -> pa.Table:
@@ -340,15 +339,14 @@ def remove_repeats(documents: DataFrame, with_text: bool = False, id_col: str =
                              F.coalesce(F.encode(text_col, "utf-8"), F.lit(b"")).alias("text"))
     digests = texts.select("id", F.sha2("text", 256).alias("digest"), F.length("text").alias("n")).checkpoint()
     slots = max(1, -(-(digests.agg(F.sum("n")).first()[0] or 0) // slot_bytes))
+    buckets = 2 * slots  # suffixes take several times the room of their text
     slot = F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")
     dealt = texts.select(slot, "id", "text")
 
     # Exact copies of an earlier text are told to their slots; they need no search.
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pack = F.udf(lambda ids: np.array(ids, np.int64).tobytes(), "binary")
     copies = (digests.join(first.select("digest", "first"), "digest").where("id > first")
-              .groupBy(slot).agg(pack(F.collect_list("id")).alias("docs"))
-              .select("slot", F.lit(-1).cast("bigint").alias("bucket"), "docs"))
+              .groupBy(slot).agg(F.lit(-1).cast("bigint").alias("bucket"), F.collect_list("id").alias("copies")))
 
     def from_slots(told: DataFrame, fn, schema: str) -> DataFrame:
         """``fn`` on each slot's texts and on what the slot was told."""
@@ -357,13 +355,13 @@ def remove_repeats(documents: DataFrame, with_text: bool = False, id_col: str =
     def slot_of(texts: pa.Table) -> int:
         return texts["slot"][0].as_py()
 
-    anchors = from_slots(copies, lambda texts, told: anchors_of_slot(slot_of(texts), texts, told, slots),
+    anchors = from_slots(copies, lambda texts, told: anchors_of_slot(slot_of(texts), texts, told, buckets),
                          "bucket bigint, slot bigint, keys binary, more binary")
     shared = anchors.groupBy("bucket").applyInArrow(
         lambda table: shared_anchors(table["bucket"][0].as_py(), table),
         "slot bigint, bucket bigint, docs binary, keys binary")
     passages = from_slots(shared.unionByName(copies, True),
-                          lambda texts, told: passages_of_slot(slot_of(texts), texts, told, slots),
+                          lambda texts, told: passages_of_slot(slot_of(texts), texts, told, buckets),
                           "bucket bigint, slot bigint, docs binary, starts binary, counts binary, text binary")
     repeated = passages.groupBy("bucket").applyInArrow(
         lambda table: repeated_windows(table["bucket"][0].as_py(), table),
