@@ -1,4 +1,4 @@
-"""Time helpers: epoch conversions and epoch-aligned windows."""
+"""Time helpers: the bounds of windows."""
 
 from __future__ import annotations
 
@@ -10,22 +10,6 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def from_epoch(c: Column | str, unit: str) -> Column:
-    """Epoch number in ``s``, ``ms`` or ``us`` to a UTC TIMESTAMP."""
-    c = col(c)
-    if unit == "s":
-        return F.timestamp_seconds(c)
-    if unit == "ms":
-        return F.timestamp_millis(c)
-    if unit == "us":
-        return F.timestamp_micros(c)
-    raise ValueError(f"unknown epoch unit {unit!r}")
-
-
-def epoch_ms(ts: Column | str) -> Column:
-    return F.unix_millis(col(ts))
-
-
 def window_columns(window: Column | str) -> list[Column]:
     """``window_start`` and ``window_end`` out of a window struct."""
     w = col(window)

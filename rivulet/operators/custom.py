@@ -170,11 +170,26 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[], AbstractContext
     return df.mapInPandas(run, schema)
 
 
-def _fold_frame(rows: pd.DataFrame, values: Sequence[str], fn: Callable[[dict, dict], dict],
-                start: dict | None, emit_each: bool) -> tuple[list[dict], dict | None]:
+def _exact(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Long integers as decimals: beside nulls, pandas would turn them into floats."""
+    return df.withColumns({n: F.col(n).cast("decimal(20,0)") for n in names
+                           if df.schema[n].dataType.simpleString() == "bigint"})
+
+
+def _records(rows: pd.DataFrame, names: Sequence[str], whole: Sequence[str]) -> list[dict]:
+    """Rows as dicts; the ``whole`` columns come as decimals and leave as integers."""
+    records = rows[list(names)].to_dict("records")
+    for rec in records:
+        for n in whole:
+            rec[n] = None if rec[n] is None else int(rec[n])
+    return records
+
+
+def _fold_records(records: list[dict], fn: Callable[[dict, dict], dict],
+                  start: dict | None, emit_each: bool) -> tuple[list[dict], dict | None]:
     acc = start
     steps = []
-    for rec in rows[list(values)].to_dict("records"):
+    for rec in records:
         acc = rec if acc is None else fn(acc, rec)
         if emit_each:
             steps.append(acc)
@@ -197,19 +212,21 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
     seq_ddl = f"`{seq}` {df.schema[seq].dataType.simpleString()}"
     out_schema = f"{key_ddl}, {seq_ddl}, {value_schema}" if emit == "each" else f"{key_ddl}, {value_schema}"
     value_names = list(values)
+    whole = [v for v in value_names if df.schema[v].dataType.simpleString() == "bigint"]
+    df = _exact(df, value_names)
 
     if not associative:
         def fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values(seq, kind="stable")
-            steps, last = _fold_frame(pdf, value_names, fn, None, emit == "each")
+            steps, last = _fold_records(_records(pdf, value_names, whole), fn, None, emit == "each")
             if emit == "each":
-                out = pd.DataFrame(steps, columns=value_names)
+                out = pd.DataFrame(steps, columns=value_names, dtype=object)
                 for k in keys:
                     out.insert(0, k, pdf[k].iloc[0])
                 out.insert(len(keys), seq, pdf[seq].to_numpy())
                 return out[[*keys, seq, *value_names]]
             row = {k: pdf[k].iloc[0] for k in keys} | (last or {})
-            return pd.DataFrame([row], columns=[*keys, *value_names])
+            return pd.DataFrame([row], columns=[*keys, *value_names], dtype=object)
         return apply_sorted_groups(df, keys, [seq], fold_key, out_schema)
 
     # Associative: fold every piece in parallel, fold the piece results of a
@@ -220,19 +237,20 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
 
     def fold_piece(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(seq, kind="stable")
-        _, last = _fold_frame(pdf, value_names, fn, None, False)
+        _, last = _fold_records(_records(pdf, value_names, whole), fn, None, False)
         row = {k: pdf[k].iloc[0] for k in keys} | {"_piece": int(pdf["_piece"].iloc[0])} | last
-        return pd.DataFrame([row], columns=[*keys, "_piece", *value_names])
+        return pd.DataFrame([row], columns=[*keys, "_piece", *value_names], dtype=object)
 
     totals = apply_sorted_groups(pieced, [*keys, "_piece"], [seq], fold_piece, total_schema)
+    folded_whole = [v for v in value_names if totals.schema[v].dataType.simpleString() == "bigint"]
+    totals = _exact(totals, value_names)
     carry_schema = f"{key_ddl}, _piece bigint, _carry binary, _final binary"
 
     def carries(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_piece")
         acc = None
         rows = []
-        for rec in pdf.to_dict("records"):
-            part = {v: rec[v] for v in value_names}
+        for rec, part in zip(pdf.to_dict("records"), _records(pdf, value_names, folded_whole)):
             rows.append({**{k: rec[k] for k in keys}, "_piece": rec["_piece"],
                          "_carry": pickle.dumps(acc), "_final": None})
             acc = part if acc is None else fn(acc, part)
@@ -245,7 +263,7 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
 
         def unpack(pdf: pd.DataFrame) -> pd.DataFrame:
             vals = [pickle.loads(b) for b in pdf["_final"]]
-            out = pd.DataFrame(vals, columns=value_names)
+            out = pd.DataFrame(vals, columns=value_names, dtype=object)
             for k in reversed(keys):
                 out.insert(0, k, pdf[k].to_numpy())
             return out
@@ -259,10 +277,10 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
         start = pickle.loads(carry) if carry is not None else None
         acc = start
         steps = []
-        for rec in pdf[value_names].to_dict("records"):
+        for rec in _records(pdf, value_names, whole):
             acc = rec if acc is None else fn(acc, rec)
             steps.append(acc)
-        out = pd.DataFrame(steps, columns=value_names)
+        out = pd.DataFrame(steps, columns=value_names, dtype=object)
         for k in reversed(keys):
             out.insert(0, k, pdf[k].iloc[0])
         out.insert(len(keys), seq, pdf[seq].to_numpy())
@@ -287,6 +305,15 @@ class Accumulator:
         raise NotImplementedError
 
 
+# Groups whose partial accumulators one task holds before it passes them on.
+PARTIAL_GROUPS = 50_000
+
+
+def _group_key(rec: dict, names: Sequence[str]) -> tuple:
+    """The record's group; a missing value is None, since NaN never equals NaN."""
+    return tuple(None if pd.isna(rec[g]) else rec[g] for g in names)
+
+
 def aggregate_rows(df: DataFrame, groups: Sequence[str], agg: Accumulator, result_schema: str) -> DataFrame:
     """Aggregate each group with ``agg``: partials per partition, merged after the shuffle.
 
@@ -299,14 +326,20 @@ def aggregate_rows(df: DataFrame, groups: Sequence[str], agg: Accumulator, resul
     names = list(groups)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def passed_on(accs: dict) -> pd.DataFrame:
+            rows = [dict(zip(names, k)) | {"_acc": pickle.dumps(a)} for k, a in accs.items()]
+            return pd.DataFrame(rows, columns=[*names, "_acc"])
+
         accs: dict = {}
         for batch in batches:
             for rec in batch.to_dict("records"):
-                key = tuple(rec[g] for g in names)
+                key = _group_key(rec, names)
                 acc = accs.get(key)
                 accs[key] = agg.add(agg.create() if acc is None else acc, rec)
-        rows = [dict(zip(names, k)) | {"_acc": pickle.dumps(a)} for k, a in accs.items()]
-        yield pd.DataFrame(rows, columns=[*names, "_acc"])
+            if len(accs) >= PARTIAL_GROUPS:  # they merge later, so they may go early
+                yield passed_on(accs)
+                accs = {}
+        yield passed_on(accs)
 
     partial = df.mapInPandas(partials, f"{group_ddl}, _acc binary")
     result_names = [f.strip().split()[0].strip("`") for f in result_schema.split(",")]
@@ -315,7 +348,7 @@ def aggregate_rows(df: DataFrame, groups: Sequence[str], agg: Accumulator, resul
         accs: dict = {}
         for batch in batches:
             for rec in batch.to_dict("records"):
-                key = tuple(rec[g] for g in names)
+                key = _group_key(rec, names)
                 part = pickle.loads(rec["_acc"])
                 acc = accs.get(key)
                 accs[key] = part if acc is None else agg.merge(acc, part)

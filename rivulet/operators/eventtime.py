@@ -9,7 +9,7 @@ is not enough. The "largest earlier time" is a global running maximum, which
 the piecewise scan computes without sending every row to one task.
 
 On a stream Spark applies the same closing rule, but advances the watermark
-once per micro-batch; ``rivulet.streaming.eventtime`` has that form.
+once per micro-batch; ``rivulet.streaming.sensors`` has that form.
 """
 
 from __future__ import annotations

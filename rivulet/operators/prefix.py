@@ -142,9 +142,6 @@ def running(df: DataFrame, keys: Sequence, order: Sequence, aggs: Sequence[Agg],
                              for n, e in zip(piece_names, pieces)})
     base = base.withColumns({n: a.column for n, a in zip(value_names, aggs)})
     base = base.withColumns({f"_rby_{a.name}": a.by for a in aggs if a.by is not None})
-    # One exchange serves both the row-level window and the piece table: the
-    # rows are read and shuffled once, and the piece aggregate needs no shuffle.
-    base = base.repartition(*(["_rk"] if keys else []), *piece_names)
 
     # Row level: bounded (key, piece) groups.
     w_row = (Window.partitionBy(*(["_rk"] if keys else []), *piece_names).orderBy(*order)
@@ -159,7 +156,7 @@ def running(df: DataFrame, keys: Sequence, order: Sequence, aggs: Sequence[Agg],
                        *[_key_agg(a.kind, by_of(a)).over(w_row).alias(f"_rinn_{a.name}")
                          for a in aggs if a.kind in KEYED])
 
-    # Piece level: one aggregate per (key, piece) over the same shuffled rows,
+    # Piece level: one aggregate per (key, piece), combined before its shuffle,
     # then an exclusive prefix over the pieces of each key. The piece table has
     # at most (order range / piece size) rows per key.
     table = base.groupBy("_rk", *piece_names).agg(

@@ -111,13 +111,6 @@ def row_number(df: DataFrame, keys: Sequence[str], seq: str, out: str = "rn",
     return running_aggregate(df, keys, seq, [Agg(out, "sum", F.lit(1).cast("bigint"))], piece_size)
 
 
-def previous_row(df: DataFrame, keys: Sequence[str], seq: str, fields: Sequence[str],
-                 out: str = "prev", piece_size: int = DEFAULT_PIECE) -> DataFrame:
-    """The key's previous row (in ``seq`` order) as a struct column ``out``; null on the first."""
-    cand = F.struct(F.col(seq).alias("_s"), *[F.col(f).alias(f) for f in fields])
-    return running_aggregate(df, keys, seq, [Agg(out, "max", cand)], piece_size, exclusive=True)
-
-
 def running_max_exclusive(df: DataFrame, keys: Sequence[str], seq: str, value: str, out: str,
                           piece_size: int = DEFAULT_PIECE) -> DataFrame:
     """Largest ``value`` among the key's earlier rows (null for the first)."""

@@ -2,7 +2,8 @@
 
 Every loader returns accepted rows as a typed table and, separately, rejected
 lines with the first failing check, so that accepted plus rejected lines
-always equal the input lines. ``write_loaded`` writes both outputs.
+always equal the input lines. ``write_loaded`` writes both
+outputs; the loaders of single kinds call it and return the typed table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import parse as P
+from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table
 
 # Field layouts of the log kinds, in file order; the prefix selects the kind.
@@ -40,11 +42,14 @@ def parse_kind(lines: DataFrame, kind, keep=("line_id",)) -> DataFrame:
                            keep=keep)
 
 
-def load_kind(spark: SparkSession, base: str, kind) -> DataFrame:
-    """Accepted, typed rows of one log kind, keyed by line id."""
-    names = [n for n, _ in kind[2]]
-    parsed = parse_kind(read_table(spark, base, "log_lines"), kind)
-    return P.accepted(parsed, ["line_id", *names])
+def load_kind(spark: SparkSession, base: str, kind, work: str | None = None) -> DataFrame:
+    """Load one log kind: write its typed table and its quarantine, return the typed rows.
+
+    Both go to a new folder, ``accepted`` and ``rejects`` under ``work``.
+    """
+    work = work or new_work_dir(spark, "log-load")
+    write_loaded(spark, base, kind, f"{work}/accepted", f"{work}/rejects")
+    return spark.read.parquet(f"{work}/accepted")
 
 
 def ad_click_csv_parse(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sinks: databases, key-value stores, search indexes, message topics, the console.
+"""Sinks: databases, key-value stores, search indexes, message topics.
 
 Every writer runs on the executors, one connection per task, through a
 caller-supplied client or connection factory, so the library does not tie a

@@ -1 +1 @@
-"""Sources: tables, text, delimited log files, message feeds and generated events."""
+"""Sources: tables, text, delimited log files and message feeds."""

@@ -6,8 +6,6 @@ lazy, so Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,7 +34,6 @@ def read_table_stream(spark: SparkSession, base: str, name: str,
     reader = spark.readStream.schema(table_schema(spark, base, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    # A table stored as one file: watch its folder, limited to that file name.
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    # As a pattern that only this path matches, it may be a folder or a single
+    # file, on any file system.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -78,9 +78,11 @@ def tagged_streams(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     pays = orders.where(F.col("event_type") == F.lit("pay")).select(
         "tx_id", F.lit("pay").alias("side"), F.col("arrival_seq").alias("seq"), "order_id", "event_time",
         F.lit(None).cast("string").alias("pay_channel"))
+    # Receipts have no order; 0 keeps the column free of nulls, with which pandas
+    # would turn it into floats and lose digits of large ids.
     recs = receipts.select(
         "tx_id", F.lit("receipt").alias("side"), F.col("arrival_seq").alias("seq"),
-        F.lit(None).cast("bigint").alias("order_id"), "event_time", "pay_channel")
+        F.lit(0).cast("bigint").alias("order_id"), "event_time", "pay_channel")
     return pays.unionByName(recs)
 
 
