@@ -188,13 +188,29 @@ def encoder(folder: str | None = None, library_merges: bool = False) -> WordPair
     return WordPairEncoder(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), library_merges)
 
 
+@lru_cache(maxsize=4)
 def id_bytes(folder: str | None, end_id: int) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids and ``end_id`` as little-endian 32-bit numbers."""
+    """A function from a text to its ids and ``end_id`` as little-endian 32-bit numbers.
+
+    A worker keeps it, and what it remembers, for all its tasks.
+    """
     coder, end = encoder(folder, library_merges=True), end_id.to_bytes(4, "little")
-    memo = Memo(lambda chunk: array("I", coder.encode_chunk(chunk)).tobytes())
+    memo = Memo(lambda chunk: array("I", coder.encode_chunk(chunk)).tobytes(), 2 * MEMO_ENTRIES)
     return lambda text: b"".join([memo[c] for c in coder.chunks(text or "")]) + end
 
 
+@lru_cache(maxsize=4)
+def ids_and_decoded(folder: str | None) -> Memo:
+    """A chunk's ids as text, and the text they decode to; a worker keeps it for all its tasks."""
+    coder = encoder(folder)
+
+    def both(chunk: str) -> tuple[str, str]:
+        ids = coder.encode_chunk(chunk)
+        return " ".join(map(str, ids)), coder.decode(ids)
+
+    return Memo(both)
+
+
 def round_trips(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 folder: str | None = None) -> DataFrame:
     """Encode every whole text, decode it again, and return digests of both.
@@ -206,13 +222,7 @@ def round_trips(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        coder = encoder(folder)
-
-        def both(chunk: str) -> tuple[str, str]:
-            ids = coder.encode_chunk(chunk)
-            return " ".join(map(str, ids)), coder.decode(ids)
-
-        memo = Memo(both)
+        coder, memo = encoder(folder), ids_and_decoded(folder)
         for doc_id, text in rows:
             pairs = [memo[c] for c in coder.chunks(text or "")]
             ids = " ".join([p[0] for p in pairs if p[0]])
