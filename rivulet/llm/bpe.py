@@ -34,7 +34,7 @@ MEMO_ENTRIES = 1 << 18
 MEMO_CHARS = 48
 NO_MERGE = 1 << 60
 # White space as tokenizer patterns see it; str.split() also splits on \x1c-\x1f.
-SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
 LATIN = re.compile("[\x21-\x7e\xa1-\u017f]+").fullmatch
 # Byte-level vocabularies write printable bytes as themselves and the others as

@@ -15,7 +15,8 @@ SCHEMA = "doc_id long, text string, length string, part_ int"
 # Texts made up for the test: special tokens, marks, long words, no spaces.
 TEXTS = ["", None, "Hello, WORLD's <|endoftext|>x é ΣΑΣ 12 \x1c a\x85b", "a" * 3000 + "thethe" * 40,
          "<|startoftext|><|endoftext|≯", "漢字" * 90 + " 한국 ½² ... '''s !!'s", "the same", "the same", " \n\t ",
-         "İstanbul ŉa ſt ß ẞ ĳ ª Ǆ", "word " * 5000]
+         "İstanbul ŉa ſt ß ẞ ĳ ª Ǆ", "word " * 5000,
+         "a\x1cb\u2003c\u2028d\u3000e\u1680f\x1f \u200bg"]
 
 
 @pytest.fixture(scope="module")
