@@ -33,6 +33,7 @@ from pyspark.sql.pandas.functions import pandas_udf
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from rivulet.operators.prefix import Agg, running, seq_pieces
 from rivulet.operators.running import DEFAULT_PIECE
 from rivulet.session import ship_package
 
@@ -78,27 +79,36 @@ def apply_sorted_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        parts: list[pd.DataFrame] = []  # the group that later batches may continue
+        key = None
+
+        def call(rows: pd.DataFrame):
+            return fn(GroupRows({c: rows[c].to_numpy() for c in rows.columns}, 0, len(rows)) if as_arrays else rows)
+
+        def key_at(batch: pd.DataFrame, row: int) -> tuple:
+            return tuple(None if pd.isna(v) else v for v in (batch[k].iloc[row] for k in keys))
+
         for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
             if batch.empty:
                 continue
             hashes = pd.util.hash_pandas_object(batch[keys], index=False).to_numpy()
-            starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-            if as_arrays:
-                cols = {c: batch[c].to_numpy() for c in batch.columns}
-                outs = [fn(GroupRows(cols, a, b)) for a, b in zip(starts[:-1], starts[1:])]
-            else:
-                outs = [fn(batch.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:])]
-            carry = batch.iloc[starts[-1]:].reset_index(drop=True)
+            cuts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1], True]).tolist()
+            outs = []
+            if parts:
+                if key_at(batch, 0) == key:
+                    parts.append(batch.iloc[:cuts[1]])
+                    cuts = cuts[1:]
+                    if len(cuts) == 1:
+                        continue
+                outs.append(call(pd.concat(parts, ignore_index=True)))
+            cols = {c: batch[c].to_numpy() for c in batch.columns} if as_arrays else None
+            outs += [fn(GroupRows(cols, a, b) if as_arrays else batch.iloc[a:b]) for a, b in zip(cuts[:-2], cuts[1:-1])]
+            parts, key = [batch.iloc[cuts[-2]:]], key_at(batch, cuts[-2])
             out = _combine_outputs(outs, names)
             if out is not None:
                 yield out
-        if carry is not None and len(carry):
-            last = GroupRows({c: carry[c].to_numpy() for c in carry.columns}, 0, len(carry)) \
-                if as_arrays else carry
-            out = _combine_outputs([fn(last)], names)
+        if parts:
+            out = _combine_outputs([call(pd.concat(parts, ignore_index=True))], names)
             if out is not None:
                 yield out
 
@@ -378,6 +388,24 @@ def window_apply(df: DataFrame, keys: Sequence[str], bounds: Sequence[str], seq:
     return apply_sorted_groups(df, [*keys, *bounds], [seq], call, schema, as_arrays=True)
 
 
+def count_window_apply(df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int,
+                       fn: Callable[[tuple, int, GroupRows], object], schema: str,
+                       piece_size: int = DEFAULT_PIECE) -> DataFrame:
+    """Call ``fn(key, number, rows)`` for every ``size`` successive rows of a key; fewer never fire.
+
+    ``order`` fixes a total order within a key and starts with a whole number,
+    which cuts a key's rows into pieces to number them. ``number`` counts from 1.
+    """
+    numbered = running(df, keys, [F.col(o).asc() for o in order], [Agg("_nth", "sum", F.lit(1).cast("bigint"))],
+                       seq_pieces(order[0], piece_size))
+    numbered = numbered.withColumn("_window", F.floor((F.col("_nth") - 1) / size) + 1)
+
+    def call(key: tuple, bounds: tuple, rows: GroupRows):
+        return fn(key, int(bounds[0]), rows) if len(rows) == size else None
+
+    return window_apply(numbered, keys, ["_window"], "_nth", call, schema)
+
+
 def process_keyed(df: DataFrame, keys: Sequence[str], seq: str,
                   fn: Callable[[tuple, pd.DataFrame, dict | None], tuple[pd.DataFrame, dict | None]],
                   output_schema: str, state_schema: str, timeout_ms: int | None = None) -> DataFrame:

@@ -56,21 +56,22 @@ def window_average(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
 
 
 def session_collect(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: int,
-                    tiebreak: str, fields: dict[str, str], piece_seconds: int = 3600) -> DataFrame:
+                    tiebreak: str, fields: dict[str, str], piece_seconds: int = 3600,
+                    pieces: Sequence[Column] | None = None) -> DataFrame:
     """Sessions per key closed by a gap: start, end (last row + gap), ordered lists, row count.
 
     A row opens a session when the key's previous row (in ``time_col`` then
     ``tiebreak`` order) is more than ``gap_seconds`` earlier; rows exactly one
     gap apart stay together. Both steps are piecewise scans over time ranges
-    of ``piece_seconds``: the latest earlier time of the key, then the running
-    latest session start. Rows are then grouped by (key, session start), so a
+    of ``piece_seconds``, or over ``pieces`` that do not fall in that order: the
+    latest earlier time of the key, then the running latest session start. Rows are then grouped by (key, session start), so a
     busy key's sessions are spread over tasks; only the rows of one session
     meet in one task, as the list output requires.
     """
     us = F.unix_micros(F.col(time_col))
     gap_us = int(gap_seconds) * 1_000_000
     order = [F.col(time_col).asc(), F.col(tiebreak).asc()]
-    pieces = [F.floor(us / F.lit(int(piece_seconds) * 1_000_000))]
+    pieces = pieces or [F.floor(us / F.lit(int(piece_seconds) * 1_000_000))]
     timed = df.withColumn("_us", us)
     prev = running(timed, keys, order, [Agg("_prev_us", "max", F.col("_us"))], pieces=pieces, exclusive=True)
     starts = prev.withColumn("_start_us", F.when(

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.time import window_columns
 from rivulet.operators.counting import running_count_by_order
+from rivulet.operators.prefix import Agg, running
+from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table
 
 HOUR = "1 hour"
 TOP_ADS = 3
+VALID_CLICKS_A_DAY = 10
 TOP_K_BUCKETS = 64
 # Seconds of click time per window group in the running count.
 TS_PIECE_SECONDS = 3600
@@ -73,6 +76,34 @@ def ad_clicks_running(spark: SparkSession, base: str) -> DataFrame:
                                   TS_PIECE_SECONDS)
 
 
+def split_flooding(clicks: DataFrame, path: str, most: int = VALID_CLICKS_A_DAY) -> None:
+    """Write the clicks to ``path`` in one pass, in the folders ``excess=false`` and ``excess=true``.
+
+    Excess are a user's clicks on one advertisement in one UTC day after the
+    first ``most``. Clicks at the same time follow province and city, so
+    every run splits them alike.
+    """
+    day = F.to_date(F.timestamp_seconds("ts"))
+    numbered = running(clicks.withColumn("day", day), ["user_id", "ad_id", "day"],
+                       [F.col(c).asc_nulls_first() for c in ("ts", "province", "city")],
+                       [Agg("_nth", "sum", F.lit(1).cast("bigint"))], [F.floor(F.col("ts") / TS_PIECE_SECONDS)])
+    numbered.select(*clicks.columns, "day", (F.col("_nth") > most).alias("excess")).write.partitionBy(
+        "excess").parquet(path)
+
+
+def ad_click_flooding(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Users who clicked one advertisement too often in a day; valid and excess clicks are written apart."""
+    path = f"{work or new_work_dir(spark, 'ad-clicks')}/clicks"
+    clicks = read_table(spark, base, "ad_click_log")
+    split_flooding(clicks, path)
+    schema = clicks.withColumns({"day": F.current_date(), "excess": F.lit(True)}).schema
+    excess = spark.read.schema(schema).parquet(path).where("excess")
+    return excess.groupBy("user_id", "ad_id", "day").agg(
+        (F.count("*") + VALID_CLICKS_A_DAY).alias("clicks"), F.count("*").alias("excess"),
+        F.timestamp_seconds(F.min("ts")).alias("flooded_at"))
+
+
+
 AD_CLICKS_BY_PROVINCE_SQL = """
 SELECT province, ad_id, count(*)::BIGINT AS clicks FROM ad_click_log GROUP BY province, ad_id
 """
@@ -99,3 +130,11 @@ SELECT province, ad_id, ts,
        (row_number() OVER (PARTITION BY province, ad_id ORDER BY ts))::BIGINT AS clicks_so_far
 FROM ad_click_log
 """
+
+AD_CLICK_FLOODING_SQL = """
+WITH n AS (SELECT *, make_timestamp(ts * 1000000)::DATE AS day,
+                  row_number() OVER (PARTITION BY user_id, ad_id, ts // 86400 ORDER BY ts) AS nth FROM ad_click_log)
+SELECT user_id, ad_id, day, count(*) AS clicks, count(*) - 10 AS excess,
+       make_timestamp(min(ts) FILTER (nth = 11) * 1000000) AS flooded_at
+FROM n GROUP BY ALL HAVING count(*) > 10
+"""

@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.text import explode_tokens
 from rivulet.operators import custom as C
+from rivulet.plans.words import TOKENS_SQL
 from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table, read_table_stream
 from rivulet.streaming.runner import run_until_done
@@ -79,6 +81,22 @@ def user_reduce(spark: SparkSession, base: str) -> DataFrame:
                          emit="each", associative=True)
 
 
+def add_levels_keep_first(acc: dict, row: dict) -> dict:
+    """Caller fold: add levels (nulls add nothing) and keep the first reading's ts."""
+    return {"ts": acc["ts"], "vc": add_levels_keep_latest(acc, row)["vc"]}
+
+
+def sensor_window_reduce(spark: SparkSession, base: str, fn=add_levels_keep_first) -> DataFrame:
+    """Fold each sensor's readings per 5-second arrival window with ``fn``, in ``seq`` order."""
+    win = F.window("arrival_ts", WINDOW)
+    df = read_table(spark, base, "sensor_readings").select(
+        "id", F.unix_micros(win.start).alias("start_us"), F.unix_micros(win.end).alias("end_us"), "seq", "ts",
+        F.col("vc").cast("bigint"))
+    out = C.reduce_rows(df, ["id", "start_us", "end_us"], "seq", ["ts", "vc"], fn, "ts long, vc long", emit="final")
+    return out.select("id", F.timestamp_micros("start_us").alias("window_start"),
+                      F.timestamp_micros("end_us").alias("window_end"), "ts", F.col("vc").alias("vc_sum"))
+
+
 class MeanLevel(C.Accumulator):
     """Caller accumulator: mean level from a (sum, count) pair."""
 
@@ -125,6 +143,19 @@ def user_window_function(spark: SparkSession, base: str) -> DataFrame:
                           "levels string")
 
 
+def lines_of_window(key: tuple, number: int, rows) -> dict:
+    """Caller window function: the lines that a word's occurrences stand in."""
+    return {"word": key[0], "window_no": number, "line_ids": rows["line_id"].tolist()}
+
+
+def word_count_windows(spark: SparkSession, base: str, fn=lines_of_window, size: int = 3,
+                       piece_size: int = C.DEFAULT_PIECE) -> DataFrame:
+    """Call ``fn`` on every three successive occurrences of a word."""
+    tokens = explode_tokens(read_table(spark, base, "text_lines"))
+    return C.count_window_apply(tokens, ["word"], ["line_id", "pos"], size, fn,
+                                "word string, window_no long, line_ids array<long>", piece_size)
+
+
 def rising_levels(key: tuple, rows: pd.DataFrame, state: dict | None):
     """Caller stateful logic: flag a reading when the level has risen RISING_RUN times in a row."""
     last = None if state is None else state["last_vc"]
@@ -183,3 +214,17 @@ def user_sink(spark: SparkSession, base: str, work: str | None = None) -> DataFr
     folder = f"{work}/out"
     C.write_with(_readings(spark, base), lambda: JsonLinesWriter(folder))
     return spark.read.schema("seq long, id string, ts long, vc int").json(folder)
+
+
+SENSOR_WINDOW_REDUCE_SQL = """
+SELECT id, time_bucket(INTERVAL 5 SECOND, arrival_ts) AS window_start,
+       time_bucket(INTERVAL 5 SECOND, arrival_ts) + INTERVAL 5 SECOND AS window_end,
+       arg_min_null(ts, seq) AS ts, sum(vc)::BIGINT AS vc_sum
+FROM sensor_readings GROUP BY ALL
+"""
+
+WORD_COUNT_WINDOWS_SQL = f"""
+WITH n AS (SELECT *, (row_number() OVER (PARTITION BY word ORDER BY line_id, pos) + 2) // 3 AS window_no
+           FROM ({TOKENS_SQL}))
+SELECT word, window_no, list(line_id ORDER BY line_id, pos) AS line_ids FROM n GROUP BY ALL HAVING count(*) = 3
+"""

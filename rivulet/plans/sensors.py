@@ -14,6 +14,7 @@ from rivulet.operators import running as R
 from rivulet.operators import windows as W
 from rivulet.operators.eventtime import event_time_counts, with_event_time
 from rivulet.operators.partitioning import partition_by_key, partition_even, partition_random
+from rivulet.operators.prefix import Agg, running, seq_pieces
 from rivulet.plans.logs import SENSOR_FEED_ACCEPTED_SQL, sensor_feed_accepted
 from rivulet.sources.tables import read_table
 
@@ -24,6 +25,8 @@ EVENT_WINDOW_MS = 5000
 LATENESS_MS = 3000
 QUANTILE_ACCURACY = 10000
 PARTITIONS = 8
+RISE_READINGS = 4
+RISE_PIECE_MS = 60_000
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
@@ -153,10 +156,14 @@ def sensor_window_average(spark: SparkSession, base: str) -> DataFrame:
     return W.window_average(df, ["id"], "arrival_ts", WINDOW, "vc", "vc_avg")
 
 
-def sensor_session_collect(spark: SparkSession, base: str) -> DataFrame:
-    """Arrival-time sessions per sensor closed by a 5-second gap."""
+def sensor_session_collect(spark: SparkSession, base: str, piece_size: int = R.DEFAULT_PIECE) -> DataFrame:
+    """Arrival-time sessions per sensor closed by a 5-second gap.
+
+    ``seq`` rises with the arrival time, so pieces of ``seq`` bound the rows of a busy sensor.
+    """
     df = readings(spark, base).select("seq", "arrival_ts", "id")
-    out = W.session_collect(df, ["id"], "arrival_ts", GAP_SECONDS, "seq", {"seqs": "seq"})
+    out = W.session_collect(df, ["id"], "arrival_ts", GAP_SECONDS, "seq", {"seqs": "seq"},
+                            pieces=seq_pieces("seq", piece_size))
     return out.withColumnRenamed("n_rows", "n_readings")
 
 
@@ -205,6 +212,28 @@ def readings_partition_even(spark: SparkSession, base: str, n: int = PARTITIONS)
     return partition_even(df, "seq", n).select("seq", "id", "ts", "vc", "part_no")
 
 
+def sensor_rise_alerts(spark: SparkSession, base: str, least: int = RISE_READINGS,
+                       piece_ms: int = RISE_PIECE_MS) -> DataFrame:
+    """Stretches of at least ``least`` readings, in event-time order, over which a sensor's level kept rising.
+
+    Two running maxima over (time, reading) find the reading before each one
+    and the start of its stretch, in pieces of event time.
+    """
+    known = (readings(spark, base).where("ts is not null and vc is not null")
+             .groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"))
+             .withColumn("at", F.struct("ts", "seq", "vc")))
+    order, pieces = [F.col("ts").asc(), F.col("seq").asc()], [F.floor(F.col("ts") / piece_ms)]
+    before = running(known, ["id"], order, [Agg("before", "max", F.col("at"))], pieces, exclusive=True)
+    starts = before.withColumn("start", F.when(F.col("before").isNull() | (F.col("vc") <= F.col("before.vc")),
+                                               F.col("at")))
+    stretches = running(starts, ["id"], order, [Agg("first", "max", F.col("start"))], pieces)
+    rises = stretches.groupBy("id", "first").agg(F.max("at").alias("last"), F.count("*").alias("n_readings"))
+    return rises.where(F.col("n_readings") >= least).select(
+        "id", F.col("first.seq").alias("start_seq"), F.col("first.ts").alias("start_ts"),
+        F.col("last.ts").alias("end_ts"), F.col("first.vc").alias("start_vc"), F.col("last.vc").alias("end_vc"),
+        "n_readings")
+
+
 def sensor_watermark(spark: SparkSession, base: str) -> DataFrame:
     """Event time of each reading and the shared watermark it sees (3-second bound)."""
     df = readings(spark, base).select("seq", "id", "ts")
@@ -365,3 +394,13 @@ SELECT id, ts, vc FROM sensor_readings
 UNION ALL
 SELECT id, ts, vc FROM ({SENSOR_FEED_ACCEPTED_SQL})
 """
+
+SENSOR_RISE_ALERTS_SQL = """
+WITH d AS (SELECT id, ts, vc, min(seq) AS seq FROM sensor_readings
+           WHERE ts IS NOT NULL AND vc IS NOT NULL GROUP BY id, ts, vc),
+b AS (SELECT *, coalesce(vc <= lag(vc) OVER (PARTITION BY id ORDER BY ts, seq), true)::INT AS starts FROM d),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS stretch FROM b)
+SELECT id, arg_min(seq, (ts, seq)) AS start_seq, min(ts) AS start_ts, max(ts) AS end_ts,
+       min(vc) AS start_vc, max(vc) AS end_vc, count(*) AS n_readings
+FROM s GROUP BY id, stretch HAVING count(*) >= 4
+"""

@@ -9,11 +9,14 @@ objects of ``id``, ``ts`` and ``vc`` without null fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.payload import reading_json
 from rivulet.operators.running import DEFAULT_PIECE, row_number
+from rivulet.sinks.database import upsert
 from rivulet.sources.tables import read_table
 
 HASH_NAME = "sensor"
@@ -77,18 +80,37 @@ def storable_readings(df: DataFrame) -> DataFrame:
 
 def unstorable_readings(df: DataFrame) -> DataFrame:
     """The reject output: rows breaking the not-null or length rules, with the rule."""
-    reason = (F.when(F.col("ts").isNull(), F.lit("null_ts")).when(F.col("vc").isNull(), F.lit("null_vc"))
-              .when(F.length("id") > F.lit(MAX_ID_LENGTH), F.lit("id_too_long")))
+    reason = (F.when(F.length("id") > F.lit(MAX_ID_LENGTH), F.lit("id_too_long"))
+              .when(F.col("ts").isNull(), F.lit("null_ts")).when(F.col("vc").isNull(), F.lit("null_vc")))
     return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def sensor_readings_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Final rows of a table keyed by (id, ts): the level of the latest storable arrival."""
-    ok = storable_readings(_readings(spark, base))
-    agg = ok.groupBy("id", "ts").agg(F.max_by("vc", "seq").alias("vc"))
+def latest_storable(df: DataFrame) -> DataFrame:
+    """Per (id, ts), the level of the latest storable arrival."""
+    agg = storable_readings(df).groupBy("id", "ts").agg(F.max_by("vc", "seq").alias("vc"))
     return agg.select("id", "ts", "vc")
 
 
+def store_readings(df: DataFrame, connect: Callable, table: str = "readings",
+                   rejects: str = "reading_rejects") -> None:
+    """Upsert readings into a database ``table`` keyed by (id, ts), and the others into ``rejects`` by seq.
+
+    Running it again changes nothing. ``connect`` opens a connection on an executor.
+    """
+    upsert(latest_storable(df), connect, table, ["id", "ts"])
+    upsert(unstorable_readings(df), connect, rejects, ["seq"])
+
+
+def sensor_readings_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """What ``store_readings`` upserts into the table of readings."""
+    return latest_storable(_readings(spark, base))
+
+
+def sensor_upsert_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """What ``store_readings`` upserts into the table of rejects."""
+    return unstorable_readings(_readings(spark, base))
+
+
 def sensor_json_topic(spark: SparkSession, base: str) -> DataFrame:
     """One JSON message per reading, without a key."""
     return _readings(spark, base).select(reading_json().alias("value"))
@@ -153,6 +175,12 @@ SELECT id, ts, arg_max_null(vc, seq) AS vc FROM sensor_readings
 WHERE ts IS NOT NULL AND vc IS NOT NULL AND length(id) <= 20 GROUP BY id, ts
 """
 
+SENSOR_UPSERT_REJECTS_SQL = """
+SELECT * FROM (SELECT seq, id, ts, vc, CASE WHEN length(id) > 20 THEN 'id_too_long' WHEN ts IS NULL THEN 'null_ts'
+                                            WHEN vc IS NULL THEN 'null_vc' END AS reason FROM sensor_readings)
+WHERE reason IS NOT NULL
+"""
+
 SENSOR_JSON_TOPIC_SQL = f"""
 SELECT {JSON_ROW} AS value FROM sensor_readings
 """

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from rivulet.plans import ads, clickstream, logs, marketing, payments, sensors, stores, words
+from rivulet.plans import ads, caller_functions, clickstream, conversion, logs, marketing, payments, sensors, stores, words
+from rivulet.streaming import visitors
 from tests.compare import assert_same
 
 JSON = {"sensor_sum_store": (1,), "sensor_history_lists": (2,), "sensor_payload_sets": (1,),
@@ -12,6 +13,15 @@ JSON = {"sensor_sum_store": (1,), "sensor_history_lists": (2,), "sensor_payload_
         "sensor_keyed_topic": (1,)}
 
 CASES = {
+    "purchase_funnel": (conversion.purchase_funnel, conversion.PURCHASE_FUNNEL_SQL),
+    "trending_items": (conversion.trending_items, conversion.TRENDING_ITEMS_SQL),
+    "ad_purchase_attribution": (conversion.ad_purchase_attribution, conversion.AD_PURCHASE_ATTRIBUTION_SQL),
+    "ad_click_flooding": (ads.ad_click_flooding, ads.AD_CLICK_FLOODING_SQL),
+    "sensor_rise_alerts": (sensors.sensor_rise_alerts, sensors.SENSOR_RISE_ALERTS_SQL),
+    "sensor_upsert_rejects": (stores.sensor_upsert_rejects, stores.SENSOR_UPSERT_REJECTS_SQL),
+    "sensor_window_reduce": (caller_functions.sensor_window_reduce, caller_functions.SENSOR_WINDOW_REDUCE_SQL),
+    "word_count_windows": (caller_functions.word_count_windows, caller_functions.WORD_COUNT_WINDOWS_SQL),
+    "unique_visitors_stream": (visitors.unique_visitors_stream, visitors.UNIQUE_VISITORS_STREAM_SQL),
     "word_count": (words.word_count, words.WORD_COUNT_SQL),
     "text_tokens": (words.text_tokens, words.TOKENS_SQL),
     "word_count_top": (words.word_count_top, words.WORD_COUNT_TOP_SQL),
@@ -89,7 +99,7 @@ def test_matches_sql_odd_tables(spark, odd_dir, name):
 SMALL_PIECES = ["sensor_running_sum", "sensor_running_max", "sensor_running_min", "sensor_running_max_by",
                 "sensor_running_min_by", "sensor_running_reduce", "sensor_running_total_all",
                 "sensor_count_tumbling", "sensor_count_sliding", "sensor_history_lists",
-                "reconcile_payments", "reconcile_unmatched"]
+                "reconcile_payments", "reconcile_unmatched", "sensor_session_collect", "word_count_windows"]
 
 
 @pytest.mark.parametrize("name", SMALL_PIECES)
