@@ -75,7 +75,9 @@ class Runs:
         first = inside.copy()
         first[1:] &= (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]) | ~inside[:-1]
         number = np.cumsum(first)[inside] - 1
-        return where[first], np.bincount(number, minlength=int(first.sum())), h[anchor[first].astype(np.int64)]
+        # The least hashes are all small; multiplied, they spread evenly over the buckets again.
+        return (where[first], np.bincount(number, minlength=int(first.sum())),
+                h[anchor[first].astype(np.int64)] * MIX[2])
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
