@@ -1,65 +1,43 @@
-"""Streaming running aggregates emitted once per input row.
-
-Spark's streaming aggregations emit once per micro-batch and key; to emit one
-row per reading, the per-key running value is kept in keyed state instead.
-Inside a batch a key's rows are put in ``seq`` order and the running values
-are computed with vectorized cumulative sums, starting from the state.
-"""
+"""Streaming running sums emitted once per input row."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
-from rivulet.session import new_work_dir, ship_package
+from rivulet.operators.running import DEFAULT_PIECE, running_value
+from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table_stream
-from rivulet.streaming.runner import run_until_done
+from rivulet.streaming.carry import BEFORE_ALL, run_with_carry
+from rivulet.streaming.runner import read_batches
+
+
+def sensor_totals(readings: DataFrame) -> DataFrame:
+    """One row per sensor that stands for all its readings: its first ``ts`` and the sum of its levels."""
+    return readings.groupBy("id").agg(F.min_by("ts", "seq").alias("ts"), F.sum("vc").alias("vc")).select(
+        F.lit(BEFORE_ALL).alias("seq"), "id", "ts", "vc")
 
-OUTPUT_SCHEMA = "seq long, id string, ts long, vc_sum long"
-STATE_SCHEMA = "first_ts long, has_first_ts boolean, vc_sum long, has_sum boolean"
 
+def start_running_sum(readings: DataFrame, output: str, checkpoint: str, piece_size: int = DEFAULT_PIECE) -> None:
+    """Add each new reading's running level sum to ``output``, with the ``ts`` of its sensor's first reading.
 
-def _running_sum(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-    if state.exists:
-        first_ts, has_first, total, has_sum = state.get
-    else:
-        first_ts, has_first, total, has_sum = None, False, 0, False
-    if not has_first:
-        first_ts = rows["ts"].iloc[0]
-        first_ts = None if pd.isna(first_ts) else int(first_ts)
-        has_first = True
-    vc = rows["vc"]
-    present = vc.notna().to_numpy()
-    sums = int(total) + np.cumsum(np.where(present, vc.fillna(0).to_numpy(dtype="int64"), 0))
-    seen = has_sum | np.logical_or.accumulate(present)
-    out = pd.DataFrame({"seq": rows["seq"].to_numpy(), "id": key[0],
-                        "ts": pd.array([first_ts] * len(rows), dtype="Int64"),
-                        "vc_sum": pd.array(np.where(seen, sums, 0), dtype="Int64")})
-    out.loc[~seen, "vc_sum"] = pd.NA
-    state.update((first_ts, True, int(sums[-1]), bool(seen[-1])))
-    yield out
+    Readings must arrive in ``seq`` order. The sum is null until a sensor has a level.
+    """
 
+    def scan(rows: DataFrame) -> DataFrame:
+        return (running_value(rows, ["id"], "seq", "vc", "sum", "vc_sum", ["ts"], piece_size)
+                .where(F.col("seq") > BEFORE_ALL).select("seq", "id", "ts", "vc_sum"))
 
-def running_sum_stream(readings: DataFrame) -> DataFrame:
-    """Per-sensor running level sum, one row per reading, ts from the sensor's first reading."""
-    ship_package(readings.sparkSession)
-    return readings.select("seq", "id", "ts", "vc").groupBy("id").applyInPandasWithState(
-        _running_sum, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    levels = readings.select("seq", "id", "ts", F.col("vc").cast("bigint").alias("vc"))
+    run_with_carry(levels, output, checkpoint, sensor_totals, scan)
 
 
-def start_running_sum(readings: DataFrame, output: str, checkpoint: str) -> None:
-    writer = running_sum_stream(readings).writeStream.format("parquet").option("path", output) \
-        .outputMode("append")
-    run_until_done(writer, checkpoint)
+def read_running_sums(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, output, ["seq"]).select("seq", "id", "ts", "vc_sum")
 
 
 def sensor_running_sum_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Run the streaming running sum over the readings and return its output table."""
     work = work or new_work_dir(spark, "running-sum-stream")
     start_running_sum(read_table_stream(spark, base, "sensor_readings"), f"{work}/out", f"{work}/checkpoint")
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{work}/out")
+    return read_running_sums(spark, f"{work}/out")

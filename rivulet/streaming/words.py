@@ -1,10 +1,9 @@
 """Streaming word counts.
 
 ``word_count_running`` emits, for every token, the count of its word so far.
-Counts live in keyed state (``applyInPandasWithState``), checkpointed with the
-query, so a restart resumes the counts instead of starting over. Within a
-micro-batch a word's tokens are put in (line_id, pos) order before counting,
-which is the stream's arrival order when lines arrive in ``line_id`` order.
+Each micro-batch is counted in (line_id, pos) order, which is the stream's
+arrival order when lines arrive in ``line_id`` order, and earlier counts are
+carried on, so a restart resumes them instead of starting over.
 
 ``word_count_incremental`` is the plain streaming aggregation run over bounded
 input in repeated available-now runs; each run upserts the counts it changed.
@@ -12,52 +11,41 @@ input in repeated available-now runs; each run upserts the counts it changed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.text import explode_tokens
+from rivulet.operators.prefix import Agg, running, seq_pieces
 from rivulet.plans.words import TOKENS_SQL
-from rivulet.session import new_work_dir, ship_package
+from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table_stream
+from rivulet.streaming.carry import BEFORE_ALL, run_with_carry
 from rivulet.streaming.runner import latest_per_key, read_batches, run_until_done, write_batch
 
-RUNNING_SCHEMA = "line_id long, pos int, word string, cnt_so_far long"
-COUNT_STATE = "cnt long"
-
-
-def _count_tokens(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(chunks)
-    toks = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    line = toks["line_id"].to_numpy()
-    pos = toks["pos"].to_numpy()
-    if len(line) > 1:
-        order = np.lexsort((pos, line))
-        line, pos = line[order], pos[order]
-    before = state.get[0] if state.exists else 0
-    n = len(line)
-    state.update((before + n,))
-    yield pd.DataFrame({"line_id": line, "pos": pos, "word": [key[0]] * n,
-                        "cnt_so_far": np.arange(before + 1, before + n + 1, dtype=np.int64)})
-
-
-def running_word_counts(tokens: DataFrame) -> DataFrame:
-    """Per-token running counts of a (line_id, pos, word) stream, with counts in keyed state."""
-    ship_package(tokens.sparkSession)
-    return tokens.groupBy("word").applyInPandasWithState(
-        _count_tokens, RUNNING_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_word_count_running(lines: DataFrame, output: str, checkpoint: str) -> None:
-    """Run the running word count over a line stream into a Parquet table at ``output``."""
-    toks = explode_tokens(lines.select("line_id", "line"))
-    writer = running_word_counts(toks).writeStream.format("parquet").option("path", output) \
-        .outputMode("append")
-    run_until_done(writer, checkpoint)
+# Lines whose tokens of one word are counted by one task.
+PIECE_LINES = 1 << 16
+
+
+def word_totals(tokens: DataFrame) -> DataFrame:
+    """One row per word that stands for all its tokens."""
+    return tokens.groupBy("word").agg(F.sum("n").alias("n")).select(
+        F.lit(BEFORE_ALL).alias("line_id"), F.lit(0).alias("pos"), "word", "n")
+
+
+def start_word_count_running(lines: DataFrame, output: str, checkpoint: str, piece_lines: int = PIECE_LINES) -> None:
+    """Add every new token with the count of its word so far to ``output``."""
+
+    def scan(tokens: DataFrame) -> DataFrame:
+        counted = running(tokens, ["word"], ["line_id", "pos"], [Agg("cnt_so_far", "sum", F.col("n"))],
+                          seq_pieces("line_id", piece_lines))
+        return counted.where(F.col("line_id") > BEFORE_ALL).select("line_id", "pos", "word", "cnt_so_far")
+
+    tokens = explode_tokens(lines.select("line_id", "line")).withColumn("n", F.lit(1).cast("bigint"))
+    run_with_carry(tokens, output, checkpoint, word_totals, scan)
+
+
+def read_running_counts(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, output, ["line_id", "pos"]).select("line_id", "pos", "word", "cnt_so_far")
 
 
 def word_count_running(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
@@ -65,7 +53,7 @@ def word_count_running(spark: SparkSession, base: str, work: str | None = None)
     work = work or new_work_dir(spark, "word-count-running")
     lines = read_table_stream(spark, base, "text_lines")
     start_word_count_running(lines, f"{work}/out", f"{work}/checkpoint")
-    return spark.read.schema(RUNNING_SCHEMA).parquet(f"{work}/out")
+    return read_running_counts(spark, f"{work}/out")
 
 
 def start_word_count_incremental(lines: DataFrame, output: str, checkpoint: str) -> None:

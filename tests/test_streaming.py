@@ -84,11 +84,10 @@ def test_word_count_running_over_batches(spark, small, work):
     lines = read_table(spark, small, "text_lines")
     split_table(spark, small, "text_lines", "line_id", 4, f"{work}/src")
     out, ckpt = f"{work}/out", f"{work}/ckpt"
-    SW.start_word_count_running(stream_of(spark, lines.schema, f"{work}/src"), out, ckpt)
+    SW.start_word_count_running(stream_of(spark, lines.schema, f"{work}/src"), out, ckpt, piece_lines=100)
     drop_last_commit(ckpt)
-    SW.start_word_count_running(stream_of(spark, lines.schema, f"{work}/src"), out, ckpt)
-    got = spark.read.schema(SW.RUNNING_SCHEMA).parquet(out)
-    assert_same(got, small, SW.WORD_COUNT_RUNNING_SQL)
+    SW.start_word_count_running(stream_of(spark, lines.schema, f"{work}/src"), out, ckpt, piece_lines=100)
+    assert_same(SW.read_running_counts(spark, out), small, SW.WORD_COUNT_RUNNING_SQL)
 
 
 def test_reconcile_stream_equals_batch_over_batches_and_restart(spark, small, work):
@@ -143,11 +142,10 @@ def test_running_sum_stream_over_batches_and_restart(spark, small, work):
     readings = read_table(spark, small, "sensor_readings")
     split_table(spark, small, "sensor_readings", "seq", 4, f"{work}/src")
     out, ckpt = f"{work}/out", f"{work}/ckpt"
-    SRun.start_running_sum(stream_of(spark, readings.schema, f"{work}/src"), out, ckpt)
+    SRun.start_running_sum(stream_of(spark, readings.schema, f"{work}/src"), out, ckpt, piece_size=500)
     drop_last_commit(ckpt)
-    SRun.start_running_sum(stream_of(spark, readings.schema, f"{work}/src"), out, ckpt)
-    got = spark.read.schema(SRun.OUTPUT_SCHEMA).parquet(out)
-    assert_same(got, small, sensors.SENSOR_RUNNING_SUM_SQL)
+    SRun.start_running_sum(stream_of(spark, readings.schema, f"{work}/src"), out, ckpt, piece_size=500)
+    assert_same(SRun.read_running_sums(spark, out), small, sensors.SENSOR_RUNNING_SUM_SQL)
 
 
 def test_event_time_stream_one_reading_per_batch(spark, work):
