@@ -164,3 +164,29 @@ def test_event_time_stream_one_reading_per_batch(spark, work):
         .parquet(f"{work}/out").collect()
     got = sorted((int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.cnt) for r in rows)
     assert got == [(0, 2), (5, 3), (10, 3), (15, 1)]
+
+
+def test_receipt_alerts_over_batches_and_restart(spark, small, work):
+    from rivulet.streaming import alerts
+
+    # Both logs are cut at the same places of their common arrival counter.
+    streams = []
+    last = read_table(spark, small, "order_events").agg(F.max("arrival_seq")).first()[0]
+    for name in ("order_events", "receipts"):
+        rows = read_table(spark, small, name)
+        for i in range(4):
+            part = F.least(F.floor(F.col("arrival_seq") * 4 / (last + 1)), F.lit(3))
+            rows.where(part == i).coalesce(1).write.parquet(f"{work}/{name}/part{i}")
+        streams.append(stream_of(spark, rows.schema, f"{work}/{name}"))
+    out, ckpt = f"{work}/out", f"{work}/ckpt"
+    alerts.start_receipt_alerts(*streams, out, ckpt)
+    drop_last_commit(ckpt)
+    alerts.start_receipt_alerts(*streams, out, ckpt)
+    assert len(glob.glob(f"{out}/batch_id=*")) == 4
+    assert_same(alerts.read_alerts(spark, out), small, alerts.PAYMENT_RECEIPT_ALERTS_SQL)
+
+
+def test_receipt_alerts_of_odd_tables(spark, odd_dir):
+    from rivulet.streaming import alerts
+
+    assert_same(alerts.payment_receipt_alerts(spark, odd_dir), odd_dir, alerts.PAYMENT_RECEIPT_ALERTS_SQL)
