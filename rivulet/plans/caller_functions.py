@@ -7,12 +7,12 @@ realistic caller function, and serves as a template for writing one's own.
 from __future__ import annotations
 
 import json
-import os
 import re
 from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,20 +188,23 @@ def user_stateful_process(spark: SparkSession, base: str, work: str | None = Non
 
 
 class JsonLinesWriter:
-    """Caller writer: one JSON-lines file per task, opened and closed with the task."""
+    """Caller writer: one JSON-lines file per task, opened and closed with the task.
+
+    ``folder`` is a path or URI of any file system that Arrow knows, such as HDFS or S3.
+    """
 
     def __init__(self, folder: str):
         self.folder = folder
         self.handle = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self.handle = open(os.path.join(self.folder, f"part-{epoch_id}-{partition_id}.json"), "w",
-                           encoding="utf-8")
+        store, folder = FileSystem.from_uri(self.folder)
+        store.create_dir(folder, recursive=True)
+        self.handle = store.open_output_stream(f"{folder}/part-{epoch_id}-{partition_id}.json")
         return True
 
     def process(self, row) -> None:
-        self.handle.write(json.dumps(row.asDict(), ensure_ascii=False) + "\n")
+        self.handle.write(json.dumps(row.asDict(), ensure_ascii=False).encode() + b"\n")
 
     def close(self, error) -> None:
         if self.handle is not None:

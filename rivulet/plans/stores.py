@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.payload import reading_json
 from rivulet.operators.running import DEFAULT_PIECE, row_number
 from rivulet.sinks.database import upsert
+from rivulet.sinks.topic import publish
 from rivulet.sources.tables import read_table
 
 HASH_NAME = "sensor"
@@ -122,6 +123,11 @@ def sensor_keyed_topic(spark: SparkSession, base: str) -> DataFrame:
     return df.select(F.col("id").alias("msg_key"), reading_json().alias("value"))
 
 
+def publish_by_sensor(readings: DataFrame, servers: str, topic: str) -> None:
+    """Send the messages of ``sensor_keyed_topic``, each sensor's in ``seq`` order."""
+    publish(readings.select("seq", "id", reading_json().alias("value")), servers, topic, key="id", order_by=["seq"])
+
+
 def sensor_fixed_partition_topic(spark: SparkSession, base: str,
                                  partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """One JSON message per reading; every writer task sticks to one topic partition."""

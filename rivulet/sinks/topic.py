@@ -25,11 +25,16 @@ def messages(df: DataFrame, value: str, key: str | None = None, partition: str |
     return df.select(*cols)
 
 
+def in_order(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Rows of equal key in one task, where they follow each other by ``order_by``."""
+    return df.repartition(F.col(key)).sortWithinPartitions(key, *order_by)
+
+
 def publish(df: DataFrame, servers: str, topic: str, value: str = "value", key: str | None = None,
             partition: str | None = None, order_by: Sequence[str] = (), options: dict | None = None) -> None:
     """Write rows as messages to ``topic`` (batch)."""
     if key and order_by:
-        df = df.repartition(F.col(key)).sortWithinPartitions(key, *order_by)
+        df = in_order(df, key, order_by)
     writer = messages(df, value, key, partition).write.format("kafka") \
         .option("kafka.bootstrap.servers", servers).option("topic", topic)
     for k, v in (options or {}).items():

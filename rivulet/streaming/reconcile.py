@@ -99,10 +99,15 @@ def start_reconcile(orders: DataFrame, receipts: DataFrame, output: str, checkpo
     run_until_done(writer, checkpoint)
 
 
-def reconcile_payments_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
-    """Run the streaming reconciliation over both logs and return its output table."""
+def reconcile_payments_stream(spark: SparkSession, base: str, work: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
+    """Run the streaming reconciliation over both logs and return its output table.
+
+    ``files_per_batch`` bounds how many rows of one transaction id are held at
+    once; files of both logs must then arrive in ``arrival_seq`` order.
+    """
     work = work or new_work_dir(spark, "reconcile-stream")
-    orders = read_table_stream(spark, base, "order_events")
-    receipts = read_table_stream(spark, base, "receipts")
+    orders = read_table_stream(spark, base, "order_events", files_per_batch)
+    receipts = read_table_stream(spark, base, "receipts", files_per_batch)
     start_reconcile(orders, receipts, f"{work}/out", f"{work}/checkpoint")
     return spark.read.schema(MATCH_SCHEMA).parquet(f"{work}/out")

@@ -22,6 +22,7 @@ from rivulet.plans.stores import INDEX_NAME, MAX_ID_LENGTH
 from rivulet.session import new_work_dir
 from rivulet.sinks.database import upsert
 from rivulet.sinks.search import BULK_SIZE, write_documents
+from rivulet.sinks.topic import in_order
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming.runner import latest_per_key, read_batches, run_until_done, write_batch
 
@@ -118,31 +119,33 @@ def sensor_totals_upsert(spark: SparkSession, base: str, work: str | None = None
 
 
 def _index_batch(batch: DataFrame, batch_id: int, connect: Callable | None, bulk_size: int, mirror: str) -> None:
-    latest = latest_per_key(batch, ["id"], ["seq", "ts", "vc"], order=("seq",))
-    docs = latest.select(F.col("id").alias("doc_id"), "seq", reading_json().alias("source")).persist()
-    try:
-        if connect is not None:
-            write_documents(docs, connect, INDEX_NAME, bulk_size)
-        write_batch(docs, mirror, batch_id)
-    finally:
-        docs.unpersist()
+    docs = batch.select(F.col("id").alias("doc_id"), "seq", reading_json().alias("source"))
+    if connect is not None:
+        write_documents(in_order(docs, "doc_id", ["seq"]), connect, INDEX_NAME, bulk_size)
+    write_batch(latest_per_key(docs, ["doc_id"], ["seq", "source"], order=("seq",)), mirror, batch_id)
+
+
+def start_search_index(readings: DataFrame, connect: Callable | None, mirror: str, checkpoint: str,
+                       bulk_size: int = BULK_SIZE) -> None:
+    """Write every new reading as its sensor's document, in ``seq`` order, in bulks of ``bulk_size``.
+
+    ``mirror`` gets each batch's last document per sensor. Without ``connect`` it is the only output.
+    """
+    writer = readings.select("seq", "id", "ts", "vc").writeStream.foreachBatch(
+        lambda batch, batch_id: _index_batch(batch, batch_id, connect, bulk_size, mirror))
+    run_until_done(writer, checkpoint)
 
 
 def sensor_search_index_stream(spark: SparkSession, base: str, work: str | None = None,
                                connect: Callable | None = None, bulk_size: int = BULK_SIZE) -> DataFrame:
-    """Index readings as they arrive (latest per sensor in each batch); return the final documents.
+    """Index readings as they arrive and return the final documents, one per sensor.
 
-    Documents are written through ``connect`` in bulks of ``bulk_size`` when a
-    client factory is given; the job's own copy of every batch's documents
-    gives the final index contents.
+    ``connect`` makes a client of the index (see ``rivulet.sinks.search``).
     """
     work = work or new_work_dir(spark, "sensor-search-stream")
-    readings = read_table_stream(spark, base, "sensor_readings").select("seq", "id", "ts", "vc")
-    writer = readings.writeStream.foreachBatch(
-        lambda batch, batch_id: _index_batch(batch, batch_id, connect, bulk_size, f"{work}/docs"))
-    run_until_done(writer, f"{work}/checkpoint")
-    docs = read_batches(spark, f"{work}/docs")
-    return latest_per_key(docs, ["doc_id"], ["source"], order=("batch_id", "seq"))
+    start_search_index(read_table_stream(spark, base, "sensor_readings"), connect, f"{work}/docs",
+                       f"{work}/checkpoint", bulk_size)
+    return latest_per_key(read_batches(spark, f"{work}/docs"), ["doc_id"], ["source"], order=("batch_id", "seq"))
 
 
 def event_time_counts_stream(readings: DataFrame) -> DataFrame:

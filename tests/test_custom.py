@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -93,7 +94,8 @@ def test_keyed_process_batch_equals_stream(spark, small):
 
 
 def test_sink_writer_writes_every_row(spark, small):
-    got = CF.user_sink(spark, small)
+    folder = tempfile.mkdtemp(prefix="rivulet-json-test-")
+    got = CF.user_sink(spark, small, f"file://{folder}")
     want = S.readings(spark, small).select("seq", "id", "ts", "vc")
     assert rows_of(got, "seq", "id", "ts", "vc") == rows_of(want, "seq", "id", "ts", "vc")
 

@@ -15,6 +15,8 @@ import pytest
 
 from rivulet.plans import stores
 from rivulet.sinks import database, keyvalue, search
+from rivulet.sources.tables import read_table
+from rivulet.streaming import sensors
 
 
 class StoreClient:
@@ -126,3 +128,22 @@ def test_unstorable_rows_go_to_rejects(spark):
     assert [r.seq for r in stores.storable_readings(df).collect()] == [1]
     assert sorted((r.seq, r.reason) for r in stores.unstorable_readings(df).collect()) == [
         (2, "id_too_long"), (3, "null_ts"), (4, "null_vc")]
+
+
+class CountingClient(IndexClient):
+    """Also notes how many documents it was sent."""
+
+    def bulk(self, actions):
+        super().bulk(actions)
+        self.conn.execute("CREATE TABLE IF NOT EXISTS sent (n INTEGER)")
+        self.conn.execute("INSERT INTO sent VALUES (?)", (len(actions),))
+
+
+def test_index_stream_sends_every_reading_and_ends_with_the_latest(spark, data_root, db_path):
+    small = f"{data_root}/sf0.001"
+    docs = sensors.sensor_search_index_stream(spark, small, connect=lambda: CountingClient(db_path), bulk_size=50)
+    conn = sqlite3.connect(db_path)
+    want = sorted((r.doc_id, _norm_json(r.source)) for r in stores.sensor_search_index(spark, small).collect())
+    assert sorted(conn.execute("SELECT id, src FROM docs")) == want
+    assert sorted((r.doc_id, _norm_json(r.source)) for r in docs.collect()) == want
+    assert conn.execute("SELECT sum(n) FROM sent").fetchone()[0] == read_table(spark, small, "sensor_readings").count()
