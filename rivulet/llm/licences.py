@@ -148,7 +148,8 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``licence`` is the family of the likeliest confirmed notice, ``unknown`` if
     notices were found but none was confirmed, and null without notices, as for
-    null texts. ``notices`` has the line, family, chance and ``confirmed`` of each.
+    null texts. ``notices`` has the line, family, chance and ``confirmed`` of each:
+    of a family's notices in one line, the likeliest, confirmed ones first.
     """
     classifier = NoticeClassifier()
 
@@ -157,8 +158,9 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             found = {}
             for line, paragraph in paragraphs(text or ""):
                 if notice := classifier.classify(paragraph):
-                    found.setdefault((line, notice[0]), notice)
-            notices = [{"line": line, "family": f, "chance": c, "confirmed": ok} for (line, _), (f, c, ok) in found.items()]
+                    family, chance, confirmed = notice
+                    found[line, family] = max(found.get((line, family), (False, 0.0)), (confirmed, chance))
+            notices = [{"line": line, "family": f, "chance": c, "confirmed": ok} for (line, f), (ok, c) in found.items()]
             sure = [n for n in notices if n["confirmed"]]
             licence = max(sure, key=lambda n: n["chance"])["family"] if sure else "unknown" if notices else None
             yield doc_id, licence, notices

@@ -22,3 +22,10 @@ def test_notices(spark):
     assert got[len(texts) - 2].licence == "mit"
     assert [(n.line, n.family, n.confirmed) for n in got[len(texts) - 1].notices] == [(1, "cc-by-nc", True)]
     assert licences.scan_licences(documents.limit(0)).count() == 0
+
+
+def test_whole_notice_after_a_cut_one(spark):
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    texts = ["word " * 52 + notice + " word" * 40, "The GNU General Public License is long. " + "word " * 70 + notice]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licence for r in licences.scan_licences(documents).orderBy("doc_id").collect()] == ["gpl", "gpl"]
