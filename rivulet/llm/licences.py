@@ -1,9 +1,9 @@
 """Recognising licence notices in documents.
 
-A paragraph with a word that licence notices use is classified by logistic
-regression on its words and word pairs. The model is fitted on the notices
+Lines and paragraphs with a word that licence notices use are classified by
+logistic regression on their words and word pairs. The model is fitted on the notices
 below and on variants of them when a job starts. A prediction counts as
-confirmed if the paragraph also holds most words of one of that family's
+confirmed if the text there also holds most words of one of that family's
 notices, in order. Notices of no known family come out as ``unknown``.
 """
 
@@ -13,6 +13,7 @@ import random
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +54,12 @@ OTHER = {
                 "This software is distributed under a proprietary license.", "See the license file for the terms of use.",
                 "Licensed under the Example Public License, version 1.", "Use is subject to the license terms."],
 }
-CUES = ("licen", "permi", "redistribut", "copyright", "public domain")
+CUES = ("licen", "permi", "redistribut", "copyright", " public domain ")
+# A text without any of these has no cue.
+HINTS = ("licen", "permi", "redistribut", "copyright", "domain")
 WORD = re.compile(r"[^\W\d_]+|\d+")
 VARIANTS = 24  # of each notice
-CONFIRMED = 0.8  # share of a notice's words that the paragraph holds in order
+CONFIRMED = 0.8  # share of a notice's words that a text holds in order
 
 
 def words_of(paragraph: str) -> list[str]:
@@ -113,34 +116,54 @@ class NoticeClassifier:
         chances = self._chances(self.weights[columns].sum(0) / np.sqrt(len(columns)))
         return self.classes[int(chances.argmax())], float(chances.max())
 
-    def classify(self, paragraph: str) -> tuple[str, float, bool] | None:
-        """Family, its chance and whether a notice confirms it; None if it is no licence notice."""
-        words = words_of(paragraph)
+    def classify(self, words: list[str]) -> tuple[str, float, bool, int] | None:
+        """Family, its chance, whether a notice confirms it and at which word; None if it is no licence notice."""
         family, chance = self._best(grams(words))
         if family == "none":
             return None
         if family == "unknown" or chance <= self.least:
-            return "unknown", chance, False
-        return family, chance, any(self._holds(words, notice) for notice in self.templates[family])
+            return "unknown", chance, False, first_cue(words)
+        held = [run for notice in self.templates[family] if (run := self._longest_run(words, notice))]
+        return family, chance, bool(held), max(held)[1] if held else first_cue(words)
 
     @staticmethod
-    def _holds(words: list[str], notice: list[str]) -> bool:
+    def _longest_run(words: list[str], notice: list[str]) -> tuple[int, int] | None:
+        """Length and place of the longest run of the notice's words, if most of them are there in order."""
         same = SequenceMatcher(None, words, notice, autojunk=False).get_matching_blocks()
-        return sum(block.size for block in same) >= CONFIRMED * len(notice)
+        if sum(block.size for block in same) >= CONFIRMED * len(notice):
+            return max((block.size, block.a) for block in same)
+        return None
 
 
-def paragraphs(text: str) -> Iterator[tuple[int, str]]:
-    """Lines with a cue, numbered from 0, in windows of 60 words where they are long."""
+def first_cue(words: list[str]) -> int | None:
+    """The first word that belongs to a cue."""
+    text = f" {' '.join(words)} "
+    found = [at for cue in CUES if (at := text.find(cue)) >= 0]
+    return text.count(" ", 0, min(found) + 1) - 1 if found else None
+
+
+def windows(text: str) -> Iterator[tuple[list[int], list[str]]]:
+    """Windows of 60 words with a cue, and the line of each word, numbered from 0.
+
+    They are cut from each line and from where two lines meet, since a notice may
+    stand between lines about something else, and from whole paragraphs, since it
+    may be wrapped more often. A paragraph ends at a line without words.
+    """
     lower = text.lower()
-    if any(cue in lower for cue in CUES):
-        for number, line in enumerate(text.split("\n")):
-            low = line.lower()
-            if any(cue in low for cue in CUES):
-                words = line.split()
+    if not any(hint in lower for hint in HINTS):
+        return
+    lines = ((number, words_of(line)) for number, line in enumerate(text.split("\n")))
+    for filled, block in groupby(lines, lambda line: bool(line[1])):
+        parts = [([number] * len(words), words) for number, words in block] if filled else []
+        if len(parts) > 1:
+            whole = tuple(list(chain.from_iterable(part)) for part in zip(*parts))
+            meet = [(n[-30:] + m[:30], v[-30:] + w[:30]) for (n, v), (m, w) in pairwise(parts)]
+            parts += [*meet, whole]
+        for numbers, words in parts:
+            if first_cue(words) is not None:
                 for at in range(0, max(1, len(words) - 30), 30):
-                    part = " ".join(words[at:at + 60])
-                    if any(cue in part.lower() for cue in CUES):
-                        yield number, part
+                    if first_cue(words[at:at + 60]) is not None:
+                        yield numbers[at:at + 60], words[at:at + 60]
 
 
 def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,9 +179,10 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             found = {}
-            for line, paragraph in paragraphs(text or ""):
-                if notice := classifier.classify(paragraph):
-                    family, chance, confirmed = notice
+            for lines, words in windows(text or ""):
+                if notice := classifier.classify(words):
+                    family, chance, confirmed, at = notice
+                    line = lines[at]
                     found[line, family] = max(found.get((line, family), (False, 0.0)), (confirmed, chance))
             notices = [{"line": line, "family": f, "chance": c, "confirmed": ok} for (line, f), (ok, c) in found.items()]
             sure = [n for n in notices if n["confirmed"]]

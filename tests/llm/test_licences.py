@@ -29,3 +29,33 @@ def test_whole_notice_after_a_cut_one(spark):
     texts = ["word " * 52 + notice + " word" * 40, "The GNU General Public License is long. " + "word " * 70 + notice]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.licence for r in licences.scan_licences(documents).orderBy("doc_id").collect()] == ["gpl", "gpl"]
+
+
+WRAPPED = {
+    """Copyright (c) 2020 Nobody
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction.""": ("mit", 2),
+    """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful.""": ("gpl", 0),
+    """A tool for nothing.
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice.""": ("bsd", 1),
+    "Released under the MIT License.\nThe pictures are\nlicensed under\nCC BY-NC 4.0.": ("mit", 0),
+}
+
+
+def test_wrapped_notices(spark):
+    documents = spark.createDataFrame(list(enumerate(WRAPPED)), "doc_id long, text string")
+    for r in licences.scan_licences(documents).collect():
+        family, line = list(WRAPPED.values())[r.doc_id]
+        assert (family, line) in [(n.family, n.line) for n in r.notices if n.confirmed], r
+        assert r.licence == family or r.doc_id == 3
+        assert r.doc_id != 3 or (2, "cc-by-nc", True) in [(n.line, n.family, n.confirmed) for n in r.notices]
