@@ -25,38 +25,48 @@ from rivulet.sources.tables import read_table
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-               "SPDX-License-Identifier: Apache-2.0", "This project is released under the Apache 2.0 license."],
-    "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "SPDX-License-Identifier: MIT",
+               "SPDX-License-Identifier: Apache-2.0", "This project is released under the Apache 2.0 license.",
+               "Released under Apache-2.0.", "Apache-2.0"],
+    "mit": ["Released under the MIT License.", "Released under MIT.", "Under MIT.", "Licensed under the MIT license.", "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-            "SPDX-License-Identifier: GPL-3.0-or-later", "Released under the GPL license."],
+            "SPDX-License-Identifier: GPL-3.0-or-later", "Released under the GPL license.",
+            "Released under GPL-3.0.", "Distributed under the terms of the GNU GPL v3", "GPL-3.0", "GPLv3", "LGPL-2.1", "AGPL-3.0"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
             "Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause",
-            "Use of this source code is governed by a BSD-style license."],
+            "Use of this source code is governed by a BSD-style license.", "BSD-3-Clause", "Released under BSD-2-Clause."],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-            "SPDX-License-Identifier: MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0.",
+            "SPDX-License-Identifier: MPL-2.0", "Licensed under the Mozilla Public License, version 2.0.",
+            "Mozilla Public 2.0", "MPL-2.0", "Released under MPL 2.0."],
+    "cc-by": ["Licensed under CC BY 4.0.", "Text: CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "Text: CC BY-SA 4.0",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
+    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "Text: CC BY-NC 4.0",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "public-domain": ["This work has been dedicated to the public domain under the CC0 license.",
-                      "This is free and unencumbered software released into the public domain."],
+                      "This is free and unencumbered software released into the public domain.", "CC0 1.0", "Released under CC0."],
 }
 # Paragraphs that use the same words for something else, or name no family.
 OTHER = {
     "none": ["The driver lost the license after the accident.", "She has a license to teach in two states.",
              "A fishing licence is required at the lake.", "He asked for permission to leave the public meeting.",
              "The warranty of the car ended in version 2 of the contract.", "Please renew your dog license by May.",
-             "Free software was the topic of the public talk, and the source was a student.", "The cc line of the letter was empty."],
+             "Free software was the topic of the public talk, and the source was a student.", "The cc line of the letter was empty.",
+             "Send the letter to her, cc by Friday to all 3 of us.", "The Apache lived there in 1800.", "An Apache 64 helicopter landed.",
+             "FreeBSD and other BSD systems had 3 users.", "The GPL is discussed in chapter 2.", "The mpl of the road is 5.",
+             "The server runs Apache 2.4 on port 80.", "They had no permission to stay.", "Her permission was not needed.",
+             "The general public was not asked.", "The children slept under the tree."],
     "unknown": ["Licensed under the terms in the file LICENSE.", "All rights reserved. Copyright the authors.",
                 "This software is distributed under a proprietary license.", "See the license file for the terms of use.",
                 "Licensed under the Example Public License, version 1.", "Use is subject to the license terms."],
 }
-CUES = ("licen", "permi", "redistribut", "copyright", " public domain ")
+# As words_of writes them: a family's bare name can mean something else, so most names need what follows or leads to it.
+CUES = ("licen", "permi", "redistribut", "copyright", " public domain ", " spdx ", " gpl", " lgpl", " agpl", " general public ",
+        " mozilla public ", " mpl 0 ", " creative commons ", " cc by ", " cc 0 ", " apache 0 0 ", " bsd 0 ", " bsd style ",
+        *(f" under {the}{name} " for the in ("", "the ") for name in ("mit", "bsd", "apache", "mpl")))
 # A text without any of these has no cue.
-HINTS = ("licen", "permi", "redistribut", "copyright", "domain")
+HINTS = ("licen", "permi", "redistribut", "copyright", "public", "spdx", "gpl", "mpl", "commons", "cc", "apache", "bsd", "under")
 WORD = re.compile(r"[^\W\d_]+|\d+")
 VARIANTS = 24  # of each notice
 CONFIRMED = 0.8  # share of a notice's words that a text holds in order
@@ -77,13 +87,15 @@ class NoticeClassifier:
     def __init__(self, seed: int = 5):
         rng = random.Random(seed)
         self.classes = [*NOTICES, *OTHER]
-        rows = []
+        rows, uses = [], {label: {w for n in notices for w in words_of(n)} for label, notices in (NOTICES | OTHER).items()}
         for label, notices in (NOTICES | OTHER).items():
+            # Without the words that only this family has, a variant could be another family's notice.
+            names = uses[label].difference(*(own for other, own in uses.items() if other in NOTICES and other != label))
             for notice in notices:
                 words = words_of(notice)
                 rows.append((label, grams(words)))
                 for _ in range(VARIANTS):  # lost words, and strange ones around them
-                    kept = [w for w in words if rng.random() > 0.1]
+                    kept = [w for w in words if rng.random() > 0.1 or w in names]
                     strange = [f"~{rng.randrange(99)}" for _ in range(rng.randrange(6))]
                     rows.append((label, grams(kept + strange)))
         rng.shuffle(rows)

@@ -59,3 +59,12 @@ def test_wrapped_notices(spark):
         assert (family, line) in [(n.family, n.line) for n in r.notices if n.confirmed], r
         assert r.licence == family or r.doc_id == 3
         assert r.doc_id != 3 or (2, "cc-by-nc", True) in [(n.line, n.family, n.confirmed) for n in r.notices]
+
+
+def test_notices_that_only_name_the_licence(spark):
+    named = {"Released under GPL-3.0.": "gpl", "Distributed under the terms of the GNU GPL v3": "gpl", "Content: CC BY-SA 4.0": "cc-by-sa",
+             "BSD-3-Clause": "bsd", "Mozilla Public 2.0": "mpl", "Apache-2.0": "apache", "Available under MIT.": "mit", "CC0 1.0": "public-domain",
+             "Apache Spark 3.5 runs here.": None, "Der Hund kam mit.": None, "The engine has 1800 cc and 4 valves.": None}
+    documents = spark.createDataFrame(list(enumerate(named)), "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licences.scan_licences(documents).collect()}
+    assert {t: got[i] for i, t in enumerate(named)} == named
