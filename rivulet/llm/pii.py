@@ -2,8 +2,9 @@
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. They take the longest run of digits and miss numbers that stand side
-by side, so generators with high recall propose further, overlapping spans.
-Boosted trees judge those by format and context. The trees are fitted when the
+by side, so further spans are proposed at every group of
+digits, which overlap. Boosted trees judge those by format and context, and the
+best that do not overlap are kept. The trees are fitted when the
 job starts, on examples made by rule, and accept a span at the lowest score at
 which held-out examples are right almost always.
 """
@@ -27,14 +28,18 @@ BASE = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-PROPOSED = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}+"
-             r"(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}+){1,5}+",
-    "card": r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7})(?![0-9])",
-    "phone": r"(?<![0-9A-Za-z.])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
-}
+WRITTEN_OUT = (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}+"
+               r"(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}+){1,5}+")
+BETWEEN = "[ \u00a0()./-]"  # what separates groups of digits
+SEVEN_DIGITS = f"[0-9](?:{BETWEEN}{{0,3}}+[0-9]){{6}}"
+# Empty matches where a group of digits begins; the first group holds it and up to six more behind it.
+GROUPS = (rf"(?<![+(])(?:(?=[+(])|(?<![0-9]))(?=[+(]{{0,2}}+{SEVEN_DIGITS})(?![+(]{{0,2}}+[0-9]{{20}})"
+          rf"(?=([+(]{{0,2}}+[0-9]++(?:{BETWEEN}{{1,3}}+[0-9]++){{0,6}}+))")
+PHONE = r"^(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$"
+CARD = (r"^(?:[0-9]{12,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1(?:[0-9]{1,7}|[0-9]{4}\1[0-9]{1,3})"
+        r"|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})$")
 IP_PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-CUES = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|account|contact|mail|reach)[^0-9A-Za-z]{0,3}(?:[a-z]{1,6}[^0-9A-Za-z]{1,3})?$"
+CUES = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|account|contact|mail|reach)[^0-9A-Za-z]{0,3}(?:[a-z]{1,6}[^0-9A-Za-z]{1,3}){0,2}$"
 CONTEXT = 24  # characters before a span that its features see
 EXAMPLES = 4000
 PRECISION = 0.995
@@ -59,6 +64,42 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     return F.aggregate(pairs, none, add, lambda state: state["spans"])
 
 
+def number_spans(text: Column) -> Column:
+    """Cards and phone numbers that may begin at each group of digits and end with any of the next; they overlap."""
+    text = F.concat(F.lit(" "), text)  # an empty match at the very start would not split the text
+    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(GROUPS), F.lit(1)), F.split(text, GROUPS, -1),
+                       lambda found, gap: F.struct(found.alias("found"), gap.alias("gap")))
+
+    def add(state: Column, pair: Column) -> Column:
+        at = state["at"] + F.length(pair["gap"])
+        before = F.right(F.concat(state["before"], pair["gap"]), F.lit(CONTEXT))
+        place = F.struct(at.alias("at"), pair["found"].alias("found"), before.alias("before"))
+        return F.when(pair["found"].isNull(), state).otherwise(F.struct(
+            at.alias("at"), before.alias("before"), F.array_append(state["places"], place).alias("places")))
+
+    none = F.struct(F.lit(-1).alias("at"), F.lit("").alias("before"),
+                    F.array().cast("array<struct<at:int,found:string,before:string>>").alias("places"))
+
+    def spans(place: Column) -> Column:
+        groups = F.regexp_extract_all(place["found"], F.lit("[^0-9]*[0-9]+"), F.lit(0))
+
+        def both(n: Column) -> Column:
+            found = F.array_join(F.slice(groups, F.lit(1), n), "")
+            end = place["at"] + F.length(found)
+            bare = {"card": F.regexp_replace(found, "^[+(]+", ""),
+                    "phone": F.when(found.contains(")"), found).otherwise(F.regexp_replace(found, r"^\(+", ""))}
+            return F.array(*[F.struct((end - F.length(own)).alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"),
+                                      own.alias("found"), place["before"].alias("before")) for kind, own in bare.items()])
+
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(groups)), both))
+
+    def fits(span: Column) -> Column:
+        return F.when(span["kind"] == KINDS.index("card"), span["found"].rlike(CARD)).otherwise(
+            span["found"].rlike(PHONE))
+
+    return F.filter(F.flatten(F.transform(F.aggregate(pairs, none, add, lambda state: state["places"]), spans)), fits)
+
+
 def digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
@@ -130,7 +171,8 @@ def fit(spark: SparkSession) -> tuple[BoostedTrees, float]:
     score, label = trees.score(table[held, :-1]), table[held, -1]
     order = np.argsort(-score, kind="stable")
     right = np.cumsum(label[order]) / np.arange(1, len(order) + 1)
-    good = np.flatnonzero(right >= PRECISION)
+    last = np.append(np.diff(score[order]) != 0, True)  # equal scores are accepted together
+    good = np.flatnonzero((right >= PRECISION) & last)
     return trees, float(score[order][good[-1]]) if len(good) else float("inf")
 
 
@@ -145,15 +187,24 @@ def with_spans(documents: DataFrame, text_col: str = "text") -> DataFrame:
     none = F.array().cast(SPAN)
     base = F.array_sort(F.concat(*[F.filter(F.when(needs[k], matches(text, BASE[k], k)).otherwise(none), valid)
                                    for k in KINDS]))
-    hints = {"email": text.rlike(r"[(\[]at[)\]]"), "card": text.rlike("[0-9]{4}"), "phone": text.rlike("[0-9]{4}")}
-    proposed = F.concat(*[F.when(hints[k], matches(text, p, k)).otherwise(none) for k, p in PROPOSED.items()])
-    found = documents.withColumn("base_spans_", base).withColumn("proposed_", proposed)
+    proposed = F.concat(F.when(text.rlike(r"[(\[]at[)\]]"), matches(text, WRITTEN_OUT, "email")).otherwise(none),
+                        F.when(text.rlike(SEVEN_DIGITS), number_spans(text)).otherwise(none))
+
+    def apart(span: Column, others: Column) -> Column:
+        return F.forall(others, lambda b: (b["end"] <= span["start"]) | (b["start"] >= span["end"]))
 
-    def new(span: Column) -> Column:
-        apart = F.forall("base_spans_", lambda b: (b["end"] <= span["start"]) | (b["start"] >= span["end"]))
-        return apart & (trees.score_column(features(span)) >= least)
+    def scored(span: Column) -> Column:
+        """The features are an array, so that they are computed once and not in every tree."""
+        own = F.transform(F.array(F.array(*[f.cast("double") for f in features(span)])),
+                          lambda f: trees.score_column([f[i] for i in range(len(features(span)))]))
+        # Sorted by this, the best come first, of equals the longest.
+        return F.struct((-own[0]).alias("worse"), (span["start"] - span["end"]).alias("shorter"), span.alias("span"))
 
-    return found.withColumn("spans_", F.array_sort(F.concat("base_spans_", F.filter("proposed_", new)))).drop("proposed_")
+    found = documents.withColumn("base_spans_", base).withColumn("proposed_", proposed)
+    new = F.transform(F.filter("proposed_", lambda span: apart(span, F.col("base_spans_"))), scored)
+    best = F.transform(F.array_sort(F.filter(new, lambda s: s["worse"] <= -least)), lambda s: s["span"])
+    kept = F.aggregate(best, none, lambda kept, span: F.when(apart(span, kept), F.array_append(kept, span)).otherwise(kept))
+    return found.withColumn("spans_", F.array_sort(F.concat("base_spans_", kept))).drop("proposed_")
 
 
 def as_text(spans: str) -> Column:

@@ -63,3 +63,10 @@ def test_trees_on_held_out_examples(spark):
         *pii.features(pii.F.col("span")), "label").collect(), float)
     chosen = trees.score(rows[:, :-1]) >= least
     assert rows[chosen, -1].mean() > 0.98 and chosen[rows[:, -1] == 1].mean() > 0.8
+
+
+def test_cards_beside_other_numbers(spark):
+    texts = {"2024 4111 1111 1111 1111": "card:5:24", "(4111 1111 1111 1111 123)": "card:1:20"}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in pii.personal_data(documents).collect()}
+    assert {t: got[i] for i, t in enumerate(texts)} == texts
