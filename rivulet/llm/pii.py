@@ -2,7 +2,7 @@
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. They take the longest run of digits and miss numbers that stand side
-by side, so further spans are proposed at every group of
+by side or have no country code, so further spans are proposed at every group of
 digits, which overlap. Boosted trees judge those by format and context, and the
 best that do not overlap are kept. The trees are fitted when the
 job starts, on examples made by rule, and accept a span at the lowest score at
@@ -35,11 +35,11 @@ SEVEN_DIGITS = f"[0-9](?:{BETWEEN}{{0,3}}+[0-9]){{6}}"
 # Empty matches where a group of digits begins; the first group holds it and up to six more behind it.
 GROUPS = (rf"(?<![+(])(?:(?=[+(])|(?<![0-9]))(?=[+(]{{0,2}}+{SEVEN_DIGITS})(?![+(]{{0,2}}+[0-9]{{20}})"
           rf"(?=([+(]{{0,2}}+[0-9]++(?:{BETWEEN}{{1,3}}+[0-9]++){{0,6}}+))")
-PHONE = r"^(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$"
 CARD = (r"^(?:[0-9]{12,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1(?:[0-9]{1,7}|[0-9]{4}\1[0-9]{1,3})"
         r"|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})$")
+DATE = r"^(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])"
 IP_PART = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-CUES = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|account|contact|mail|reach)[^0-9A-Za-z]{0,3}(?:[a-z]{1,6}[^0-9A-Za-z]{1,3}){0,2}$"
+CUES = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|account|contact|mail|reach|handy|ruf|m[oó]vil|llam|appel|portable)[^0-9A-Za-z]{0,3}(?:[a-z]{1,6}[^0-9A-Za-z]{1,3}){0,2}$"
 CONTEXT = 24  # characters before a span that its features see
 EXAMPLES = 4000
 PRECISION = 0.995
@@ -95,7 +95,7 @@ def number_spans(text: Column) -> Column:
 
     def fits(span: Column) -> Column:
         return F.when(span["kind"] == KINDS.index("card"), span["found"].rlike(CARD)).otherwise(
-            span["found"].rlike(PHONE))
+            F.length(digits(span["found"])).between(7, 15))
 
     return F.filter(F.flatten(F.transform(F.aggregate(pairs, none, add, lambda state: state["places"]), spans)), fits)
 
@@ -128,7 +128,8 @@ def features(span: Column) -> list[Column]:
     return [span["kind"], F.length(number), F.length(found) - F.length(number),
             F.when(F.length(number).between(12, 19), luhn(number)).otherwise(False).cast("int"),
             found.startswith("+").cast("int"), found.contains("(").cast("int"),
-            span["before"].rlike(CUES).cast("int"), span["before"].rlike("[#$/=_A-Za-z]$").cast("int")]
+            span["before"].rlike(CUES).cast("int"), span["before"].rlike("[#$/=_A-Za-z]$").cast("int"),
+            found.rlike(DATE).cast("int")]
 
 
 def examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
@@ -148,6 +149,14 @@ def examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     wrong = F.pmod(check + 1 + some(2, 9), F.lit(10))
     local = F.concat(number(3, 3), pick(4, "-", " ", "."), number(5, 3), pick(4, "-", " ", "."), number(6, 4))
     inner = F.concat(F.lit("("), number(3, 3), F.lit(") "), number(5, 3), F.lit("-"), number(6, 4))
+    domestic = F.element_at(F.array(
+        F.concat(F.lit("0"), number(13, 2), pick(14, " ", "/", "-"), number(15, 8)),
+        F.regexp_replace(F.concat(F.lit("0"), number(16, 9)), "(..)(?!$)", "$1 "),
+        F.regexp_replace(F.concat(F.lit("9"), number(17, 8)), "^(...)(..)(..)(..)$", "$1 $2 $3 $4"),
+        F.concat(number(18, 3), F.lit("-"), number(19, 4)), number(20, 9)), (some(21, 5) + 1).cast("int"))
+    year, month, day = F.concat(F.lit("20"), number(22, 2)), pick(23, "01", "7", "10", "12"), pick(24, "05", "9", "17", "28")
+    date = F.when(some(25, 2) == 0, F.concat_ws("-", year, month, day)).otherwise(F.concat_ws(".", day, month, year))
+    tight = F.concat(F.lit("("), number(3, 3), F.lit(")"), number(5, 3), F.lit("-"), number(6, 4))
     cue, plain = pick(7, "phone: ", "call me at ", "card ", "tel. "), pick(8, "the ", "of. ", "and, ", "", "9 ", "11-")
     other = pick(9, "part no. #", "ref=", "id_", "$", "sum ", "row ")
     either = F.when(some(10, 3) == 0, cue).otherwise(plain)
@@ -155,7 +164,9 @@ def examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     mail = F.concat(F.lit("user"), number(3, 2), F.lit(" (at) example.org"))
     made = [(card, F.concat(body, check.cast("string")), either, 1), (card, F.concat(body, wrong.cast("string")), either, 0),
             (card, number(11, 13), other, 0), (phone, F.concat(F.lit("+1 "), inner), either, 1), (phone, inner, either, 1),
-            (phone, local, cue, 1), (phone, local, other, 0), (phone, local, plain, 0), (email, mail, either, 1)]
+            (phone, local, cue, 1), (phone, local, other, 0), (phone, local, plain, 0), (email, mail, either, 1),
+            (phone, domestic, cue, 1), (phone, domestic, plain, 0), (phone, domestic, other, 0), (phone, tight, either, 1),
+            (phone, date, either, 0)]
     case = some(12, len(made))
     column = [F.coalesce(*[F.when(case == i, m[k] if k < 3 else F.lit(m[k])) for i, m in enumerate(made)]) for k in range(4)]
     return spark.range(rows).select(F.struct(column[0].alias("kind"), column[1].alias("found"),

@@ -65,8 +65,10 @@ def test_trees_on_held_out_examples(spark):
     assert rows[chosen, -1].mean() > 0.98 and chosen[rows[:, -1] == 1].mean() > 0.8
 
 
-def test_cards_beside_other_numbers(spark):
-    texts = {"2024 4111 1111 1111 1111": "card:5:24", "(4111 1111 1111 1111 123)": "card:1:20"}
+def test_numbers_beside_others_and_domestic_phones(spark):
+    texts = {"2024 4111 1111 1111 1111": "card:5:24", "(4111 1111 1111 1111 123)": "card:1:20", "tel. 030 12345678": "phone:5:17",
+             "phone: 01 23 45 67 89.": "phone:7:21", "Teléfono: 912 34 56 78": "phone:10:22", "at (555)123-4567": "phone:3:16",
+             "call me at 555-123-4567": "phone:11:23", "call on 2024-10-05": "", "part no. #030 12345678": "", "sum 12 345 678": ""}
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.spans for r in pii.personal_data(documents).collect()}
     assert {t: got[i] for i, t in enumerate(texts)} == texts
