@@ -17,7 +17,8 @@ from rivulet.sources.tables import read_table
 # Rules of the corpus: host and path prefix, and what they do.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 DAMPING = 0.85
-ROUNDS = 8
+TOLERANCE = 1e-4  # ranks are final when four rounds add less than this to all of them together, in pages
+PER_TASK = 10000  # links
 # A host is blocked if distrust makes up more than this share of its trust, its
 # distrust and the weight of its pages without a rule.
 MOST_DISTRUST = 0.5
@@ -62,10 +63,11 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
             .groupBy("source", "target").agg(F.sum("n").alias("n")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of ``trust`` along links and ``distrust`` against them.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust``, its weights at the start.
+    Ranks only grow from round to round, so their sum tells when they are final.
     """
     kinds = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "n").union(
         links.select(F.lit("distrust"), "target", "source", "n"))
@@ -73,13 +75,18 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds:
     edges = kinds.join(shares, ["kind", "host"]).select("kind", "host", "to", (F.col("n") / F.col("all")).alias("share")).checkpoint()
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "rank"))
     start = start.where("rank > 0").select("kind", "host", (F.col("rank") * (1 - damping)).alias("rank")).checkpoint()
-    ranks = start
-    for turn in range(1, rounds + 1):
-        flow = edges.join(ranks, ["kind", "host"]).select("kind", F.col("to").alias("host"),
-                                                         (F.col("share") * F.col("rank") * damping).alias("rank"))
-        ranks = start.union(flow).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if turn % 4 == 0:
-            ranks = ranks.checkpoint()
+    # Small graphs take few tasks a round, since there are many rounds.
+    tasks = 1 + max(edges.count(), start.count()) // PER_TASK
+    edges, start = edges.coalesce(tasks), start.coalesce(tasks)
+    ranks, total, grown = start, 0.0, float("inf")
+    while grown >= tolerance:
+        for _ in range(4):
+            flow = edges.join(ranks, ["kind", "host"]).select("kind", F.col("to").alias("host"),
+                                                             (F.col("share") * F.col("rank") * damping).alias("rank"))
+            ranks = start.union(flow).coalesce(tasks).groupBy("kind", "host").agg(F.sum("rank").alias("rank")).coalesce(tasks)
+        ranks = ranks.checkpoint()
+        now = ranks.agg(F.sum("rank")).first()[0] or 0.0
+        total, grown = now, now - total
     return ranks.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
                                        for kind in ("trust", "distrust")])
 

@@ -35,16 +35,23 @@ def test_ranks(spark):
     edges = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 3), ("d", "c", 1)]
     seeds = {"a": (1.0, 0.0), "c": (0.0, 2.0), "e": (0.5, 0.0)}
     got = urls.spread(spark.createDataFrame(edges, "source string, target string, n long"),
-                      spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"))
+                      spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"), tolerance=1e-12)
     for at, kind in enumerate(("trust", "distrust")):
         own = [(a, b, n) if at == 0 else (b, a, n) for a, b, n in edges]
         out = {a: sum(n for x, _, n in own if x == a) for a, _, _ in own}
         start = {h: 0.15 * s[at] for h, s in seeds.items()}
         rank = dict(start)
-        for _ in range(urls.ROUNDS):
+        for _ in range(400):  # until nothing changes any more
             new = dict(start)
             for a, b, n in own:
                 new[b] = new.get(b, 0) + 0.85 * rank.get(a, 0) * n / out[a]
             rank = new
         for r in got.collect():
             assert abs(r[kind] - rank.get(r.host, 0)) < 1e-12
+
+
+def test_verdict_at_the_limit_of_the_ranks(spark):
+    """After a few rounds too little distrust has reached the subdomain."""
+    pages = spark.createDataFrame([(i, "http://bad.com/de/1", None) for i in range(40)]
+                                  + [(100 + i, "http://sub.bad.com/x", None) for i in range(100)], "page_id long, url string, html string")
+    assert {r.verdict for r in urls.judge_urls(pages).collect()} == {"block"}
