@@ -12,7 +12,7 @@ most. That finds near words without comparing all of them:
    their budget of one surplus and one deficit lasts.
 3. Words that reach a leaf together are compared letter by letter.
 
-A branch sends back counts and its best word for each word looked up, not pairs.
+A branch sends back a count and the best near word for each word, not pairs.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 GROUPS = 32  # a letter's small group is its code point modulo this; the large ones hold eight of them
 LARGE = 4
 BRANCH_WORDS = 50_000
-LEAF_PAIRS = 2048  # a node whose words and visitors make fewer pairs is a leaf
+LEAF_PAIRS = 1 << 14  # a node whose words and visitors make fewer pairs is a leaf
 PAIRS_AT_ONCE = 1 << 18
 
 
@@ -56,9 +56,9 @@ def large_counts(word: str) -> list[Column]:
 
 
 def within_budget() -> list[list[int]]:
-    """All differences of large counts with one surplus and one deficit at most."""
+    """Differences of large counts with one surplus and one deficit at most, one of each pair of opposites."""
     unit = np.eye(LARGE, dtype=int)
-    changes = [unit[0] * 0, *unit, *-unit, *(a - b for i, a in enumerate(unit) for j, b in enumerate(unit) if i != j)]
+    changes = [unit[0] * 0, *unit, *(a - b for i, a in enumerate(unit) for b in unit[i + 1:])]
     return [c.tolist() for c in changes]
 
 
@@ -76,6 +76,15 @@ def small_counts(rows: np.ndarray) -> np.ndarray:
     return counts
 
 
+def signatures(rows: np.ndarray) -> np.ndarray:
+    """Bits for a word's pairs of neighbouring letters: one edit takes two away and brings two at most."""
+    marks = np.zeros(len(rows), np.uint64)
+    for left, right in zip(rows.T[:-1], rows.T[1:]):
+        bit = np.uint64(1) << ((left * np.uint64(7) + right * np.uint64(13)) % np.uint64(64))
+        marks |= np.where(right > 0, bit, np.uint64(0))
+    return marks
+
+
 def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the words in ``a`` and ``b`` differ by exactly one insertion, deletion or replacement.
 
@@ -116,39 +125,42 @@ def meetings(stored: np.ndarray, visitors: np.ndarray) -> Iterator[tuple[np.ndar
 
 
 def near_in_branch(table: pa.Table) -> pa.Table:
-    """For each word looked up in a branch, how many near words it has there, and the most frequent of them."""
-    stored = table.filter(table["stored"]).sort_by([("n", "descending"), ("word", "ascending")])
-    visitors = table.filter(pa.compute.invert(table["stored"]))
-    words, looked_up = stored["word"].to_pylist(), visitors["word"].to_pylist()
-    none = len(words)
-    n_near, best = np.zeros(len(looked_up), np.int64), np.full(len(looked_up), none)
-    if words and looked_up:
-        width = 1 + max(map(len, (*words, *looked_up)))
-        own, theirs = letters(words, width), letters(looked_up, width)
-        counts = small_counts(own)
-        order = np.lexsort(counts.T[::-1])
-
-        def compare(pairs: list[tuple[np.ndarray, np.ndarray]]) -> None:
-            a, b = (np.concatenate(p) for p in zip(*pairs))
-            near = one_edit(own[a], theirs[b])
-            np.add.at(n_near, b[near], 1)
-            np.minimum.at(best, b[near], a[near])  # words are in order of preference
-
-        held, size = [], 0
-        for place, who in meetings(counts[order], small_counts(theirs)):
-            step = max(1, PAIRS_AT_ONCE // len(who))
-            for at in range(0, len(place), step):
-                part = order[place[at:at + step]]
-                held.append((np.repeat(part, len(who)), np.tile(who, len(part))))
-                size += len(part) * len(who)
-                if size >= PAIRS_AT_ONCE:
-                    compare(held)
-                    held, size = [], 0
-        if held:
-            compare(held)
-    found = np.flatnonzero(best < none)
-    return pa.table({"word": visitors["word"].take(found), "n_near": n_near[found],
-                     "form": stored["word"].take(best[found]), "form_n": stored["n"].take(best[found])})
+    """For each word of a branch or looked up there, how many near words it meets, and the most frequent of them."""
+    table = table.sort_by([("n", "descending"), ("word", "ascending")])  # the first rows are preferred as forms
+    words = table["word"].to_pylist()
+    stored, at_home = (table[c].to_numpy() for c in ("stored", "at_home"))
+    own, theirs = np.flatnonzero(stored), np.flatnonzero(~stored)
+    n_near, best = np.zeros(len(words), np.int64), np.full(len(words), len(words))
+    rows = letters(words, 1 + max(map(len, words)))
+    counts = small_counts(rows)
+    marks = signatures(rows)
+    own = own[np.lexsort(counts[own].T[::-1])]
+
+    def compare(a: np.ndarray, b: np.ndarray) -> None:
+        near = one_edit(rows[a], rows[b])
+        a, b = a[near], b[near]
+        np.add.at(n_near, b, 1)
+        np.minimum.at(best, b, a)
+        a, b = a[~at_home[b]], b[~at_home[b]]  # words of this branch are all looked up themselves
+        np.add.at(n_near, a, 1)
+        np.minimum.at(best, a, b)
+
+    held, size = [], 0
+    for place, who in meetings(counts[own], counts[theirs]) if len(own) and len(theirs) else ():
+        step = max(1, PAIRS_AT_ONCE // len(who))
+        for at in range(0, len(place), step):
+            part, visitors = own[place[at:at + step]], theirs[who]
+            a, b = np.nonzero(np.bitwise_count(marks[part, None] ^ marks[None, visitors]) <= 4)
+            held.append((part[a], visitors[b]))
+            size += len(a)
+            if size >= PAIRS_AT_ONCE:
+                compare(*map(np.concatenate, zip(*held)))
+                held, size = [], 0
+    if held:
+        compare(*map(np.concatenate, zip(*held)))
+    found = np.flatnonzero(n_near)
+    form = table.take(best[found])
+    return pa.table({"word": table["word"].take(found), "n_near": n_near[found], "form": form["word"], "form_n": form["n"]})
 
 
 def near_words(words: DataFrame, branch_words: int = BRANCH_WORDS) -> DataFrame:
@@ -162,13 +174,18 @@ def near_words(words: DataFrame, branch_words: int = BRANCH_WORDS) -> DataFrame:
     counted = words.withColumn("at", F.array(*large_counts("word")))
     tiles = counted.groupBy("at").agg(F.ceil(F.count(F.lit(1)) / branch_words).cast("int").alias("tiles"))
     changes = F.array(*[F.array(*map(F.lit, c)) for c in within_budget()])
-    reached = F.transform(changes, lambda c: F.zip_with("at", c, lambda a, b: a + b))
+    reached = F.transform(changes, lambda c: F.struct(
+        F.zip_with("at", c, lambda a, b: a + b).alias("at"), F.forall(c, lambda x: x == 0).alias("at_home")))
     tile = F.pmod(F.xxhash64("word"), F.col("tiles")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    store = counted.join(tiles, "at").select("at", tile.alias("tile"), every.alias("visit"), "word", "n", F.lit(True).alias("stored"))
-    visit = (counted.select("word", "n", F.explode(reached).alias("at")).join(tiles, "at")
-             .select("at", every.alias("tile"), tile.alias("visit"), "word", "n", F.lit(False).alias("stored")))
-    found = store.union(visit).groupBy("at", "tile", "visit").applyInArrow(
+    store = counted.join(tiles, "at").select("at", tile.alias("tile"), every.alias("visit"), "word", "n",
+                                            F.lit(True).alias("stored"), F.lit(True).alias("at_home"))
+    visit = (counted.select("word", "n", F.inline(reached)).join(tiles, "at")
+             .select("at", every.alias("tile"), tile.alias("visit"), "word", "n", F.lit(False).alias("stored"), "at_home"))
+    # Comparing takes long for few bytes, so the number of tasks must not follow their size.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = store.union(visit).repartition(tasks, "at", "tile", "visit")
+    found = met.groupBy("at", "tile", "visit").applyInArrow(
         near_in_branch, "word string, n_near bigint, form string, form_n bigint")
     best = F.min(F.struct((-F.col("form_n")).alias("fewer"), "form")).alias("best")
     return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best).select(
