@@ -171,19 +171,19 @@ def near_words(words: DataFrame, branch_words: int = BRANCH_WORDS) -> DataFrame:
     looked up there; each pair of tiles is a task's group of its own.
     """
     ship_package(words.sparkSession)
-    counted = words.withColumn("at", F.array(*large_counts("word")))
+    # Looking up takes long for few bytes, so the number of tasks must not follow their size.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = words.repartition(tasks).withColumn("counts", F.array(*large_counts("word"))).withColumn("at", F.array_join("counts", " "))
     tiles = counted.groupBy("at").agg(F.ceil(F.count(F.lit(1)) / branch_words).cast("int").alias("tiles"))
     changes = F.array(*[F.array(*map(F.lit, c)) for c in within_budget()])
     reached = F.transform(changes, lambda c: F.struct(
-        F.zip_with("at", c, lambda a, b: a + b).alias("at"), F.forall(c, lambda x: x == 0).alias("at_home")))
+        F.array_join(F.zip_with("counts", c, lambda a, b: a + b), " ").alias("at"), F.forall(c, lambda x: x == 0).alias("at_home")))
     tile = F.pmod(F.xxhash64("word"), F.col("tiles")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     store = counted.join(tiles, "at").select("at", tile.alias("tile"), every.alias("visit"), "word", "n",
                                             F.lit(True).alias("stored"), F.lit(True).alias("at_home"))
     visit = (counted.select("word", "n", F.inline(reached)).join(tiles, "at")
              .select("at", every.alias("tile"), tile.alias("visit"), "word", "n", F.lit(False).alias("stored"), "at_home"))
-    # Comparing takes long for few bytes, so the number of tasks must not follow their size.
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = store.union(visit).repartition(tasks, "at", "tile", "visit")
     found = met.groupBy("at", "tile", "visit").applyInArrow(
         near_in_branch, "word string, n_near bigint, form string, form_n bigint")
