@@ -43,7 +43,8 @@ CUES = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|account|contact|mail|reach|h
 CONTEXT = 24  # characters before a span that its features see
 EXAMPLES = 4000
 PRECISION = 0.995
-SPAN = "array<struct<start:int,end:int,kind:int,found:string,before:string>>"
+# Spans sort by their first fields.
+SPAN = "array<struct<start:int,kind:int,end:int,found:string,before:string>>"
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
@@ -54,7 +55,7 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"),
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
                         pair["found"].alias("found"), F.right(pair["gap"], F.lit(CONTEXT)).alias("before"))
         # What follows the last match is a gap without a match.
         return F.when(pair["found"].isNull(), state).otherwise(
@@ -88,7 +89,7 @@ def number_spans(text: Column) -> Column:
             end = place["at"] + F.length(found)
             bare = {"card": F.regexp_replace(found, "^[+(]+", ""),
                     "phone": F.when(found.contains(")"), found).otherwise(F.regexp_replace(found, r"^\(+", ""))}
-            return F.array(*[F.struct((end - F.length(own)).alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"),
+            return F.array(*[F.struct((end - F.length(own)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
                                       own.alias("found"), place["before"].alias("before")) for kind, own in bare.items()])
 
         return F.flatten(F.transform(F.sequence(F.lit(1), F.size(groups)), both))

@@ -331,15 +331,34 @@ def remove_repeats(documents: DataFrame, with_text: bool = False, id_col: str =
 
     Texts count as UTF-8, a null text as empty. Strings are judged on the input,
     not on what is left. ``with_text`` adds the remaining text as ``kept_text``;
-    characters cut in half at its edges are dropped. Ids must be integers, not
-    null and unique.
+    characters cut in half at its edges are dropped. Ids must be integers and not
+    null. A row that occurs several times is one document and gives as many equal
+    rows; one id with different texts is an error. An empty table gives no rows.
     """
+    judged, rows = _judged(documents, with_text, id_col, text_col, slot_bytes)
+    if rows is None:
+        return judged
+    again = F.explode(F.sequence(F.lit(1), F.coalesce("rows_", F.lit(1))))
+    return judged.join(rows, id_col, "left").withColumn("rows_", again).drop("rows_")
+
+
+def _judged(documents: DataFrame, with_text: bool, id_col: str, text_col: str,
+            slot_bytes: int = SLOT_BYTES) -> tuple[DataFrame, DataFrame | None]:
+    """One row for each different id, and how many rows each repeated id has, if there are any."""
     spark = documents.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"),
                              F.coalesce(F.encode(text_col, "utf-8"), F.lit(b"")).alias("text"))
     digests = texts.select("id", F.sha2("text", 256).alias("digest"), F.length("text").alias("n")).checkpoint()
+    ids = digests.groupBy("id").agg(F.count("*").alias("rows_"), (F.min("digest") != F.max("digest")).alias("differ"))
+    most, differ = ids.agg(F.max("rows_"), F.max("differ")).first()
+    if differ:
+        raise ValueError(f"{id_col} {ids.where('differ').first()['id']} has different texts")
+    rows = None
+    if most and most > 1:
+        rows = ids.where("rows_ > 1").select(F.col("id").alias(id_col), "rows_")
+        texts, digests = texts.dropDuplicates(["id"]), digests.dropDuplicates(["id"])
     slots = max(1, -(-(digests.agg(F.sum("n")).first()[0] or 0) // slot_bytes))
     buckets = 2 * slots  # suffixes take several times the room of their text
     slot = F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")
@@ -379,7 +398,7 @@ def remove_repeats(documents: DataFrame, with_text: bool = False, id_col: str =
 
     return from_slots(repeated.unionByName(copies, True), finish,
                       f"`{id_col}` bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
-                      + ", kept_text string" * with_text)
+                      + ", kept_text string" * with_text), rows
 
 
 def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -387,10 +406,11 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts that were null or empty before stay as they are.
     """
-    left = remove_repeats(documents, True, id_col, text_col).select(
-        id_col, F.when(F.col("n_removed") > 0, F.col("kept_text")).alias("kept_text_"))
-    columns = [F.coalesce("kept_text_", text_col).alias(text_col) if c == text_col else c for c in documents.columns]
-    return documents.join(left, id_col).where("kept_text_ is null or kept_text_ <> ''").select(columns)
+    judged, _ = _judged(documents, True, id_col, text_col)
+    cut = F.when(F.col("judged.n_removed") > 0, F.col("judged.kept_text"))
+    columns = [F.coalesce(cut, f"all.`{c}`").alias(c) if c == text_col else F.col(f"all.`{c}`") for c in documents.columns]
+    joined = documents.alias("all").join(judged.alias("judged"), F.col(f"all.`{id_col}`") == F.col(f"judged.`{id_col}`"))
+    return joined.where(cut.isNull() | (cut != "")).select(columns)
 
 
 def document_repeats(spark: SparkSession, base: str) -> DataFrame:

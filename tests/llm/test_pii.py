@@ -10,7 +10,8 @@ from rivulet.llm import pii
 TEXTS = [None, "", "a@b.c_x@y.z, é a.b%c@d-e.f.g. @ a@b", "1.2.3.4.5.6.7.8 256.1.1.1 007.1.1.255 1.2.3",
          "4111 1111-1111 1111 x 4111111111111112 45396", "+1 (555) 123-4567, +12 34 +1234567890123456 +1+2 (3)",
          "😀 4111111111111111 é +1 555 123 4567", "+1 (555) 123-4567 4111111111111111 4012888888881881",
-         "x" * 50000 + "1" * 50000 + "@" + "a." * 3000, "sum 1234-5678 on 2024-10-05 at 3.14", "a@b.co " * 300]
+         "x" * 50000 + "1" * 50000 + "@" + "a." * 3000, "sum 1234-5678 on 2024-10-05 at 3.14", "a@b.co " * 300,
+         "192.168.0.1@host.com", "+4912345678901@example.org", "4111111111111111@bank.example"]
 
 
 def luhn(number):

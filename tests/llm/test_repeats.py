@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from rivulet.llm import repeats
 
@@ -51,6 +52,21 @@ def test_repeats(spark):
     assert repeats.remove_repeats(documents.limit(0)).count() == 0
 
 
+def test_repeated_rows_keep_their_text(spark):
+    text = "The same long line of words stands in two documents, word for word. "
+    rows = [(5, text, "x"), (5, text, "x"), (7, text, "y"), (8, "begins apart, " + text, "z"), (9, None, "z"), (9, None, "z")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, kept_text string")
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in repeats.remove_repeats(documents).collect())
+    n = len(text)
+    assert got == [(5, n, 0), (5, n, 0), (7, n, n), (8, n + 14, n), (9, 0, 0), (9, 0, 0)]
+    kept = repeats.without_repeats(documents)
+    assert kept.columns == documents.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [*rows[:2], (8, "begins apart, ", "z"), *rows[4:]], key=str)
+    with pytest.raises(ValueError, match="different texts"):
+        repeats.remove_repeats(documents.union(spark.createDataFrame([(7, "other", "x")], documents.schema)))
+
+
 def test_suffixes_are_sorted():
     rng = random.Random(9)
     text = bytes(rng.choices(b"ab", k=300)) * 3 + b"a" * 90
