@@ -50,6 +50,23 @@ def read_batches(spark: SparkSession, path: str, keys: Sequence[str] | None = No
     return rows
 
 
+def read_complete_batches(spark: SparkSession, path: str, first: int = 0, end: int | None = None) -> DataFrame:
+    """Rows written by ``write_batch`` for the batches from ``first`` to before ``end``, with their ``batch_id``.
+
+    Of a batch that ran several times one complete attempt is read, always the
+    same one; attempts that were broken off are passed over.
+    """
+    path = path.rstrip("/")
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/attempt=*/_SUCCESS")
+    store = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    chosen: dict[int, str] = {}
+    for found in sorted(str(status.getPath().getParent()) for status in store.globStatus(pattern)):
+        batch_id = int(found.rsplit("/batch_id=", 1)[1].split("/")[0])
+        if batch_id >= first and (end is None or batch_id < end):
+            chosen.setdefault(batch_id, found)
+    return spark.read.option("basePath", path).parquet(*chosen.values()).drop("attempt")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],
                    order: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Per key, the values of the row with the largest ``order`` (a map-side combined max)."""
