@@ -206,6 +206,44 @@ def _fold_records(records: list[dict], fn: Callable[[dict, dict], dict],
     return steps, acc
 
 
+def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str], whole: Sequence[str],
+                 fn: Callable[[dict, dict], dict], schema: str, emit_each: bool) -> DataFrame:
+    """Fold sorted rows in one pass over each partition, with one frame per batch and none per key.
+
+    Only the current key's accumulator is kept, so a key may have any number of rows.
+    """
+    columns = [*keys, seq, *values] if emit_each else [*keys, *values]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, acc = None, None
+        for batch in batches:
+            out = []
+            key_columns = [batch[k].to_numpy(dtype=object) for k in keys]
+            changed = np.zeros(len(batch), bool)  # whether a key differs from the row before; missing equals missing
+            for column in key_columns:
+                missing = pd.isna(column)
+                changed[1:] |= (column[1:] != column[:-1]) & ~(missing[1:] & missing[:-1])
+            records = _records(batch, values, whole)
+            for i, (own, place, new, record) in enumerate(
+                    zip(zip(*key_columns), batch[seq].tolist(), changed.tolist(), records)):
+                if i == 0:
+                    new = key is None or any(a != b and not (pd.isna(a) and pd.isna(b)) for a, b in zip(own, key))
+                if new:
+                    if key is not None and not emit_each:
+                        out.append((*key, *[acc[v] for v in values]))
+                    key, acc = own, record
+                else:
+                    acc = fn(acc, record)
+                if emit_each:
+                    out.append((*own, place, *[acc[v] for v in values]))
+            yield pd.DataFrame(out, columns=columns, dtype=object)
+        if key is not None and not emit_each:
+            yield pd.DataFrame([(*key, *[acc[v] for v in values])], columns=columns, dtype=object)
+
+    ordered = df.select(*keys, seq, *values).repartition(*keys).sortWithinPartitions(*keys, seq)
+    return ordered.mapInPandas(run, schema)
+
+
 def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[str],
                 fn: Callable[[dict, dict], dict], value_schema: str, emit: str = "each",
                 associative: bool = False, piece_size: int = DEFAULT_PIECE) -> DataFrame:
@@ -226,18 +264,7 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
     df = _exact(df, value_names)
 
     if not associative:
-        def fold_key(pdf: pd.DataFrame) -> pd.DataFrame:
-            pdf = pdf.sort_values(seq, kind="stable")
-            steps, last = _fold_records(_records(pdf, value_names, whole), fn, None, emit == "each")
-            if emit == "each":
-                out = pd.DataFrame(steps, columns=value_names, dtype=object)
-                for k in keys:
-                    out.insert(0, k, pdf[k].iloc[0])
-                out.insert(len(keys), seq, pdf[seq].to_numpy())
-                return out[[*keys, seq, *value_names]]
-            row = {k: pdf[k].iloc[0] for k in keys} | (last or {})
-            return pd.DataFrame([row], columns=[*keys, *value_names], dtype=object)
-        return apply_sorted_groups(df, keys, [seq], fold_key, out_schema)
+        return _fold_sorted(df, list(keys), seq, value_names, whole, fn, out_schema, emit == "each")
 
     # Associative: fold every piece in parallel, fold the piece results of a
     # key in order, then (for each-row output) refold each piece from its carry.

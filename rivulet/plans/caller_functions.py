@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -21,6 +22,7 @@ from rivulet.operators import custom as C
 from rivulet.plans.words import TOKENS_SQL
 from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table, read_table_stream
+from rivulet.streaming.process import KeyedProcess, Timers, read_process, start_process
 from rivulet.streaming.runner import run_until_done
 
 WINDOW = "5 seconds"
@@ -177,7 +179,7 @@ def rising_levels(key: tuple, rows: pd.DataFrame, state: dict | None):
 RISING_SCHEMA = "id string, seq long, vc long, rising_for long"
 
 
-def user_stateful_process(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+def rising_level_stream(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
     """Stream the readings through keyed state: readings whose level rose three times in a row."""
     work = work or new_work_dir(spark, "rising-levels")
     stream = read_table_stream(spark, base, "sensor_readings").select("seq", "id", "vc")
@@ -187,6 +189,69 @@ def user_stateful_process(spark: SparkSession, base: str, work: str | None = Non
     return spark.read.schema(RISING_SCHEMA).parquet(f"{work}/out")
 
 
+class SilentSensor(KeyedProcess):
+    """Caller process over one stream: report a sensor that sends nothing for a while, and its return."""
+
+    output = "subject string, event string, since bigint"
+
+    def __init__(self, wait_ms: int = 600_000):
+        self.wait_ms = wait_ms
+
+    def on_row(self, key: tuple, row: dict, state: dict, timers: Timers) -> Iterator[dict]:
+        if state.pop("silent", False):
+            yield {"subject": key[0], "event": "back", "since": state["last"]}
+        if row["ts"] is not None:
+            state["last"] = max(row["ts"], state.get("last", row["ts"]))
+            timers.set("silence", state["last"] + self.wait_ms)
+
+    def on_timer(self, key: tuple, name: str, due: int, state: dict, timers: Timers) -> Iterator[dict]:
+        state["silent"] = True
+        yield {"subject": key[0], "event": "silent", "since": state["last"]}
+
+
+class OpenPayment(KeyedProcess):
+    """Caller process over two connected streams: report payments without a receipt in time, and late receipts."""
+
+    output = "subject string, event string, since bigint"
+
+    def __init__(self, wait: int = 300):
+        self.wait = wait
+
+    def on_row(self, key: tuple, row: dict, state: dict, timers: Timers) -> Iterator[dict]:
+        if row["side"] == "receipt":
+            timers.clear("receipt")
+            if state.pop("overdue", False):
+                yield {"subject": key[0], "event": "settled late", "since": state["paid"]}
+            state["receipt"] = True
+        elif "receipt" not in state and "paid" not in state:
+            state["paid"] = row["event_time"]
+            timers.set("receipt", row["event_time"] + self.wait)
+
+    def on_timer(self, key: tuple, name: str, due: int, state: dict, timers: Timers) -> Iterator[dict]:
+        state["overdue"] = True
+        yield {"subject": key[0], "event": "receipt overdue", "since": state["paid"]}
+
+
+def user_stateful_process(spark: SparkSession, base: str, work: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Run two callers' processes with state and timers: over the readings, and over payments joined by receipts.
+
+    One row per event: the ``process``, the ``seq`` of the row that caused it or
+    let its timer go off, the sensor or transaction, and the time it goes back to.
+    """
+    work = work or new_work_dir(spark, "stateful-process")
+    readings = read_table_stream(spark, base, "sensor_readings", files_per_batch).select("id", "seq", "ts")
+    start_process(readings, ["id"], "seq", "ts", SilentSensor(), f"{work}/sensors", f"{work}/sensors-checkpoint")
+    columns = ["tx_id", "arrival_seq", "event_time"]
+    paid = read_table_stream(spark, base, "order_events", files_per_batch).where("event_type = 'pay' and tx_id <> ''")
+    receipts = read_table_stream(spark, base, "receipts", files_per_batch)
+    both = paid.select(*columns, F.lit("payment").alias("side")).union(receipts.select(*columns, F.lit("receipt").alias("side")))
+    start_process(both, ["tx_id"], "arrival_seq", "event_time", OpenPayment(), f"{work}/payments", f"{work}/payments-checkpoint")
+    events = [read_process(spark, f"{work}/{name}").select(F.lit(name).alias("process"), "seq", "subject", "event", "since")
+              for name in ("sensors", "payments")]
+    return events[0].union(events[1])
+
+
 class JsonLinesWriter:
     """Caller writer: one JSON-lines file per task, opened and closed with the task.
 

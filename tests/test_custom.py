@@ -89,7 +89,7 @@ def test_map_with_resource_and_row_map(spark, small):
 def test_keyed_process_batch_equals_stream(spark, small):
     df = S.readings(spark, small).select("seq", "id", "vc")
     batch = C.process_keyed(df, ["id"], "seq", CF.rising_levels, CF.RISING_SCHEMA, "last_vc long, run long")
-    stream = CF.user_stateful_process(spark, small)
+    stream = CF.rising_level_stream(spark, small)
     assert rows_of(batch, "id", "seq", "vc", "rising_for") == rows_of(stream, "id", "seq", "vc", "rising_for")
 
 

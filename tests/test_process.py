@@ -45,3 +45,33 @@ def test_batches_and_restarts_change_nothing(spark, data_root, tmp_path, monkeyp
     assert sorted(map(tuple, got.collect())) == expected and expected
     changed = spark.read.parquet(f"{work}/checkpoint/steps").where("is_state_ and batch_id = 4").count()
     assert changed < spark.read.parquet(f"{base}/order_events.parquet").select("order_id").distinct().count()
+
+
+def test_caller_processes_over_one_and_two_streams(spark, data_root):
+    """The caller's processes against a plain replay of the rows in order of arrival."""
+    from rivulet.plans import caller_functions as CF
+
+    base = f"{data_root}/odd"
+
+    def replay(rows, process):
+        """Rows of key, seq, time and the row itself; timers are looked up after every row."""
+        keys, clock, found = {}, None, []
+        for key, seq, time, row in rows:
+            state, timers = keys.setdefault(key, ({}, P.Timers()))
+            found += [(seq, *out.values()) for out in process.on_row((key,), row, state, timers) or ()]
+            clock = max(t for t in (clock, time, P.BEFORE_ALL) if t is not None)
+            for other, (state, timers) in keys.items():
+                for name, (due, _) in list(timers.due.items()):
+                    if due < clock:
+                        timers.clear(name)
+                        found += [(seq, *out.values()) for out in process.on_timer((other,), name, due, state, timers)]
+        return found
+
+    readings = spark.read.parquet(f"{base}/sensor_readings.parquet").orderBy("seq").collect()
+    expected = [("sensors", *f) for f in replay([(r.id, r.seq, r.ts, r) for r in readings], CF.SilentSensor())]
+    pays = spark.read.parquet(f"{base}/order_events.parquet").where("event_type = 'pay' and tx_id <> ''").collect()
+    receipts = spark.read.parquet(f"{base}/receipts.parquet").collect()
+    both = sorted([(r.arrival_seq, r.tx_id, r.event_time, s) for s, rows in (("payment", pays), ("receipt", receipts)) for r in rows])
+    expected += [("payments", *f) for f in replay(
+        [(tx, seq, time, {"side": side, "event_time": time}) for seq, tx, time, side in both], CF.OpenPayment())]
+    assert sorted(map(tuple, CF.user_stateful_process(spark, base).collect())) == sorted(expected)
