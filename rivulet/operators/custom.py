@@ -351,21 +351,15 @@ def _group_key(rec: dict, names: Sequence[str]) -> tuple:
     return tuple(None if pd.isna(rec[g]) else rec[g] for g in names)
 
 
-def aggregate_rows(df: DataFrame, groups: Sequence[str], agg: Accumulator, result_schema: str) -> DataFrame:
-    """Aggregate each group with ``agg``: partials per partition, merged after the shuffle.
-
-    ``groups`` may include window columns (``window_start`` and so on).
-    ``result_schema`` is the DDL of the columns ``agg.result`` returns.
-    """
+def accumulate_rows(df: DataFrame, groups: Sequence[str], agg: Accumulator) -> DataFrame:
+    """Each group's accumulator as ``_acc``. Partials are built per partition, so a group may have several rows."""
     ship_package(df.sparkSession)
-    group_fields = df.select(*groups).schema.fields
-    group_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in group_fields)
     names = list(groups)
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def passed_on(accs: dict) -> pd.DataFrame:
-            rows = [dict(zip(names, k)) | {"_acc": pickle.dumps(a)} for k, a in accs.items()]
-            return pd.DataFrame(rows, columns=[*names, "_acc"])
+            rows = [(*k, pickle.dumps(a)) for k, a in accs.items()]
+            return pd.DataFrame(rows, columns=[*names, "_acc"], dtype=object)
 
         accs: dict = {}
         for batch in batches:
@@ -378,22 +372,56 @@ def aggregate_rows(df: DataFrame, groups: Sequence[str], agg: Accumulator, resul
                 accs = {}
         yield passed_on(accs)
 
-    partial = df.mapInPandas(partials, f"{group_ddl}, _acc binary")
-    result_names = [f.strip().split()[0].strip("`") for f in result_schema.split(",")]
+    return df.mapInPandas(partials, f"{_ddl(df, names)}, _acc binary")
+
+
+def merge_accumulators(partial: DataFrame, groups: Sequence[str], agg: Accumulator,
+                       result_schema: str | None = None) -> DataFrame:
+    """One row per group: its merged ``_acc``, or with ``result_schema`` what ``agg.result`` makes of it.
+
+    Partials arrive sorted, so a task holds one group's accumulator at a time.
+    """
+    ship_package(partial.sparkSession)
+    names = list(groups)
+    out_names = [f.strip().split()[0].strip("`") for f in result_schema.split(",")] if result_schema else ["_acc"]
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict = {}
+        def done(key: tuple, acc) -> tuple:
+            if result_schema is None:
+                return (*key, pickle.dumps(acc))
+            result = agg.result(acc)
+            return (*key, *[result[n] for n in out_names])
+
+        current, acc = None, None
         for batch in batches:
-            for rec in batch.to_dict("records"):
-                key = _group_key(rec, names)
-                part = pickle.loads(rec["_acc"])
-                acc = accs.get(key)
-                accs[key] = part if acc is None else agg.merge(acc, part)
-        rows = [dict(zip(names, k)) | agg.result(a) for k, a in accs.items()]
-        yield pd.DataFrame(rows, columns=[*names, *result_names])
+            rows = []
+            for *own, part in zip(*[batch[n].tolist() for n in [*names, "_acc"]]):
+                key, part = tuple(None if pd.isna(v) else v for v in own), pickle.loads(part)
+                if key == current:
+                    acc = agg.merge(acc, part)
+                    continue
+                if current is not None:
+                    rows.append(done(current, acc))
+                current, acc = key, part
+            yield pd.DataFrame(rows, columns=[*names, *out_names], dtype=object)
+        if current is not None:
+            yield pd.DataFrame([done(current, acc)], columns=[*names, *out_names], dtype=object)
+
+    ordered = partial.select(*names, "_acc").repartition(*names).sortWithinPartitions(*names)
+    return ordered.mapInPandas(merge, f"{_ddl(partial, names)}, {result_schema or '_acc binary'}")
+
+
+def _ddl(df: DataFrame, names: Sequence[str]) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*names).schema.fields)
+
 
-    # Partials of one group meet in one partition; each partition merges its groups in a hash map.
-    return partial.repartition(*groups).mapInPandas(merge, f"{group_ddl}, {result_schema}")
+def aggregate_rows(df: DataFrame, groups: Sequence[str], agg: Accumulator, result_schema: str) -> DataFrame:
+    """Aggregate each group with ``agg``: partials per partition, merged after the shuffle.
+
+    ``groups`` may include window columns (``window_start`` and so on).
+    ``result_schema`` is the DDL of the columns ``agg.result`` returns.
+    """
+    return merge_accumulators(accumulate_rows(df, groups, agg), groups, agg, result_schema)
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], bounds: Sequence[str], seq: str,

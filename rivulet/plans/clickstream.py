@@ -103,6 +103,11 @@ def unique_visitors_running(spark: SparkSession, base: str) -> DataFrame:
     firsts = df.groupBy("user_id").agg(
         F.when(F.max(F.col("ts").isNull().cast("int")) == 1, F.lit(None).cast("bigint"))
         .otherwise(F.min("ts")).alias("first_ts"))
+    return rank_visitors(firsts)
+
+
+def rank_visitors(firsts: DataFrame) -> DataFrame:
+    """Number users, one row each with ``first_ts``, by first visit (nulls first) and ``user_id``."""
     ranked = global_rank_offsets(firsts.withColumn("_one", F.lit(1).cast("bigint")), "first_ts",
                                  [F.col("user_id").asc()], "_one", TS_PIECE_SECONDS,
                                  F.floor(F.col("user_id") / F.lit(USER_PIECE)))

@@ -144,13 +144,13 @@ def _run_keys(rows: DataFrame, keys: Sequence[str], seq: str, process: KeyedProc
     return ordered.mapInArrow(run, schema)
 
 
-def _passed_at(results: DataFrame, rows: DataFrame, seq: str, time: str, piece_size: int) -> DataFrame:
-    """For each ``due_`` of a timer, ``passed_``: the first row with a later event time.
+def passed_at(due: DataFrame, rows: DataFrame, seq: str, time: str, piece_size: int = DEFAULT_PIECE) -> DataFrame:
+    """For each ``due_`` time, ``passed_``: the ``seq`` of the first row with a later event time.
 
-    That is looked up among the different times of rows and timers, not among all rows.
+    That is looked up among the different times of both tables, not among all rows.
     """
     times = rows.select(F.col(time).cast("bigint").alias("past"), F.col(seq).alias("seq")).union(
-        results.where("due_ is not null").select(F.col("due_") + 1, F.lit(None).cast("bigint")))
+        due.where("due_ is not null").select(F.col("due_") + 1, F.lit(None).cast("bigint")))
     first = times.where("past is not null").groupBy("past").agg(F.min("seq").alias("first"))
     passed = running(first, [], [F.col("past").desc()], [Agg("passed_", "min", F.col("first"))],
                      [F.floor(-F.col("past") / piece_size)])
@@ -195,7 +195,7 @@ def start_process(stream: DataFrame, keys: Sequence[str], seq: str, time: str, p
             timed = timed.unionByName(own.select(*keys, F.lit(BEFORE_ALL).alias(seq), "state_"), True)
         write_batch(_run_keys(timed, keys, seq, process, clock), f"{work}/steps", batch_id)
         results = read_complete_batches(spark, f"{work}/steps", batch_id, batch_id + 1).where("not is_state_")
-        placed = results.join(_passed_at(results, rows, seq, time, piece_size), "due_", "left").select(
+        placed = results.join(passed_at(results, rows, seq, time, piece_size), "due_", "left").select(
             F.coalesce("seq_", F.greatest("since_", "passed_")).alias("seq"), "out_.*")
         write_batch(placed, output, batch_id)
         if batch_id % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1:

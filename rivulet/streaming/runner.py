@@ -15,7 +15,8 @@ duplicates output.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,23 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise RuntimeError(f"streaming query failed: {exc}")
 
 
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which needs no room in memory for keys at rest."""
+    wanted = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+              "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to a new attempt folder of its batch."""
     attempt = uuid.uuid4().hex

@@ -4,6 +4,11 @@ Each micro-batch finds its users' first page views, leaves out users that an
 earlier batch wrote, and numbers the rest after them. The users seen so far are
 the output itself, kept by batch beside the checkpoint; a batch that is run
 again after a failure looks only at the batches before it and finds the same rows.
+
+Where the order is that of event time, a visitor's rank can still change, as an
+earlier visit may arrive later. That stream keeps each user's first visit in
+Spark's state store and passes on only users that are new or whose first visit
+moved; ranks are given when the table is read.
 """
 
 from __future__ import annotations
@@ -14,8 +19,11 @@ from pyspark.sql import functions as F
 from rivulet.operators.running import DEFAULT_PIECE, row_number
 from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table_stream
-from rivulet.streaming.runner import read_batches, run_until_done, write_batch
+from rivulet.plans.clickstream import rank_visitors
+from rivulet.streaming.runner import disk_state, read_batches, read_complete_batches, run_until_done, write_batch
 
+# Stands for a missing time, which comes before all others.
+NO_TIME = -(1 << 63)
 COLUMNS = ["user_id", "first_seq", "first_ts", "uv_so_far"]
 
 
@@ -57,6 +65,32 @@ def unique_visitors_stream(spark: SparkSession, base: str, work: str | None = No
     return read_visitors(spark, f"{work}/out")
 
 
+def start_first_visits(events: DataFrame, output: str, checkpoint: str) -> None:
+    """Add each user's first exact page view by ``ts``, nulls first, to ``output``; again if an earlier one arrives.
+
+    The state store looks up only the users of a batch, however many there were before.
+    """
+    views = events.where("behavior = 'pv' and user_id is not null")
+    firsts = views.groupBy("user_id").agg(F.min(F.coalesce("ts", F.lit(NO_TIME))).alias("first"))
+    with disk_state(events.sparkSession):
+        run_until_done(firsts.writeStream.outputMode("update").foreachBatch(
+            lambda batch, batch_id: write_batch(batch, output, batch_id)), checkpoint)
+
+
+def read_ranked_visitors(spark: SparkSession, output: str) -> DataFrame:
+    """Each visitor once, with its first visit so far and its rank among all."""
+    firsts = read_complete_batches(spark, output).groupBy("user_id").agg(F.min("first").alias("first"))
+    return rank_visitors(firsts.select("user_id", F.nullif("first", F.lit(NO_TIME)).alias("first_ts")))
+
+
+def unique_visitors_running(spark: SparkSession, base: str, work: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Stream the clickstream log and return its visitors, ranked by the time of their first page view."""
+    work = work or new_work_dir(spark, "visitor-ranks")
+    start_first_visits(read_table_stream(spark, base, "user_behavior", files_per_batch), f"{work}/out", f"{work}/checkpoint")
+    return read_ranked_visitors(spark, f"{work}/out")
+
+
 UNIQUE_VISITORS_STREAM_SQL = """
 WITH f AS (SELECT user_id, min(event_seq) AS first_seq, arg_min_null(ts, event_seq) AS first_ts
            FROM behavior_feed WHERE behavior = 'pv' AND user_id IS NOT NULL GROUP BY user_id)
