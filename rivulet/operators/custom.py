@@ -35,7 +35,7 @@ from pyspark.sql.types import StructType
 
 from rivulet.operators.prefix import Agg, running, seq_pieces
 from rivulet.operators.running import DEFAULT_PIECE
-from rivulet.session import ship_package
+from rivulet.session import ship_package, shuffle_tasks
 
 
 class GroupRows:
@@ -240,7 +240,7 @@ def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str], wh
         if key is not None and not emit_each:
             yield pd.DataFrame([(*key, *[acc[v] for v in values])], columns=columns, dtype=object)
 
-    ordered = df.select(*keys, seq, *values).repartition(*keys).sortWithinPartitions(*keys, seq)
+    ordered = df.select(*keys, seq, *values).repartition(shuffle_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys, seq)
     return ordered.mapInPandas(run, schema)
 
 
@@ -346,9 +346,9 @@ class Accumulator:
 PARTIAL_GROUPS = 50_000
 
 
-def _group_key(rec: dict, names: Sequence[str]) -> tuple:
-    """The record's group; a missing value is None, since NaN never equals NaN."""
-    return tuple(None if pd.isna(rec[g]) else rec[g] for g in names)
+def _group_key(values: Iterable) -> tuple:
+    """A group's values; a missing one is None, since NaN never equals NaN."""
+    return tuple([None if v is None or v is pd.NA or v != v else v for v in values])
 
 
 def accumulate_rows(df: DataFrame, groups: Sequence[str], agg: Accumulator) -> DataFrame:
@@ -363,8 +363,8 @@ def accumulate_rows(df: DataFrame, groups: Sequence[str], agg: Accumulator) -> D
 
         accs: dict = {}
         for batch in batches:
-            for rec in batch.to_dict("records"):
-                key = _group_key(rec, names)
+            for own, rec in zip(zip(*[batch[n].tolist() for n in names]), batch.to_dict("records")):
+                key = _group_key(own)
                 acc = accs.get(key)
                 accs[key] = agg.add(agg.create() if acc is None else acc, rec)
             if len(accs) >= PARTIAL_GROUPS:  # they merge later, so they may go early
@@ -396,7 +396,7 @@ def merge_accumulators(partial: DataFrame, groups: Sequence[str], agg: Accumulat
         for batch in batches:
             rows = []
             for *own, part in zip(*[batch[n].tolist() for n in [*names, "_acc"]]):
-                key, part = tuple(None if pd.isna(v) else v for v in own), pickle.loads(part)
+                key, part = _group_key(own), pickle.loads(part)
                 if key == current:
                     acc = agg.merge(acc, part)
                     continue
@@ -407,7 +407,7 @@ def merge_accumulators(partial: DataFrame, groups: Sequence[str], agg: Accumulat
         if current is not None:
             yield pd.DataFrame([done(current, acc)], columns=[*names, *out_names], dtype=object)
 
-    ordered = partial.select(*names, "_acc").repartition(*names).sortWithinPartitions(*names)
+    ordered = partial.select(*names, "_acc").repartition(shuffle_tasks(partial.sparkSession), *names).sortWithinPartitions(*names)
     return ordered.mapInPandas(merge, f"{_ddl(partial, names)}, {result_schema or '_acc binary'}")
 
 

@@ -65,6 +65,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Shuffles before Python functions are given this number, as adaptive
+    execution would otherwise choose few tasks by bytes, not by work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 _SHIPPED: set[str] = set()
 
 

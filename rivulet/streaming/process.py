@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rivulet.operators.prefix import Agg, running
 from rivulet.operators.running import DEFAULT_PIECE, running_max_exclusive
-from rivulet.session import ship_package
+from rivulet.session import ship_package, shuffle_tasks
 from rivulet.streaming.carry import BEFORE_ALL
 from rivulet.streaming.runner import latest_per_key, read_complete_batches, run_until_done, write_batch
 
@@ -140,7 +140,7 @@ def _run_keys(rows: DataFrame, keys: Sequence[str], seq: str, process: KeyedProc
             yield batch()
 
     assert names[:width] == list(keys)
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, F.col(seq).asc())
+    ordered = rows.repartition(shuffle_tasks(rows.sparkSession), *keys).sortWithinPartitions(*keys, F.col(seq).asc())
     return ordered.mapInArrow(run, schema)
 
 
