@@ -350,8 +350,9 @@ def _judged(documents: DataFrame, with_text: bool, id_col: str, text_col: str,
     ship_package(spark)
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"),
                              F.coalesce(F.encode(text_col, "utf-8"), F.lit(b"")).alias("text"))
-    digests = texts.select("id", F.sha2("text", 256).alias("digest"), F.length("text").alias("n")).checkpoint()
-    ids = digests.groupBy("id").agg(F.count("*").alias("rows_"), (F.min("digest") != F.max("digest")).alias("differ"))
+    digest = F.unhex(F.left(F.sha2("text", 256), F.lit(32)))  # 128 bits tell texts apart
+    digests = texts.select("id", digest.alias("digest"), F.xxhash64("text").alias("hash"), F.length("text").alias("n")).checkpoint()
+    ids = digests.groupBy("id").agg(F.count("*").alias("rows_"), (F.min("hash") != F.max("hash")).alias("differ"))
     most, differ = ids.agg(F.max("rows_"), F.max("differ")).first()
     if differ:
         raise ValueError(f"{id_col} {ids.where('differ').first()['id']} has different texts")
@@ -407,9 +408,11 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Texts that were null or empty before stay as they are.
     """
     judged, _ = _judged(documents, True, id_col, text_col)
-    cut = F.when(F.col("judged.n_removed") > 0, F.col("judged.kept_text"))
+    # Only texts that changed are sent to their documents.
+    judged = judged.select(F.col(id_col).alias("id"), F.when(F.col("n_removed") > 0, F.col("kept_text")).alias("cut"))
+    cut = F.col("judged.cut")
     columns = [F.coalesce(cut, f"all.`{c}`").alias(c) if c == text_col else F.col(f"all.`{c}`") for c in documents.columns]
-    joined = documents.alias("all").join(judged.alias("judged"), F.col(f"all.`{id_col}`") == F.col(f"judged.`{id_col}`"))
+    joined = documents.alias("all").join(judged.alias("judged"), F.col(f"all.`{id_col}`") == F.col("judged.id"))
     return joined.where(cut.isNull() | (cut != "")).select(columns)
 
 
