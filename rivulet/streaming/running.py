@@ -29,7 +29,7 @@ def start_running_sum(readings: DataFrame, output: str, checkpoint: str, piece_s
                 .where(F.col("seq") > BEFORE_ALL).select("seq", "id", "ts", "vc_sum"))
 
     levels = readings.select("seq", "id", "ts", F.col("vc").cast("bigint").alias("vc"))
-    run_with_carry(levels, output, checkpoint, sensor_totals, scan)
+    run_with_carry(levels, output, checkpoint, sensor_totals, scan, ["id"])
 
 
 def read_running_sums(spark: SparkSession, output: str) -> DataFrame:

@@ -41,7 +41,7 @@ def start_word_count_running(lines: DataFrame, output: str, checkpoint: str, pie
         return counted.where(F.col("line_id") > BEFORE_ALL).select("line_id", "pos", "word", "cnt_so_far")
 
     tokens = explode_tokens(lines.select("line_id", "line")).withColumn("n", F.lit(1).cast("bigint"))
-    run_with_carry(tokens, output, checkpoint, word_totals, scan)
+    run_with_carry(tokens, output, checkpoint, word_totals, scan, ["word"])
 
 
 def read_running_counts(spark: SparkSession, output: str) -> DataFrame:
