@@ -122,6 +122,21 @@ def test_database_upsert_fails_instead_of_dropping(spark, db_path):
         database.upsert(bad, lambda: sqlite3.connect(db_path), "t", keys=["id"], retries=1)
 
 
+def test_readings_and_rejects_are_stored_together(spark, odd_dir, db_path):
+    with sqlite3.connect(db_path) as conn:
+        conn.execute("CREATE TABLE readings (id VARCHAR(20) NOT NULL, ts BIGINT NOT NULL, vc INT NOT NULL, "
+                     "PRIMARY KEY (id, ts))")
+        conn.execute("CREATE TABLE reading_rejects (seq BIGINT PRIMARY KEY, id TEXT, ts BIGINT, vc INT, reason TEXT)")
+    rows = spark.read.parquet(f"{odd_dir}/sensor_readings.parquet").select("seq", "id", "ts", "vc")
+    for _ in range(2):  # the second time changes nothing
+        stores.store_readings(rows, lambda: sqlite3.connect(db_path, timeout=60))
+    conn = sqlite3.connect(db_path)
+    stored = sorted(conn.execute("SELECT id, ts, vc FROM readings"))
+    assert stored == sorted(map(tuple, stores.sensor_readings_upsert(spark, odd_dir).collect()))
+    rejects = sorted(conn.execute("SELECT seq, id, ts, vc, reason FROM reading_rejects"))
+    assert rejects == sorted(map(tuple, stores.sensor_upsert_rejects(spark, odd_dir).collect())) and rejects
+
+
 def test_unstorable_rows_go_to_rejects(spark):
     df = spark.createDataFrame([(1, "ok", 1, 1), (2, "x" * 21, 1, 1), (3, "ok", None, 1), (4, "ok", 1, None)],
                                "seq long, id string, ts long, vc int")
