@@ -4,7 +4,10 @@ Lines and paragraphs with a word that licence notices use are classified by
 logistic regression on their words and word pairs. The model is fitted on the notices
 below and on variants of them when a job starts. A prediction counts as
 confirmed if the text there also holds most words of one of that family's
-notices, in order. Notices of no known family come out as ``unknown``.
+notices, in order, and neither denies the grant nor adds a condition of another
+family. A line that is only a licence's title confirms its family, too. Notices of
+no known family come out as ``unknown``. How likely a family must be is set by
+notices of licences that the model has never seen.
 """
 
 from __future__ import annotations
@@ -44,9 +47,36 @@ NOTICES = {
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "Text: CC BY-NC 4.0",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "Text: CC BY-NC-SA 4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "Text: CC BY-ND 4.0",
+                 "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "Text: CC BY-NC-ND 4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Released under the ISC License.", "Licensed under the ISC license.", "SPDX-License-Identifier: ISC"],
+    "epl": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+            "Licensed under the Eclipse Public License, version 2.0.", "Released under the Eclipse Public License 2.0.",
+            "SPDX-License-Identifier: EPL-2.0", "Released under EPL-2.0."],
     "public-domain": ["This work has been dedicated to the public domain under the CC0 license.",
                       "This is free and unencumbered software released into the public domain.", "CC0 1.0", "Released under CC0."],
 }
+# Titles of licence texts. They count only as a line of their own, as prose names licences without granting them.
+TITLES = {"apache": ["Apache License"], "mit": ["MIT License", "The MIT License"], "isc": ["ISC License"],
+          "gpl": ["GNU General Public License", "GNU Lesser General Public License", "GNU Affero General Public License"],
+          "bsd": ["BSD License", "BSD 3-Clause License", "The 3-Clause BSD License"], "mpl": ["Mozilla Public License"],
+          "epl": ["Eclipse Public License"]}
+BESIDE_TITLES = {"0", "v", "version", "mit", "january", "february", "june", "november"}
+# Conditions that make one Creative Commons licence another.
+CONDITIONS = {"nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"}
+# A grant is denied by one of the former words before it, with only the latter between.
+DENIALS = {"not", "never", "t"}
+GRANTING = set("licensed released distributed available made published provided offered currently under the terms of a any".split())
+# Notices of licences without a family here; the model is not fitted on them.
+STRANGERS = ["Distributed under the Boost Software License, Version 1.0.", "SPDX-License-Identifier: Zlib",
+             "Licensed under the European Union Public Licence, version 1.2.", "Released under the Artistic License 2.0.",
+             "This font software is licensed under the SIL Open Font License, Version 1.1.",
+             "Licensed under the Academic Free License version 3.0.", "Released under the PostgreSQL License."]
 # Paragraphs that use the same words for something else, or name no family.
 OTHER = {
     "none": ["The driver lost the license after the accident.", "She has a license to teach in two states.",
@@ -63,10 +93,10 @@ OTHER = {
 }
 # As words_of writes them: a family's bare name can mean something else, so most names need what follows or leads to it.
 CUES = ("licen", "permi", "redistribut", "copyright", " public domain ", " spdx ", " gpl", " lgpl", " agpl", " general public ",
-        " mozilla public ", " mpl 0 ", " creative commons ", " cc by ", " cc 0 ", " apache 0 0 ", " bsd 0 ", " bsd style ",
+        " mozilla public ", " mpl 0 ", " epl 0 ", " creative commons ", " cc by ", " cc 0 ", " apache 0 0 ", " bsd 0 ", " bsd style ",
         *(f" under {the}{name} " for the in ("", "the ") for name in ("mit", "bsd", "apache", "mpl")))
 # A text without any of these has no cue.
-HINTS = ("licen", "permi", "redistribut", "copyright", "public", "spdx", "gpl", "mpl", "commons", "cc", "apache", "bsd", "under")
+HINTS = ("licen", "permi", "redistribut", "copyright", "public", "spdx", "gpl", "mpl", "epl", "commons", "cc", "apache", "bsd", "under")
 WORD = re.compile(r"[^\W\d_]+|\d+")
 VARIANTS = 24  # of each notice
 CONFIRMED = 0.8  # share of a notice's words that a text holds in order
@@ -95,11 +125,10 @@ class NoticeClassifier:
                 words = words_of(notice)
                 rows.append((label, grams(words)))
                 for _ in range(VARIANTS):  # lost words, and strange ones around them
-                    kept = [w for w in words if rng.random() > 0.1 or w in names]
+                    kept = [w for w in words if rng.random() > 0.1 or w in names or w in CONDITIONS]
                     strange = [f"~{rng.randrange(99)}" for _ in range(rng.randrange(6))]
                     rows.append((label, grams(kept + strange)))
-        rng.shuffle(rows)
-        held, rows = rows[:len(rows) // 5], rows[len(rows) // 5:]
+        rows += [(family, grams(words_of(title))) for family, titles in TITLES.items() for title in titles] * VARIANTS
         known = sorted({g for _, own in rows for g in own if "~" not in g})
         self.column = {g: i for i, g in enumerate(known)}
         x = np.zeros((len(rows), len(known)))
@@ -111,10 +140,10 @@ class NoticeClassifier:
         self.weights = np.zeros((len(known), len(self.classes)))
         for _ in range(150):
             self.weights += 4.0 * (x.T @ (y - self._chances(x @ self.weights)) / len(rows) * 5 - 1e-4 * self.weights)
-        # Below this chance a family is not told apart: no held-out notice of another class reaches it.
-        wrong = [c for label, own in held for name, c in [self._best(own)] if name in NOTICES and name != label]
-        self.least = max([0.5, *wrong])
+        # Below this chance a notice may be one of an unseen licence.
+        self.least = max([0.5, *(c for notice in STRANGERS for name, c in [self._best(grams(words_of(notice)))] if name in NOTICES)])
         self.templates = {family: [words_of(n) for n in notices] for family, notices in NOTICES.items()}
+        self.titles = {family: [words_of(title) for title in titles] for family, titles in TITLES.items()}
 
     @staticmethod
     def _chances(score: np.ndarray) -> np.ndarray:
@@ -135,16 +164,29 @@ class NoticeClassifier:
             return None
         if family == "unknown" or chance <= self.least:
             return "unknown", chance, False, first_cue(words)
+        if any(words[:len(title)] == title and BESIDE_TITLES.issuperset(words[len(title):]) for title in self.titles.get(family, ())):
+            return family, chance, True, 0
         held = [run for notice in self.templates[family] if (run := self._longest_run(words, notice))]
-        return family, chance, bool(held), max(held)[1] if held else first_cue(words)
+        granted = bool(held) and all(as_meant and not denied(words, at) for _, at, as_meant in held)
+        return family, chance, granted, max(held)[1] if held else first_cue(words)
 
     @staticmethod
-    def _longest_run(words: list[str], notice: list[str]) -> tuple[int, int] | None:
-        """Length and place of the longest run of the notice's words, if most of them are there in order."""
-        same = SequenceMatcher(None, words, notice, autojunk=False).get_matching_blocks()
-        if sum(block.size for block in same) >= CONFIRMED * len(notice):
-            return max((block.size, block.a) for block in same)
-        return None
+    def _longest_run(words: list[str], notice: list[str]) -> tuple[int, int, bool] | None:
+        """If most of the notice's words are there in order: length and place of their longest run, and whether
+        no condition stands among them that the notice lacks."""
+        same = SequenceMatcher(None, words, notice, autojunk=False).get_matching_blocks()[:-1]
+        if sum(block.size for block in same) < CONFIRMED * len(notice):
+            return None
+        size, at = max((block.size, block.a) for block in same)
+        between = (words[one.a + one.size:other.a] for one, other in pairwise(same))
+        return size, at, CONDITIONS.isdisjoint(chain.from_iterable(between))
+
+
+def denied(words: list[str], at: int) -> bool:
+    """Whether the grant at this word is denied right before it."""
+    while at and words[at - 1] in GRANTING:
+        at -= 1
+    return at > 0 and words[at - 1] in DENIALS
 
 
 def first_cue(words: list[str]) -> int | None:

@@ -68,3 +68,45 @@ def test_notices_that_only_name_the_licence(spark):
     documents = spark.createDataFrame(list(enumerate(named)), "doc_id long, text string")
     got = {r.doc_id: r.licence for r in licences.scan_licences(documents).collect()}
     assert {t: got[i] for i, t in enumerate(named)} == named
+
+
+def licences_of(spark, texts):
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licences.scan_licences(documents).collect()}
+    return {text: got[i] for i, text in enumerate(texts)}
+
+
+def test_words_that_change_the_meaning(spark):
+    expected = {
+        "licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "licensed under CC BY-ND 4.0": "cc-by-nd",
+        "not licensed under the MIT License": "unknown", "This code isn't released under GPL-3.0.": "unknown",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.": "isc",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "gpl", "The MIT License (MIT)\n\nCopyright (c) 2020 Nobody": "mit",
+        "Made available under the Eclipse Public License 2.0": "epl",
+    }
+    assert licences_of(spark, expected) == expected
+
+
+# Made up for the test; the model is fitted on none of them.
+UNSEEN = {
+    "The source is available under the Apache License 2.0": "apache", "Code licence: MIT License, see below": "mit",
+    "You can use this library under the terms of the MIT license.": "mit", "License: GPLv2 or later": "gpl",
+    "This package is published under the GNU Affero General Public License v3.0": "gpl",
+    "Distributed under the BSD 2-Clause License": "bsd", "All photos licensed under CC BY-SA 3.0": "cc-by-sa",
+    "The article is licensed under a Creative Commons Attribution 3.0 Unported License": "cc-by",
+    "Images: CC BY-NC-ND 2.0": "cc-by-nc-nd", "Covered by the Mozilla Public License, version 2.0": "mpl",
+    "This dataset is released under CC0 1.0": "public-domain", "Licensed under ISC license": "isc",
+    "Licensed under the Universal Permissive License v 1.0": None, "Released under the Microsoft Public License": None,
+    "Licensed under the Open Software License 3.0": None, "Released under the Do What You Want licence": None,
+    "This work is under the Open Government Licence v3.0": None, "Licensed under the zlib/libpng License": None,
+    "The committee discussed the GNU General Public License at length.": None, "The licence fee for the MIT campus rose.": None,
+    "A permission slip is needed for the public pool.": None, "He copied the letter, cc by mail, to 2 people.": None,
+}
+
+
+def test_precision_on_unseen_notices(spark):
+    named = {text: family for text, family in licences_of(spark, UNSEEN).items() if family not in (None, "unknown")}
+    wrong = {text: family for text, family in named.items() if UNSEEN[text] != family}
+    assert not wrong
+    assert len(named) >= 0.7 * sum(family is not None for family in UNSEEN.values())
