@@ -84,20 +84,28 @@ class CollisionIndex:
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id`` and ``vector`` of the rows that can be compared.
 
-    Left out are vectors that are null, zero or of another length than most,
-    and those with null, infinite or undefined components.
+    Left out are vectors that are null or zero, and those with null, infinite or undefined components.
     """
     vector = F.col(vector_col).cast("array<double>")
     good = (F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
             & F.exists(vector, lambda x: x != 0))
-    rows = vectors.where(good).select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
+    return vectors.where(good).select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
+
+
+def usual_length(rows: DataFrame) -> int:
+    """The length that most vectors have; of equally frequent ones the smallest."""
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    return usual["n"] if usual else 0
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     flat = table["vector"].combine_chunks().flatten().to_numpy()
-    return table["id"].to_numpy(), flat.reshape(table.num_rows, -1)
+    ids, vectors = table["id"].to_numpy(), flat.reshape(table.num_rows, -1)
+    if len(np.unique(ids)) < len(ids):  # an id counts once, with its smallest vector
+        order = np.lexsort((*vectors.T[::-1], ids))
+        order = order[np.append(True, np.diff(ids[order]) != 0)]
+        ids, vectors = ids[order], vectors[order]
+    return ids, vectors
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, id_col: str = "vec_id",
@@ -106,9 +114,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST,
 
     ``score`` is the Euclidean distance. Equal distances are ordered by id. A
     query never finds its own id. Queries without usable vectors give no rows.
+    Vectors and queries of another length than most vectors take no part, and
+    repeated rows count once.
     """
     ship_package(vectors.sparkSession)
     rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
+    length = F.size("vector") == usual_length(rows)
+    rows, asked = rows.where(length), asked.where(length)
     n, m = rows.count(), asked.count()
     blocks, parts = -(-n // BLOCK_VECTORS) or 1, -(-m // BLOCK_QUERIES) or 1
     # Every block of vectors meets every block of queries.

@@ -51,3 +51,12 @@ def test_ties_and_odd_vectors(spark, monkeypatch):
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
     few = neighbours.nearest_neighbours(table.where("vec_id < 3"), table.where("vec_id = 0"))
     assert [r.vec_id for r in few.orderBy("rank").collect()] == [1, 2]
+
+
+def test_lengths_of_vectors_and_repeated_rows(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 30)] + [(3, [3.0, 1.0])] * 2 + [(40, [1.0, 2.0, 3.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = vectors.where("vec_id in (3, 4, 40)").union(spark.createDataFrame([(i, [1.0] * 3) for i in range(50, 60)], vectors.schema))
+    got = neighbours.nearest_neighbours(vectors, asked, 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in got] == [
+        (3, 1, 2, 1.0), (3, 2, 4, 1.0), (3, 3, 1, 2.0), (4, 1, 3, 1.0), (4, 2, 5, 1.0), (4, 3, 2, 2.0)]
