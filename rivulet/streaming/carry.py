@@ -42,6 +42,12 @@ def with_carried(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]
     return batch.unionByName(_latest_rows(batch.sparkSession, path, keys, batch_id, batch), True)
 
 
+def tried_before(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether an earlier run of this batch came as far as ``carry_on``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/changed/batch_id={int(batch_id)}")
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def carry_on(rows: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
     """Keep ``rows`` for later batches, in place of all that was kept for their keys. Keys must not be null."""
     write_batch(rows, f"{path}/changed", batch_id)

@@ -1,110 +1,68 @@
-"""Streaming payment reconciliation with checkpointed keyed state.
+"""Streaming payment reconciliation that survives restarts.
 
-Both logs are read as streams and tagged by side; rows are grouped by
-transaction id and passed to ``applyInPandasWithState``. The state of a key is
-its pending row (at most one, since a pending row of one side is matched by
-the next row of the other). Inside a micro-batch the key's rows are ordered
-by ``arrival_seq`` and the closed form of the match-once rule (runs of
-alternating sides, pairs at odd run positions) is applied with the pending row
-in front, so even a large key is handled with vectorized array operations.
+Both logs are read as streams. Each micro-batch is paired like a bounded table
+(``rivulet.operators.matching``), so a transaction id with very many rows is spread
+over many tasks. A transaction's pending row, of which there is at most one, is kept
+in the checkpoint under its id and stands before the id's rows of the next batch.
 
-Matches go to a Parquet file sink, which commits each micro-batch once; with
-the state in the checkpoint, a restart neither repeats nor loses a match.
+A batch that runs again after a failure finds the same pending rows, and adds only
+the matches that are not in the output yet: none is repeated and none is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rivulet.session import new_work_dir, ship_package
+from rivulet.operators import matching as M
+from rivulet.operators.running import DEFAULT_PIECE
+from rivulet.plans.payments import match_columns
+from rivulet.session import new_work_dir
 from rivulet.sources.tables import read_table_stream
+from rivulet.streaming.carry import BEFORE_ALL, carry_on, tried_before, with_carried
 from rivulet.streaming.runner import run_until_done
 
 MATCH_SCHEMA = ("tx_id string, order_id long, pay_seq long, pay_time long, receipt_seq long, "
                 "receipt_time long, pay_channel string")
-PENDING_SCHEMA = "side string, seq long, order_id long, event_time long, pay_channel string"
-COLUMNS = ["side", "seq", "order_id", "event_time", "pay_channel"]
-
-
-def pair_positions(sides: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Positions of rows that close a match (each with the row before it), and whether the last is pending.
-
-    ``sides`` are one key's row sides in arrival order.
-    """
-    n = len(sides)
-    brk = np.ones(n, dtype=bool)
-    brk[1:] = sides[1:] == sides[:-1]
-    run_start = np.maximum.accumulate(np.where(brk, np.arange(n), 0))
-    odd = (np.arange(n) - run_start) % 2 == 1
-    return np.flatnonzero(odd), not odd[-1]
-
-
-def _reconcile(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(chunks)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    cols = {c: rows[c].to_numpy(dtype=object) for c in COLUMNS}
-    if len(rows) > 1:
-        order = np.argsort(rows["seq"].to_numpy(), kind="stable")
-        cols = {c: v[order] for c, v in cols.items()}
-    if state.exists:
-        prev = state.get
-        cols = {c: np.concatenate([np.array([prev[i]], dtype=object), cols[c]]) for i, c in enumerate(COLUMNS)}
-    later, last_pending = pair_positions(cols["side"])
-    if last_pending:
-        state.update(tuple(cols[c][-1] for c in COLUMNS))
-    else:
-        state.remove()
-    if len(later):
-        earlier = later - 1
-        later_is_pay = cols["side"][later] == "pay"
-        pay = np.where(later_is_pay, later, earlier)
-        rec = np.where(later_is_pay, earlier, later)
-        yield pd.DataFrame({"tx_id": [key[0]] * len(later),
-                            "order_id": pd.array(cols["order_id"][pay], dtype="Int64"),
-                            "pay_seq": pd.array(cols["seq"][pay], dtype="Int64"),
-                            "pay_time": pd.array(cols["event_time"][pay], dtype="Int64"),
-                            "receipt_seq": pd.array(cols["seq"][rec], dtype="Int64"),
-                            "receipt_time": pd.array(cols["event_time"][rec], dtype="Int64"),
-                            "pay_channel": cols["pay_channel"][rec]})
 
 
 def tagged_streams(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    pays = orders.where(F.col("event_type") == F.lit("pay")).select(
-        "tx_id", F.lit("pay").alias("side"), F.col("arrival_seq").alias("seq"), "order_id", "event_time",
-        F.lit(None).cast("string").alias("pay_channel"))
-    # Receipts have no order; 0 keeps the column free of nulls, with which pandas
-    # would turn it into floats and lose digits of large ids.
-    recs = receipts.select(
-        "tx_id", F.lit("receipt").alias("side"), F.col("arrival_seq").alias("seq"),
-        F.lit(0).cast("bigint").alias("order_id"), "event_time", "pay_channel")
-    return pays.unionByName(recs)
-
-
-def reconcile_stream(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Match stream of two (batch or streaming) logs."""
-    ship_package(orders.sparkSession)
-    return tagged_streams(orders, receipts).groupBy("tx_id").applyInPandasWithState(
-        _reconcile, MATCH_SCHEMA, PENDING_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_reconcile(orders: DataFrame, receipts: DataFrame, output: str, checkpoint: str) -> None:
-    writer = reconcile_stream(orders, receipts).writeStream.format("parquet") \
-        .option("path", output).outputMode("append")
-    run_until_done(writer, checkpoint)
+    pays = orders.where(F.col("event_type") == F.lit("pay")).select("tx_id", "order_id", "event_time", "arrival_seq")
+    recs = receipts.select("tx_id", "pay_channel", "event_time", "arrival_seq")
+    # Within a struct a missing id equals a missing id.
+    return M.tag_sides(pays, recs, "tx_id", "arrival_seq").withColumn("_key", F.struct(F.col("_key").alias("tx_id")))
+
+
+def start_reconcile(orders: DataFrame, receipts: DataFrame, output: str, checkpoint: str,
+                    piece_size: int = DEFAULT_PIECE) -> None:
+    """Match two logs and add the matches to ``output``."""
+    pending = f"{checkpoint.rstrip('/')}/pending"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark, again = batch.sparkSession, tried_before(batch.sparkSession, pending, batch_id)
+        rows = with_carried(batch, batch_id, pending, ["_key"])
+        if batch_id > 0:
+            rows = rows.where("open is null or open").drop("open")
+        paired = M.match_state(rows, piece_size, with_next=True).where("_matched or _last").persist()
+        last = paired.where("_last").withColumns({"_seq": F.lit(BEFORE_ALL), "open": ~F.col("_matched")})
+        if batch_id == 0:
+            last = last.where("open")  # later, a row that is not open takes the place of one that was
+        carry_on(last.select(*batch.columns, "open"), batch_id, pending, ["_key"])
+        found = match_columns(M.matches(paired).withColumn("key", F.col("key.tx_id")))
+        if again:
+            found = found.join(spark.read.schema(MATCH_SCHEMA).parquet(output), ["pay_seq", "receipt_seq"], "left_anti") \
+                .select(found.columns)
+        found.write.mode("append").parquet(output)
+        paired.unpersist()
+
+    run_until_done(tagged_streams(orders, receipts).writeStream.foreachBatch(step), checkpoint)
 
 
 def reconcile_payments_stream(spark: SparkSession, base: str, work: str | None = None,
                               files_per_batch: int | None = None) -> DataFrame:
     """Run the streaming reconciliation over both logs and return its output table.
 
-    ``files_per_batch`` bounds how many rows of one transaction id are held at
-    once; files of both logs must then arrive in ``arrival_seq`` order.
+    With ``files_per_batch``, which bounds a batch, files of both logs must arrive in ``arrival_seq`` order.
     """
     work = work or new_work_dir(spark, "reconcile-stream")
     orders = read_table_stream(spark, base, "order_events", files_per_batch)

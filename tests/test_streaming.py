@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
 import sqlite3
 import tempfile
 
@@ -106,6 +107,33 @@ def test_reconcile_stream_equals_batch_over_batches_and_restart(spark, small, wo
     assert got == want
 
 
+def test_reconcile_stream_spreads_one_id_over_pieces_and_batches(spark, work):
+    """Against a plain replay with one pending slot for each side; the rows are made up for the test."""
+    rng = random.Random(8)
+    rows = [(i, rng.choice(["a", "a", "a", "", "b"]), rng.random() < 0.5) for i in range(200)]
+    expected, slots = [], {}
+    for seq, tx, pay in rows:
+        own, other = (tx, pay), (tx, not pay)
+        if other in slots:
+            expected.append((tx, *((seq, slots.pop(other)) if pay else (slots.pop(other), seq))))
+        else:
+            slots[own] = seq
+    for i in range(4):
+        part = rows[50 * i:50 * i + 50]
+        spark.createDataFrame([(7, "pay", tx, seq, seq) for seq, tx, pay in part if pay],
+                              "order_id long, event_type string, tx_id string, event_time long, arrival_seq long"
+                              ).coalesce(1).write.parquet(f"{work}/orders/part{i}")
+        spark.createDataFrame([(tx, "bank", seq, seq) for seq, tx, pay in part if not pay],
+                              "tx_id string, pay_channel string, event_time long, arrival_seq long"
+                              ).coalesce(1).write.parquet(f"{work}/receipts/part{i}")
+    logs_ = [(spark.read.parquet(f"{work}/{n}/part0").schema, f"{work}/{n}") for n in ("orders", "receipts")]
+    for _ in range(2):
+        SR.start_reconcile(*[stream_of(spark, *log) for log in logs_], f"{work}/out", f"{work}/ckpt", piece_size=10)
+        drop_last_commit(f"{work}/ckpt")
+    got = spark.read.schema(SR.MATCH_SCHEMA).parquet(f"{work}/out").select("tx_id", "pay_seq", "receipt_seq")
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 def test_feed_parse_restart_writes_no_line_twice(spark, small, work):
     feed = read_table(spark, small, "sensor_feed")
     split_table(spark, small, "sensor_feed", "feed_offset", 3, f"{work}/src")
