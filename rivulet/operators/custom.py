@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from rivulet.operators.prefix import Agg, running, seq_pieces
 from rivulet.operators.running import DEFAULT_PIECE
@@ -195,23 +195,14 @@ def _records(rows: pd.DataFrame, names: Sequence[str], whole: Sequence[str]) ->
     return records
 
 
-def _fold_records(records: list[dict], fn: Callable[[dict, dict], dict],
-                  start: dict | None, emit_each: bool) -> tuple[list[dict], dict | None]:
-    acc = start
-    steps = []
-    for rec in records:
-        acc = rec if acc is None else fn(acc, rec)
-        if emit_each:
-            steps.append(acc)
-    return steps, acc
-
-
 def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str], whole: Sequence[str],
                  fn: Callable[[dict, dict], dict], schema: str, emit_each: bool) -> DataFrame:
     """Fold sorted rows in one pass over each partition, with one frame per batch and none per key.
 
     Only the current key's accumulator is kept, so a key may have any number of rows.
+    A row with a pickled ``_carry`` comes before a key's other rows, which are folded into it.
     """
+    carried = "_carry" in df.columns
     columns = [*keys, seq, *values] if emit_each else [*keys, *values]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,8 +215,12 @@ def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str], wh
                 missing = pd.isna(column)
                 changed[1:] |= (column[1:] != column[:-1]) & ~(missing[1:] & missing[:-1])
             records = _records(batch, values, whole)
-            for i, (own, place, new, record) in enumerate(
-                    zip(zip(*key_columns), batch[seq].tolist(), changed.tolist(), records)):
+            carries = batch["_carry"].tolist() if carried else [None] * len(batch)
+            for i, (own, place, new, record, carry) in enumerate(
+                    zip(zip(*key_columns), batch[seq].tolist(), changed.tolist(), records, carries)):
+                if carry is not None:
+                    key, acc = own, pickle.loads(carry)
+                    continue
                 if i == 0:
                     new = key is None or any(a != b and not (pd.isna(a) and pd.isna(b)) for a, b in zip(own, key))
                 if new:
@@ -240,7 +235,9 @@ def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str], wh
         if key is not None and not emit_each:
             yield pd.DataFrame([(*key, *[acc[v] for v in values])], columns=columns, dtype=object)
 
-    ordered = df.select(*keys, seq, *values).repartition(shuffle_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys, seq)
+    first = [F.col("_carry").isNull()] if carried else []
+    ordered = (df.select(*keys, seq, *values, *(["_carry"] if carried else []))
+               .repartition(shuffle_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys, *first, seq))
     return ordered.mapInPandas(run, schema)
 
 
@@ -272,27 +269,21 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
     pieced = df.select(*keys, seq, *values, piece)
     total_schema = f"{key_ddl}, _piece bigint, {value_schema}"
 
-    def fold_piece(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(seq, kind="stable")
-        _, last = _fold_records(_records(pdf, value_names, whole), fn, None, False)
-        row = {k: pdf[k].iloc[0] for k in keys} | {"_piece": int(pdf["_piece"].iloc[0])} | last
-        return pd.DataFrame([row], columns=[*keys, "_piece", *value_names], dtype=object)
-
-    totals = apply_sorted_groups(pieced, [*keys, "_piece"], [seq], fold_piece, total_schema)
+    totals = _fold_sorted(pieced, [*keys, "_piece"], seq, value_names, whole, fn, total_schema, False)
     folded_whole = [v for v in value_names if totals.schema[v].dataType.simpleString() == "bigint"]
     totals = _exact(totals, value_names)
-    carry_schema = f"{key_ddl}, _piece bigint, _carry binary, _final binary"
+    carry_schema = f"{key_ddl}, _piece bigint, _before boolean, _carry binary, _final binary"
 
     def carries(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_piece")
         acc = None
         rows = []
         for rec, part in zip(pdf.to_dict("records"), _records(pdf, value_names, folded_whole)):
-            rows.append({**{k: rec[k] for k in keys}, "_piece": rec["_piece"],
+            rows.append({**{k: rec[k] for k in keys}, "_piece": rec["_piece"], "_before": bool(rows),
                          "_carry": pickle.dumps(acc), "_final": None})
             acc = part if acc is None else fn(acc, part)
         rows[-1]["_final"] = pickle.dumps(acc)
-        return pd.DataFrame(rows, columns=[*keys, "_piece", "_carry", "_final"])
+        return pd.DataFrame(rows, columns=[*keys, "_piece", "_before", "_carry", "_final"])
 
     carried = apply_sorted_groups(totals, keys, ["_piece"], carries, carry_schema)
     if emit == "final":
@@ -306,24 +297,13 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
             return out
         return finals.mapInPandas(lambda it: (unpack(p) for p in it), out_schema)
 
-    joined = pieced.join(carried.select(*keys, "_piece", "_carry"), [*keys, "_piece"], "left")
-
-    def refold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(seq, kind="stable")
-        carry = pdf["_carry"].iloc[0]
-        start = pickle.loads(carry) if carry is not None else None
-        acc = start
-        steps = []
-        for rec in _records(pdf, value_names, whole):
-            acc = rec if acc is None else fn(acc, rec)
-            steps.append(acc)
-        out = pd.DataFrame(steps, columns=value_names, dtype=object)
-        for k in reversed(keys):
-            out.insert(0, k, pdf[k].iloc[0])
-        out.insert(len(keys), seq, pdf[seq].to_numpy())
-        return out
-
-    return apply_sorted_groups(joined, [*keys, "_piece"], [seq], refold, out_schema)
+    # Numbers are filled in: beside nulls, pandas would turn them into floats.
+    filled = [F.lit(0).cast(f.dataType).alias(f.name) for f in pieced.select(seq, *values).schema
+              if isinstance(f.dataType, NumericType)]
+    starts = carried.where("_before").select(*keys, "_piece", "_carry", *filled)
+    steps = _fold_sorted(pieced.unionByName(starts, True), [*keys, "_piece"], seq, value_names, whole, fn,
+                         f"{key_ddl}, _piece bigint, {seq_ddl}, {value_schema}", True)
+    return steps.drop("_piece")
 
 
 class Accumulator:

@@ -126,3 +126,24 @@ def test_keyed_process_over_two_connected_inputs(spark, small):
                           "tx_id string, pay_seq long, receipt_seq long", "side string, seq long")
     want = PM.reconcile_payments(spark, small)
     assert rows_of(got, "pay_seq", "receipt_seq", "tx_id") == rows_of(want, "pay_seq", "receipt_seq", "tx_id")
+
+
+def test_associative_fold_holds_no_piece_of_rows(spark, monkeypatch):
+    """Rows go through the fold one by one; only the totals of pieces are handed over as groups."""
+    grouped, plain = [], C.apply_sorted_groups
+
+    def watched(df, *args, **kwargs):
+        grouped.append(df.columns)
+        return plain(df, *args, **kwargs)
+
+    monkeypatch.setattr(C, "apply_sorted_groups", watched)
+    rows = [(k, (1 << 60) + i, i, f"{i % 7}") for i in range(90) for k in ("a", None) if i % 4 or k]
+    df = spark.createDataFrame(rows, "k string, at long, n int, s string")
+    got = C.reduce_rows(df, ["k"], "at", ["n", "s"], lambda a, b: {"n": a["n"] + b["n"], "s": a["s"]},
+                        "n int, s string", associative=True, piece_size=8)
+    expected, state = [], {}
+    for k, at, n, s in rows:
+        state[k] = (state[k][0] + n, state[k][1]) if k in state else (n, s)
+        expected.append((k, at, *state[k]))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+    assert all("at" not in columns for columns in grouped)
