@@ -144,17 +144,20 @@ def _run_keys(rows: DataFrame, keys: Sequence[str], seq: str, process: KeyedProc
     return ordered.mapInArrow(run, schema)
 
 
-def passed_at(due: DataFrame, rows: DataFrame, seq: str, time: str, piece_size: int = DEFAULT_PIECE) -> DataFrame:
+def passed_at(due: DataFrame, timed: DataFrame, seq: str, time: str, earlier: int | None,
+              piece_size: int = DEFAULT_PIECE) -> DataFrame:
     """For each ``due_`` time, ``passed_``: the ``seq`` of the first row with a later event time.
 
-    That is looked up among the different times of both tables, not among all rows.
+    Only rows that move the clock on can be that row, and each of these has a time of its own.
+    What the clock had passed ``earlier``, before the batch, was passed by none of its rows.
     """
-    times = rows.select(F.col(time).cast("bigint").alias("past"), F.col(seq).alias("seq")).union(
-        due.where("due_ is not null").select(F.col("due_") + 1, F.lit(None).cast("bigint")))
-    first = times.where("past is not null").groupBy("past").agg(F.min("seq").alias("first"))
-    passed = running(first, [], [F.col("past").desc()], [Agg("passed_", "min", F.col("first"))],
-                     [F.floor(-F.col("past") / piece_size)])
-    return passed.select((F.col("past") - 1).alias("due_"), "passed_")
+    moves = timed.where(F.col("clock_before_").isNull() | (F.col(time) > F.col("clock_before_")))
+    times = moves.select(F.col(time).cast("bigint").alias("past"), F.col(seq).alias("first")).where("past is not null").union(
+        due.select(F.col("due_") + 1, F.lit(None).cast("bigint")).where("due_ is not null").distinct())
+    passed = running(times, [], [F.col("past").desc(), F.col("first").asc_nulls_last()],
+                     [Agg("passed_", "min", F.col("first"))], [F.floor(-F.col("past") / piece_size)]).where("first is null")
+    new = F.lit(True) if earlier is None else F.col("past") > earlier
+    return passed.select((F.col("past") - 1).alias("due_"), F.when(new, F.col("passed_")).alias("passed_"))
 
 
 def _states(spark: SparkSession, work: str, keys: Sequence[str], batch_id: int) -> DataFrame | None:
@@ -182,26 +185,26 @@ def start_process(stream: DataFrame, keys: Sequence[str], seq: str, time: str, p
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*keys, *[c for c in batch.columns if c not in keys]).persist()
+        rows = batch.select(*keys, *[c for c in batch.columns if c not in keys])
         earlier = read_complete_batches(spark, f"{work}/clock", batch_id - 1, batch_id).first()["clock"] if batch_id else None
         clock = max((c for c in (earlier, rows.agg(F.max(F.col(time).cast("bigint"))).first()[0]) if c is not None), default=None)
         timed = running_max_exclusive(rows, [], seq, time, "before_", piece_size).withColumn(
-            "clock_before_", F.greatest(F.col("before_").cast("bigint"), F.lit(earlier).cast("bigint"))).drop("before_")
-        timed = timed.withColumn("state_", F.lit(None).cast("binary"))
+            "clock_before_", F.greatest(F.col("before_").cast("bigint"), F.lit(earlier).cast("bigint"))).drop("before_").persist()
+        given = timed.withColumn("state_", F.lit(None).cast("binary"))
         states = _states(spark, work, keys, batch_id)
         if states is not None:
             own = states.join(rows.select(*keys).distinct().withColumn("here_", F.lit(True)), keys, "left").where(
                 F.col("here_") | (F.col("next_due_") < clock))
-            timed = timed.unionByName(own.select(*keys, F.lit(BEFORE_ALL).alias(seq), "state_"), True)
-        write_batch(_run_keys(timed, keys, seq, process, clock), f"{work}/steps", batch_id)
+            given = given.unionByName(own.select(*keys, F.lit(BEFORE_ALL).alias(seq), "state_"), True)
+        write_batch(_run_keys(given, keys, seq, process, clock), f"{work}/steps", batch_id)
         results = read_complete_batches(spark, f"{work}/steps", batch_id, batch_id + 1).where("not is_state_")
-        placed = results.join(passed_at(results, rows, seq, time, piece_size), "due_", "left").select(
+        placed = results.join(passed_at(results, timed, seq, time, earlier, piece_size), "due_", "left").select(
             F.coalesce("seq_", F.greatest("since_", "passed_")).alias("seq"), "out_.*")
         write_batch(placed, output, batch_id)
         if batch_id % SNAPSHOT_BATCHES == SNAPSHOT_BATCHES - 1:
             write_batch(_states(spark, work, keys, batch_id + 1), f"{work}/states", batch_id)
         write_batch(spark.createDataFrame([(clock,)], "clock bigint"), f"{work}/clock", batch_id)
-        rows.unpersist()
+        timed.unpersist()
 
     run_until_done(stream.writeStream.foreachBatch(step), work)
 

@@ -75,3 +75,31 @@ def test_caller_processes_over_one_and_two_streams(spark, data_root):
     expected += [("payments", *f) for f in replay(
         [(tx, seq, time, {"side": side, "event_time": time}) for seq, tx, time, side in both], CF.OpenPayment())]
     assert sorted(map(tuple, CF.user_stateful_process(spark, base).collect())) == sorted(expected)
+
+
+class Reminder(P.KeyedProcess):
+    """Made up for the test: says when five seconds have passed since a row."""
+
+    output = "at bigint"
+
+    def on_row(self, key, row, state, timers):
+        timers.set("later", row["t"] + 5)
+        return ()
+
+    def on_timer(self, key, name, due, state, timers):
+        yield {"at": due}
+
+
+def test_timer_that_an_earlier_batch_has_passed_goes_off_at_once(spark, tmp_path):
+    rows = [("a", 0, 100), ("b", 1, 10), ("a", 2, 50), ("c", 3, 120), ("c", 4, 119), ("a", 5, 130)]
+    found = []
+    for cut in (6, 1, 3):
+        for i in range(0, 6, cut):
+            spark.createDataFrame(rows[i:i + cut], "k string, seq long, t long").coalesce(1).write.mode("append").parquet(
+                f"{tmp_path}/{cut}/rows")
+        stream = (spark.readStream.schema("k string, seq long, t long").option("maxFilesPerTrigger", 1)
+                  .parquet(f"{tmp_path}/{cut}/rows"))
+        P.start_process(stream, ["k"], "seq", "t", Reminder(), f"{tmp_path}/{cut}/out", f"{tmp_path}/{cut}/checkpoint")
+        found.append(sorted(map(tuple, P.read_process(spark, f"{tmp_path}/{cut}/out").select("seq", "at").collect())))
+    assert found[0] == [(1, 15), (2, 55), (5, 124)]
+    assert found[1] == found[2] == found[0]
