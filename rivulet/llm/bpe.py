@@ -32,6 +32,8 @@ SHORT_WORD = 64
 # Entries a worker remembers, and the longest text that is worth remembering.
 MEMO_ENTRIES = 1 << 18
 MEMO_CHARS = 48
+# Words remembered for jobs that remember the chunks they stand in: a word rarely stands in a second one.
+WORDS_IN_CHUNKS = 1 << 10
 NO_MERGE = 1 << 60
 # White space as tokenizer patterns see it; str.split() also splits on \x1c-\x1f.
 SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -94,7 +96,7 @@ class WordPairEncoder:
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) + ")")
         self.tokens = {i: t for t, i in (self.vocab | self.specials).items()}
         self.model = library.model
-        self.words = Memo(self._library_word if library_merges else self._merge_word)
+        self.words = Memo(self._library_word, WORDS_IN_CHUNKS) if library_merges else Memo(self._merge_word)
         self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     def chunks(self, text: str) -> list[str]:
@@ -195,7 +197,7 @@ def id_bytes(folder: str | None, end_id: int) -> Callable[[str | None], bytes]:
     A worker keeps it, and what it remembers, for all its tasks.
     """
     coder, end = encoder(folder, library_merges=True), end_id.to_bytes(4, "little")
-    memo = Memo(lambda chunk: array("I", coder.encode_chunk(chunk)).tobytes(), 2 * MEMO_ENTRIES)
+    memo = Memo(lambda chunk: array("I", coder.encode_chunk(chunk)).tobytes(), MEMO_ENTRIES // 2)
     return lambda text: b"".join([memo[c] for c in coder.chunks(text or "")]) + end
 
 

@@ -115,3 +115,12 @@ def test_matrices_hold_every_document(documents, library):
     for i, text in enumerate(TEXTS):
         whole = [x for _, part in sorted(found[i].items()) for x in part]
         assert whole == library.encode(text or "", add_special_tokens=False).ids + [matrices.END_OF_TEXT]
+
+
+def test_packing_remembers_each_word_once():
+    """Workers keep what they remember, so words are not kept beside the chunks they stand in."""
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(6000)]
+    coder = bpe.encoder(None, library_merges=True)
+    ids = np.frombuffer(bpe.id_bytes(None, 0)(" ".join(words)), "<u4")
+    assert ids.tolist() == [*bpe.encoder().encode(" ".join(words)), 0]
+    assert 0 < len(coder.words) + len(coder.words.older) <= 2 * bpe.WORDS_IN_CHUNKS
