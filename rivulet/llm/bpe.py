@@ -18,6 +18,9 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -34,6 +37,10 @@ MEMO_ENTRIES = 1 << 18
 MEMO_CHARS = 48
 # Words remembered for jobs that remember the chunks they stand in: a word rarely stands in a second one.
 WORDS_IN_CHUNKS = 1 << 10
+# Characters of text encoded together: a chunk that repeats among them is looked up once.
+CHARS_AT_ONCE = 1 << 23
+# Stands between the ids of two chunks; no id is that large.
+BETWEEN = b"\xff" * 4
 NO_MERGE = 1 << 60
 # White space as tokenizer patterns see it; str.split() also splits on \x1c-\x1f.
 SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -97,7 +104,9 @@ class WordPairEncoder:
         self.tokens = {i: t for t, i in (self.vocab | self.specials).items()}
         self.model = library.model
         self.words = Memo(self._library_word, WORDS_IN_CHUNKS) if library_merges else Memo(self._merge_word)
-        self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.word_pattern = regex.compile(pattern)
+        self.word_or_break = regex.compile("\n|" + pattern)
 
     def chunks(self, text: str) -> list[str]:
         """The text's pieces between white space; no token crosses white space."""
@@ -191,14 +200,55 @@ def encoder(folder: str | None = None, library_merges: bool = False) -> WordPair
 
 
 @lru_cache(maxsize=4)
-def id_bytes(folder: str | None, end_id: int) -> Callable[[str | None], bytes]:
-    """A function from a text to its ids and ``end_id`` as little-endian 32-bit numbers.
+def remembered_ids(folder: str | None) -> Memo:
+    """Ids of a word as little-endian 32-bit numbers; a worker keeps what it remembers for all its tasks."""
+    coder = encoder(folder, library_merges=True)
+    return Memo(lambda word: BETWEEN if word == "\n" else array("I", coder.encode_chunk(word)).tobytes())
+
+
+def texts_to_ids(texts: list[str | None], end_id: int, folder: str | None = None) -> Iterator[bytes]:
+    """Each text's ids and ``end_id`` as little-endian 32-bit numbers.
 
-    A worker keeps it, and what it remembers, for all its tasks.
+    Arrow finds the distinct chunks of all texts and puts their ids in place;
+    only the words of distinct chunks are handled one by one.
     """
-    coder, end = encoder(folder, library_merges=True), end_id.to_bytes(4, "little")
-    memo = Memo(lambda chunk: array("I", coder.encode_chunk(chunk)).tobytes(), MEMO_ENTRIES // 2)
-    return lambda text: b"".join([memo[c] for c in coder.chunks(text or "")]) + end
+    coder, memo, end = encoder(folder, library_merges=True), remembered_ids(folder), end_id.to_bytes(4, "little")
+    split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
+    found = split.values.dictionary_encode()
+    chunks = found.dictionary.to_pylist()
+    # Latin chunks are cut into words by one search; the others follow the file's rules one by one.
+    others = [i for i, c in enumerate(chunks) if not LATIN(c) or "<" in c and coder.special.search(c)]
+    latin = chunks.copy()
+    for i in others:
+        latin[i] = ""
+    words = coder.word_or_break.findall("\n".join(latin).lower())
+    ids = b"".join(map(memo.__getitem__, words)).split(BETWEEN)
+    for i in others:
+        ids[i] = memo[chunks[i]]
+    placed = pa.array(ids, pa.large_binary()).take(found.indices)
+    _, starts, data = placed.buffers()
+    bounds = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()].tolist()
+    view = memoryview(data or b"")
+    for a, b in zip(bounds, bounds[1:]):
+        yield b"".join((view[a:b], end))
+
+
+def rows_to_ids(rows: Iterable[tuple], end_id: int, folder: str | None = None) -> Iterator[tuple]:
+    """Replace the text in rows of an id and a text by what ``texts_to_ids`` returns for it."""
+    keys, texts, chars = [], [], 0
+    for key, text in rows:
+        keys.append(key)
+        texts.append(text)
+        chars += len(text or "")
+        if chars >= CHARS_AT_ONCE:
+            yield from zip(keys, texts_to_ids(texts, end_id, folder))
+            keys, texts, chars = [], [], 0
+    yield from zip(keys, texts_to_ids(texts, end_id, folder))
+
+
+def id_bytes(folder: str | None, end_id: int) -> Callable[[str | None], bytes]:
+    """``texts_to_ids`` for one text at a time."""
+    return lambda text: next(texts_to_ids([text], end_id, folder))
 
 
 @lru_cache(maxsize=4)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.arrow import map_rows
-from rivulet.llm.bpe import id_bytes
+from rivulet.llm.bpe import rows_to_ids
 from rivulet.session import checkpoint_root, ship_package
 from rivulet.sources.tables import read_table
 
@@ -162,9 +162,8 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY, end_id: int = 0
     """
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        ids = id_bytes(folder, end_id)
-        for doc_id, text in rows:
-            whole = memoryview(ids(text))
+        for doc_id, ids in rows_to_ids(rows, end_id, folder):
+            whole = memoryview(ids)
             for piece, at in enumerate(range(0, len(whole), 4 * capacity)):
                 own = whole[at:at + 4 * capacity]
                 yield doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)

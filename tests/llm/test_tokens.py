@@ -124,3 +124,21 @@ def test_packing_remembers_each_word_once():
     ids = np.frombuffer(bpe.id_bytes(None, 0)(" ".join(words)), "<u4")
     assert ids.tolist() == [*bpe.encoder().encode(" ".join(words)), 0]
     assert 0 < len(coder.words) + len(coder.words.older) <= 2 * bpe.WORDS_IN_CHUNKS
+
+
+def test_many_texts_encode_as_the_library_does(library):
+    """Texts made up of letters, marks, white space and special tokens in any order."""
+    rng = random.Random(11)
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "'s", "the", *"aAéİŉßΣ<|>'.,12½ª_漢 \t\n\x1c\x1f\x85\xa0 ́\0"]
+    texts = [None, *("".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000))]
+    for text, ids in zip(texts, bpe.texts_to_ids(texts, 7), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 7]
+
+
+def test_a_word_is_encoded_once_whatever_stands_beside_it(library, monkeypatch):
+    seen, encode = [], bpe.WordPairEncoder.encode_chunk
+    monkeypatch.setattr(bpe.WordPairEncoder, "encode_chunk", lambda self, c: seen.append(c) or encode(self, c))
+    text = "Zyxabo zyxabo, ZYXABO. (zyxabo) zyxabo's"
+    ids = np.frombuffer(bpe.id_bytes(None, 0)(text), "<u4").tolist()
+    assert ids == [*library.encode(text, add_special_tokens=False).ids, 0]
+    assert sum("zyxabo" in c.lower() for c in seen) == 1
