@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.llm.arrow import map_rows
-from rivulet.llm.bpe import id_bytes
+from rivulet.llm.bpe import rows_to_ids
 from rivulet.sources.tables import read_table
 
 CAPACITY = 2048
@@ -93,7 +93,7 @@ def token_matrices(documents: DataFrame, capacity: int = CAPACITY, end_id: int =
         raise ValueError("capacity must be from 1 to 65536")
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        ids, first = id_bytes(folder, end_id), TaskContext.get().partitionId() << 33
+        first = TaskContext.get().partitionId() << 33
         count = np.arange(capacity, dtype="<u2")
         pieces: list[tuple] = []
         held = 0
@@ -109,8 +109,7 @@ def token_matrices(documents: DataFrame, capacity: int = CAPACITY, end_id: int =
                        positions.ljust(2 * capacity, b"\0"))
                 first += 1
 
-        for doc_id, text in rows:
-            whole = ids(text)
+        for doc_id, whole in rows_to_ids(rows, end_id, folder):
             for at in range(0, len(whole), 4 * capacity):
                 pieces.append((doc_id, at // 4, whole[at:at + 4 * capacity]))
             held += len(whole) // 4
