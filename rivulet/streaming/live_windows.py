@@ -37,16 +37,17 @@ def start_live_windows(stream: DataFrame, keys: list[str], seq: str, ts_ms: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col(ts_ms).isNotNull()).persist()
+        rows = batch.where(F.col(ts_ms).isNotNull())
         earlier = read_complete_batches(spark, f"{work}/clock", batch_id - 1, batch_id).first()["clock"] if batch_id else None
         latest = rows.agg(F.max(ts_ms)).first()[0]
         clock = max((c for c in (earlier, latest) if c is not None), default=None)
         start = F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(size_ms))
-        seen = running_max_exclusive(rows, [], seq, ts_ms, "before_", piece_size).withColumns({
-            "start_ms": start, "late_": F.coalesce(
-                F.greatest("before_", F.lit(earlier).cast("bigint")) >= start + size_ms + bound_ms, F.lit(False))})
+        seen = running_max_exclusive(rows, [], seq, ts_ms, "before_", piece_size).withColumn(
+            "clock_before_", F.greatest(F.col("before_").cast("bigint"), F.lit(earlier).cast("bigint"))).withColumns({
+                "start_ms": start, "late_": F.coalesce(
+                    F.col("clock_before_") >= start + size_ms + bound_ms, F.lit(False))}).persist()
         write_batch(seen.where("late_").select(batch.columns), late, batch_id)
-        parts = accumulate_rows(seen.where("not late_").drop("before_", "late_"), groups, agg)
+        parts = accumulate_rows(seen.where("not late_").drop("before_", "clock_before_", "late_"), groups, agg)
         due = F.col("start_ms") + size_ms + bound_ms - 1  # the window closes once this is past
         if batch_id:
             before = read_complete_batches(spark, f"{work}/windows", batch_id - 1, batch_id)
@@ -54,12 +55,12 @@ def start_live_windows(stream: DataFrame, keys: list[str], seq: str, ts_ms: str,
         write_batch(merge_accumulators(parts, groups, agg), f"{work}/windows", batch_id)
         windows = read_complete_batches(spark, f"{work}/windows", batch_id, batch_id + 1)
         closed = windows.where(due < F.lit(clock))
-        closing = passed_at(closed.select(due.alias("due_")).distinct(), rows, seq, ts_ms, piece_size)
+        closing = passed_at(closed.select(due.alias("due_")).distinct(), seen, seq, ts_ms, earlier, piece_size)
         results = merge_accumulators(closed, groups, agg, result_schema).withColumn("due_", due)
         write_batch(results.join(closing, "due_").select(*groups, *results.columns[len(groups):-1],
                                                          F.col("passed_").alias("closed_seq")), output, batch_id)
         write_batch(spark.createDataFrame([(clock,)], "clock bigint"), f"{work}/clock", batch_id)
-        rows.unpersist()
+        seen.unpersist()
 
     run_until_done(stream.writeStream.foreachBatch(step), work)
 
