@@ -14,6 +14,7 @@ import heapq
 import json
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -23,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from rivulet.llm.arrow import map_rows
 from rivulet.sources.tables import read_table
@@ -39,17 +40,21 @@ MEMO_CHARS = 48
 WORDS_IN_CHUNKS = 1 << 10
 # Characters of text encoded together: a chunk that repeats among them is looked up once.
 CHARS_AT_ONCE = 1 << 23
-# Stands between the ids of two chunks; no id is that large.
-BETWEEN = b"\xff" * 4
+# From this many distinct words on, the library encodes them in one call, at half the time a word;
+# fewer are looked up among those remembered.
+WORDS_AT_ONCE = 1 << 13
 NO_MERGE = 1 << 60
 # White space as tokenizer patterns see it; str.split() also splits on \x1c-\x1f.
 SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
-LATIN = re.compile("[\x21-\x7e\xa1-\u017f]+").fullmatch
+LATIN_LETTERS = "\x21-\x7e\xa1-\u017f"
+LATIN = re.compile(f"[{LATIN_LETTERS}]+").fullmatch
 # Byte-level vocabularies write printable bytes as themselves and the others as
 # the characters from U+0100 on, in order.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+# The letter of every byte in lines of words; a line break stays one.
+LINE_LETTERS = np.array([b if b == 0x0A else BYTE_LETTERS.get(b, b) for b in range(256)], "<u4")
 
 
 def byte_letters(word: str) -> str:
@@ -57,6 +62,24 @@ def byte_letters(word: str) -> str:
     return word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
 
 
+def latin_classes(pattern: str) -> str:
+    """The pattern with its classes of letters and numbers written out, as far as Latin text has them."""
+    for kind in "LN":
+        own = [chr(i) for i in range(0x180) if unicodedata.category(chr(i))[0] == kind]
+        pattern = pattern.replace(f"\\p{{{kind}}}", "".join(own))
+    return pattern
+
+
+def joined(lines: pa.StringArray) -> str:
+    """The strings as the lines of one."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_py()
+
+
+def binaries(bounds: np.ndarray, data: pa.Buffer | None) -> pa.LargeBinaryArray:
+    """The stretches of ``data`` between successive bounds."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), data])
+
+
 class Memo(dict):
     """A dict that computes missing values, with a bound on what it remembers.
 
@@ -106,7 +129,12 @@ class WordPairEncoder:
         self.words = Memo(self._library_word, WORDS_IN_CHUNKS) if library_merges else Memo(self._merge_word)
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.word_pattern = regex.compile(pattern)
-        self.word_or_break = regex.compile("\n|" + pattern)
+        self.latin_word_or_break = re.compile("\n|" + latin_classes(pattern))
+        self.special_or_not_latin = f"[^{LATIN_LETTERS}]|{self.special.pattern}"
+        self.ends_word = np.zeros(max(self.tokens) + 1, bool)
+        self.ends_word[[i for t, i in self.vocab.items() if t.endswith(self.end)]] = True
+        self.lines = Tokenizer(library.model)
+        self.lines.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
 
     def chunks(self, text: str) -> list[str]:
         """The text's pieces between white space; no token crosses white space."""
@@ -144,6 +172,12 @@ class WordPairEncoder:
         """The text of the ids' tokens, joined by spaces, as a file without decoder has it."""
         return " ".join([self.tokens[i] for i in ids])
 
+    def encode_words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """Ids of many lower-case Latin words as little-endian 32-bit numbers, by one call of the library."""
+        lines = LINE_LETTERS[np.frombuffer(joined(words).encode(), np.uint8)].tobytes().decode("utf-32-le")
+        ids = np.array(self.lines.encode_batch_fast([lines], add_special_tokens=False)[0].ids, "<u4")
+        return binaries(np.append(0, 4 * np.flatnonzero(self.ends_word[ids]) + 4), pa.py_buffer(ids))
+
     def _library_word(self, word: str) -> tuple[int, ...]:
         return tuple([token.id for token in self.model.tokenize(word)])
 
@@ -203,32 +237,41 @@ def encoder(folder: str | None = None, library_merges: bool = False) -> WordPair
 def remembered_ids(folder: str | None) -> Memo:
     """Ids of a word as little-endian 32-bit numbers; a worker keeps what it remembers for all its tasks."""
     coder = encoder(folder, library_merges=True)
-    return Memo(lambda word: BETWEEN if word == "\n" else array("I", coder.encode_chunk(word)).tobytes())
+    return Memo(lambda word: array("I", coder.encode_chunk(word)).tobytes())
+
+
+def placed(values: pa.LargeBinaryArray, indices: pa.Array) -> tuple[np.ndarray, pa.Buffer | None]:
+    """The values at the indices, one after another, and where each begins and the last ends."""
+    _, starts, data = values.take(indices).buffers()
+    return np.frombuffer(starts, np.int64)[:len(indices) + 1], data
 
 
 def texts_to_ids(texts: list[str | None], end_id: int, folder: str | None = None) -> Iterator[bytes]:
     """Each text's ids and ``end_id`` as little-endian 32-bit numbers.
 
-    Arrow finds the distinct chunks of all texts and puts their ids in place;
-    only the words of distinct chunks are handled one by one.
+    Arrow finds the distinct chunks of all texts, and the distinct words of
+    those; only these words are encoded, and Arrow puts their ids in place.
     """
     coder, memo, end = encoder(folder, library_merges=True), remembered_ids(folder), end_id.to_bytes(4, "little")
     split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
     found = split.values.dictionary_encode()
-    chunks = found.dictionary.to_pylist()
+    chunks = found.dictionary
     # Latin chunks are cut into words by one search; the others follow the file's rules one by one.
-    others = [i for i, c in enumerate(chunks) if not LATIN(c) or "<" in c and coder.special.search(c)]
-    latin = chunks.copy()
-    for i in others:
-        latin[i] = ""
-    words = coder.word_or_break.findall("\n".join(latin).lower())
-    ids = b"".join(map(memo.__getitem__, words)).split(BETWEEN)
-    for i in others:
-        ids[i] = memo[chunks[i]]
-    placed = pa.array(ids, pa.large_binary()).take(found.indices)
-    _, starts, data = placed.buffers()
-    bounds = np.frombuffer(starts, np.int64)[split.offsets.to_numpy()].tolist()
-    view = memoryview(data or b"")
+    other = pc.match_substring_regex(chunks, coder.special_or_not_latin)
+    lines = joined(pc.if_else(other, "", chunks).cast(pa.string())).lower()
+    words = pa.array(["\n", *coder.latin_word_or_break.findall(lines)], pa.string()).dictionary_encode()
+    distinct = words.dictionary[1:]
+    if len(distinct) >= WORDS_AT_ONCE:
+        word_ids = coder.encode_words(distinct)
+    else:
+        word_ids = pa.array([memo[w] for w in distinct.to_pylist()], pa.large_binary())
+    # A chunk's ids are those of the words between two breaks, which have none.
+    starts, data = placed(pa.concat_arrays([pa.array([b""], pa.large_binary()), word_ids]), words.indices)
+    breaks = np.flatnonzero(words.indices.to_numpy() == 0)
+    ids = binaries(np.append(starts[breaks], starts[-1])[:len(chunks) + 1], data)
+    ids = pc.replace_with_mask(ids, other, pa.array([memo[c] for c in chunks.filter(other).to_pylist()], ids.type))
+    starts, data = placed(ids, found.indices)
+    bounds, view = starts[split.offsets.to_numpy()].tolist(), memoryview(data or b"")
     for a, b in zip(bounds, bounds[1:]):
         yield b"".join((view[a:b], end))
 

@@ -142,3 +142,16 @@ def test_a_word_is_encoded_once_whatever_stands_beside_it(library, monkeypatch):
     ids = np.frombuffer(bpe.id_bytes(None, 0)(text), "<u4").tolist()
     assert ids == [*library.encode(text, add_special_tokens=False).ids, 0]
     assert sum("zyxabo" in c.lower() for c in seen) == 1
+
+
+def test_many_new_words_are_encoded_in_one_call(library, monkeypatch):
+    """Words made up for the test, among texts that need the file's own rules."""
+    seen, encode = [], bpe.WordPairEncoder.encode_chunk
+    monkeypatch.setattr(bpe.WordPairEncoder, "encode_chunk", lambda self, c: seen.append(c) or encode(self, c))
+    rng = random.Random(13)
+    words = ["".join(rng.choices("abdeghiknoruzéßñİ", k=9)) + rng.choice(["", ",", "'s", "</w>", "12½"])
+             for _ in range(2 * bpe.WORDS_AT_ONCE)]
+    texts = [None, " ".join(words[:9000]), "漢字 a<|endoftext|>b \n", "", "\n".join(words[9000:]), "x"]
+    for text, ids in zip(texts, bpe.texts_to_ids(texts, 7), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 7]
+    assert set(seen) <= {"漢字", "a<|endoftext|>b"}
