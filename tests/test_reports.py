@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators.partitioning import partition_by_key
 from rivulet.plans import clickstream, payments, sensors, stores
 from tests.compare import run_sql
 
@@ -68,6 +69,40 @@ def test_partition_laws(spark, sf001):
     assert a == b and set(a.values()) <= set(range(8))
 
 
+def _bytes_moved(df):
+    """Bytes that the one exchange of a query wrote when its rows were collected."""
+    node = df._jdf.queryExecution().executedPlan().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.plan() if "QueryStage" in node.nodeName() else node.children().head()
+    return node.metrics().apply("shuffleBytesWritten").value()
+
+
+def test_readings_of_one_parity_travel_in_few_bytes(spark, tmp_path):
+    n = 50_000
+    made = spark.range(0, n, 1, 2).selectExpr(
+        "id AS seq", "concat('sensor_', pmod(hash(id), 200)) AS id", "1700000000000 + 700 * id + pmod(hash(id, 1), 3000) AS ts",
+        "if(id % 100 = 0, NULL, pmod(hash(id, 2), 80)) AS vc")
+    made.write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    placed = sensors.readings_partition_by_key(spark, str(tmp_path), n=8)
+    assert len(placed.collect()) == n
+    assert _bytes_moved(placed) < 10 * n
+    assert _same_rows(placed.where("vc IS NOT NULL"), made.where("vc IS NOT NULL"))
+    assert placed.where("vc IS NULL AND parity = 'none'").count() == n // 100
+
+
+def test_partition_by_key_keeps_values_of_every_type(spark):
+    rows = spark.range(0, 3000, 1, 3).selectExpr(
+        "id", "if(id % 7 = 0, NULL, cast(id AS string)) AS `a.b`", "cast(id AS smallint) AS small", "cast(id AS decimal(38,2)) AS d",
+        "if(id % 5 = 0, double('NaN'), id / 3) AS x", "timestamp_millis(id) AS at", "date_add(DATE'2024-01-01', int(id)) AS day",
+        "cast(cast(id AS string) AS binary) AS raw", "array(id, NULL) AS many", "struct(id AS i, cast(id AS string) AS s) AS one",
+        "map(cast(id AS string), id) AS named", "make_dt_interval(0, 0, 0, id) AS wait", "id % 2 = 0 AS even")
+    placed = partition_by_key(rows, F.when(F.col("id") % 11 > 0, F.col("id") % 11), 4)
+    assert sorted(map(str, placed.drop("key", "part_no").collect())) == sorted(map(str, rows.collect()))
+    assert placed.groupBy("key").agg(F.countDistinct("part_no").alias("k")).where("k > 1").count() == 0
+    assert placed.select("key").distinct().count() == 11
+    assert partition_by_key(rows.limit(0), F.col("id"), 4).count() == 0
+
+
 def test_random_partition_balance_at_scale(spark, data_root):
     base = f"{data_root}/sf0.1"
     df = sensors.readings_partition_random(spark, base, n=8, seed=3)
