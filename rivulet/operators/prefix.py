sensor_rise_alerts: move readings once, then only the rises that may go on

Symptom: the query shuffled about twenty times as many bytes as it read.
Evidence: over 4.5 million readings (0.05 GB), the plan had 17 exchanges and 3 joins and wrote 933 MB of shuffle data and read 1283 MB, since each of the two running maxima computed everything below it twice and moved it again.
Fix: readings are partitioned once by sensor and piece of event time, and rises are found there; only the first and the last rise of a piece then meet by sensor. Running aggregates without pieces partition by the keys themselves, so such rows stay where they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1405 -> 482 s, shuffle 9.58 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 872 -> 126 MB; at 6 GB of input CPU 7121 -> 1755 s, shuffle 59.22 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1300 -> 458 s, shuffle 9.07 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 872 -> 126 MB.

@@ -68,10 +68,6 @@ def _window_agg(kind: str, col: Column, by: Column | None = None) -> Column:
     return {"sum": F.sum, "max": F.max, "min": F.min}[kind](col)
 
 
-def _agg(kind: str, col: Column) -> Column:
-    return _window_agg(kind, col)
-
-
 def _table_agg(kind: str, col: Column, by: Column | None) -> Column:
     """The aggregate over one piece's rows (no order available, hence min_by/max_by)."""
     if kind in KEYED:
@@ -126,15 +122,13 @@ def running(df: DataFrame, keys: Sequence, order: Sequence, aggs: Sequence[Agg],
     """
     keys = [_as_col(k) for k in keys]
     order = [_as_col(o) for o in order]
-    key_col = F.struct(*keys) if keys else F.lit(0)
-    base = df.withColumn("_rk", key_col)
     frame_end = -1 if exclusive else Window.currentRow
 
-    if not pieces:
-        w = Window.partitionBy("_rk").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-        out = base.select("*", *[_agg(a.kind, a.column).over(w).alias(a.name) for a in aggs])
-        return out.drop("_rk")
+    if not pieces:  # by the keys themselves, so that rows already partitioned by them stay where they are
+        w = Window.partitionBy(*(keys or [F.lit(0)])).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select("*", *[_window_agg(a.kind, a.column, a.by).over(w).alias(a.name) for a in aggs])
 
+    base = df.withColumn("_rk", F.struct(*keys) if keys else F.lit(0))
     piece_names = [f"_rp{i}" for i in range(len(pieces))]
     value_names = [f"_rv_{a.name}" for a in aggs]
     # A null piece sorts first, like a null order value, and keeps the join an equi-join.

@@ -7,7 +7,7 @@ windows use ``arrival_ts``, event-time jobs use ``ts`` (epoch ms).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators import running as R
@@ -212,26 +212,47 @@ def readings_partition_even(spark: SparkSession, base: str, n: int = PARTITIONS)
     return partition_even(df, "seq", n).select("seq", "id", "ts", "vc", "part_no")
 
 
+def _ends_of_rises(rows: DataFrame, keys: list[str], end_vc: str, n: Column, opens: Column) -> DataFrame:
+    """The last row of each rise within ``keys``, with the rise's ``start`` and ``n_readings``.
+
+    Rows are readings, or rises of ``n`` readings from ``vc`` at ``ts`` and ``seq`` up to ``end_vc``. One goes on
+    with the rise before it if it starts higher, unless it ``opens`` anyway. ``start.earlier`` counts the readings
+    before a rise, and ``is_last`` is true for the last rise.
+    """
+    order = [F.col("ts").asc(), F.col("seq").asc()]
+    before = running(rows, keys, order, [Agg("before", "last", F.col(end_vc), by=F.col("seq")),
+                                         Agg("earlier", "sum", n)], exclusive=True)
+    opened = before.withColumn("earlier", F.coalesce("earlier", F.lit(0))).withColumn(
+        "opens", opens | F.col("before").isNull() | (F.col("vc") <= F.col("before")))
+    start = F.when(F.col("opens"), F.struct("earlier", "ts", "seq", "vc"))
+    started = running(opened, keys, order, [Agg("start", "max", start)])
+    next_opens = F.lead("opens").over(Window.partitionBy(*keys).orderBy(*order))
+    return (started.withColumn("next_opens", next_opens).where("next_opens is null or next_opens")
+            .withColumn("n_readings", F.col("earlier") + n - F.col("start.earlier"))
+            .withColumn("is_last", F.col("next_opens").isNull()))
+
+
 def sensor_rise_alerts(spark: SparkSession, base: str, least: int = RISE_READINGS,
                        piece_ms: int = RISE_PIECE_MS) -> DataFrame:
     """Stretches of at least ``least`` readings, in event-time order, over which a sensor's level kept rising.
 
-    Two running maxima over (time, reading) find the reading before each one
-    and the start of its stretch, in pieces of event time.
+    Rises are first found within pieces of event time, so that a busy sensor is spread over tasks.
+    Only the first and the last rise of a piece can go on in another one; they alone meet by sensor.
     """
-    known = (readings(spark, base).where("ts is not null and vc is not null")
-             .groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"))
-             .withColumn("at", F.struct("ts", "seq", "vc")))
-    order, pieces = [F.col("ts").asc(), F.col("seq").asc()], [F.floor(F.col("ts") / piece_ms)]
-    before = running(known, ["id"], order, [Agg("before", "max", F.col("at"))], pieces, exclusive=True)
-    starts = before.withColumn("start", F.when(F.col("before").isNull() | (F.col("vc") <= F.col("before.vc")),
-                                               F.col("at")))
-    stretches = running(starts, ["id"], order, [Agg("first", "max", F.col("start"))], pieces)
-    rises = stretches.groupBy("id", "first").agg(F.max("at").alias("last"), F.count("*").alias("n_readings"))
+    piece = F.floor(F.col("ts") / piece_ms)
+    known = (readings(spark, base).where("ts is not null and vc is not null").select("id", "ts", "vc", "seq")
+             .repartition("id", piece).withColumn("piece", piece)
+             .groupBy("id", "piece", "ts", "vc").agg(F.min("seq").alias("seq")))
+    parts = _ends_of_rises(known, ["id", "piece"], "vc", F.lit(1), F.lit(False))
+    is_new = F.col("start.earlier") > 0
+    inner = is_new & ~F.col("is_last")
+    open_parts = parts.where(~inner | (F.col("n_readings") >= least)).select(
+        "id", F.when(inner, F.col("piece")).alias("inner_piece"), is_new.alias("is_new"), "start.ts", "start.seq",
+        "start.vc", F.col("ts").alias("end_ts"), F.col("vc").alias("end_vc"), F.col("n_readings").alias("n"))
+    rises = _ends_of_rises(open_parts, ["id", "inner_piece"], "end_vc", F.col("n"), F.col("is_new"))
     return rises.where(F.col("n_readings") >= least).select(
-        "id", F.col("first.seq").alias("start_seq"), F.col("first.ts").alias("start_ts"),
-        F.col("last.ts").alias("end_ts"), F.col("first.vc").alias("start_vc"), F.col("last.vc").alias("end_vc"),
-        "n_readings")
+        "id", F.col("start.seq").alias("start_seq"), F.col("start.ts").alias("start_ts"), "end_ts",
+        F.col("start.vc").alias("start_vc"), "end_vc", "n_readings")
 
 
 def sensor_watermark(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from rivulet.functions.text import explode_tokens
 from rivulet.operators import counting, running as R, windows as W
 from rivulet.operators.eventtime import event_time_counts, with_event_time
 from rivulet.operators.matching import matches, match_state, tag_sides, unmatched
+from rivulet.plans import sensors
+from tests.compare import assert_same
 
 BASE_TS = 1607527990000
 SENSOR_SCHEMA = "seq long, id string, ts long, vc int"
@@ -212,3 +217,27 @@ def test_key_value_lines(spark):
     df = spark.createDataFrame([("a 2",), ("b x",), ("c",), ("d 3 extra",)], "value string")
     got = sorted((r.key, r.value, r.reason) for r in parse_key_values(df).collect())
     assert got == [("a", 2, None), ("b", None, "bad_value"), ("c", None, "too_few_fields"), ("d", 3, None)]
+
+
+@pytest.fixture(scope="module")
+def busy_sensors(tmp_path_factory):
+    """Made-up readings with null ids, times and levels, many ties and every tenth reading delivered twice."""
+    draw = random.Random(5)
+    rows = [(draw.choice(["a", "A", "b", None]), draw.choice([None, *range(-40, 200)]), draw.choice([None, *range(9)]))
+            for _ in range(900)]
+    rows += rows[::10]
+    base = tmp_path_factory.mktemp("busy")
+    pq.write_table(pa.table({"seq": pa.array(range(len(rows)), pa.int64()), "id": pa.array([r[0] for r in rows]),
+                             "ts": pa.array([r[1] for r in rows], pa.int64()),
+                             "vc": pa.array([r[2] for r in rows], pa.int32())}), base / "sensor_readings.parquet")
+    return str(base)
+
+
+@pytest.mark.parametrize("piece_ms", [1, 7, 60_000])
+def test_rises_across_pieces_of_time(spark, busy_sensors, piece_ms):
+    assert_same(sensors.sensor_rise_alerts(spark, busy_sensors, piece_ms=piece_ms), busy_sensors, sensors.SENSOR_RISE_ALERTS_SQL)
+
+
+def test_rises_move_readings_once_and_open_rises_once(spark, busy_sensors):
+    plan = sensors.sensor_rise_alerts(spark, busy_sensors)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2
