sensor_window_sliding_collect: cut overlapping windows out of shared lists

Symptom: tasks sorted far more rows than the table holds and spilled to disk while they built the lists.
Evidence: every reading was copied into each of its two or three windows, with its seq twice, before it was sorted for the partial lists and again after the exchange. Over 4.5 million readings on 6 cores with 1 GB of heap, 569 MB were spilled; with larger executors nothing was spilled at this size, and 305 MB were shuffled.
Fix: readings are collected once for a span of neighbouring windows, at most twice where spans overlap, and the windows are cut out of that list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 747 s, shuffle 3.21 -> 1.43 GB, spill 1.62 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4547 -> 3054 s, shuffle 19.30 -> 8.62 GB, spill 14.74 -> 6.69 GB, read 1.98 -> 1.98 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 827 -> 465 s, shuffle 2.94 -> 1.33 GB, spill 1.45 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,8 +10,10 @@ is spread over tasks; the windows themselves hold at most ``size`` rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +43,39 @@ def window_collect(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
     With ``slide`` the windows overlap (a row falls into every window whose
     start is a multiple of ``slide`` and which contains it).
     """
-    win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+    if slide:
+        return _sliding_collect(df, keys, time_col, size, order, fields, slide)
     packed, lists = _ordered_lists(order, fields)
-    grouped = df.groupBy(*keys, win.alias("_w")).agg(packed)
+    grouped = df.groupBy(*keys, F.window(time_col, size).alias("_w")).agg(packed)
     return grouped.select(*keys, *window_columns("_w"), *[c.alias(n) for n, c in lists.items()])
 
 
+def _sliding_collect(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
+                     order: Sequence[str], fields: dict[str, str], slide: str) -> DataFrame:
+    """``window_collect`` for overlapping windows.
+
+    Neighbouring windows are cut out of one list, collected for the whole span they cover. A row
+    belongs to one or two spans, however many windows it is in, so few copies are sorted and moved.
+    """
+    size_us, slide_us = [pd.Timedelta(t) // pd.Timedelta(1, "us") for t in (size, slide)]
+    last_us = (math.ceil(2 * size_us / slide_us) - 1) * slide_us  # from the first to the last window's start
+    span = F.window(time_col, f"{last_us + size_us} microseconds", f"{last_us + slide_us} microseconds").start
+    columns = list(dict.fromkeys([*order, *fields.values()]))
+    timed = df.select(*dict.fromkeys([*keys, *columns]), F.unix_micros(time_col).alias("_us"),
+                      F.unix_micros(span).alias("_span_us"))
+    spans = timed.groupBy(*keys, "_span_us").agg(F.sort_array(F.collect_list(F.struct(*columns, "_us"))).alias("_lst"))
+
+    def window(start: Column) -> Column:
+        inside = F.filter("_lst", lambda row: (row["_us"] >= start) & (row["_us"] < start + size_us))
+        return F.struct(start.alias("_start_us"), inside.alias("_rows"))
+
+    starts = F.sequence("_span_us", F.col("_span_us") + last_us, F.lit(slide_us))
+    windows = spans.select(*keys, F.inline(F.transform(starts, window))).where(F.size("_rows") > 0)
+    return windows.select(*keys, F.timestamp_micros("_start_us").alias("window_start"),
+                          F.timestamp_micros(F.col("_start_us") + size_us).alias("window_end"),
+                          *[F.col("_rows")[src].alias(name) for name, src in fields.items()])
+
+
 def window_average(df: DataFrame, keys: Sequence[str], time_col: str, size: str, value: str,
                    out: str) -> DataFrame:
     """Mean of the non-null ``value`` per (key, window) from an exact BIGINT sum and a count."""

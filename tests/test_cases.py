@@ -241,3 +241,27 @@ def test_rises_across_pieces_of_time(spark, busy_sensors, piece_ms):
 def test_rises_move_readings_once_and_open_rises_once(spark, busy_sensors):
     plan = sensors.sensor_rise_alerts(spark, busy_sensors)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 2
+
+
+@pytest.mark.parametrize("size,slide", [("5 seconds", "2 seconds"), ("4 seconds", "4 seconds"), ("1 minute", "7 seconds")])
+def test_sliding_lists_of_odd_rows(spark, size, slide):
+    """Null keys, times and levels, times before 1970 and on window bounds, and rows that come twice."""
+    draw = random.Random(3)
+    rows = [(i % 150, draw.choice(["a", "A", None]), draw.choice([None, *range(-20_000, 20_000, 500)]), draw.choice([None, 1, 2]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, id string, ms long, vc int").withColumn("at", F.timestamp_millis("ms"))
+    got = W.window_collect(df, ["id"], "at", size, ["seq"], {"seqs": "seq", "vcs": "vc"}, slide=slide)
+    one_by_one = (df.groupBy("id", F.window("at", size, slide).alias("w"))
+                  .agg(F.sort_array(F.collect_list(F.struct("seq", "vc"))).alias("rows"))
+                  .select("id", "w.start", "w.end", "rows.seq", "rows.vc"))
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, one_by_one.collect())))
+
+
+def test_sliding_lists_collect_a_row_at_most_twice(spark):
+    """Each of these readings is in ten windows."""
+    rows = spark.range(1000).select(F.col("id").alias("seq"), F.lit("a").alias("id"), F.timestamp_seconds("id").alias("at"))
+    out = W.window_collect(rows, ["id"], "at", "20 seconds", ["seq"], {"seqs": "seq"}, slide="2 seconds")
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    expanded = next(line for line in plan.splitlines() if "Expand" in line)
+    assert expanded.count("named_struct(start") == 2
+    assert sum(len(r.seqs) for r in out.collect()) == 10 * 1000
