sensor_window_reduce: hand long integers to the fold without decimals

Symptom: the query spent most of its CPU seconds in Python, though few windows have more than one reading to fold.
Evidence: 501 of 805 CPU seconds per GB were Python's (4.5 million readings, 0.05 GB). Times and levels crossed over as decimals, to stay exact beside nulls, and each became a decimal object and then an integer again.
Fix: long integers cross over as they are, with nulls filled in and flagged in a column beside them. This holds for every caller of reduce_rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 622 s, shuffle 1.37 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4563 -> 2567 s, shuffle 8.16 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 1 GB of input CPU 838 -> 548 s, shuffle 1.32 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -180,22 +180,26 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[], AbstractContext
     return df.mapInPandas(run, schema)
 
 
-def _exact(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Long integers as decimals: beside nulls, pandas would turn them into floats."""
-    return df.withColumns({n: F.col(n).cast("decimal(20,0)") for n in names
-                           if df.schema[n].dataType.simpleString() == "bigint"})
-
-
-def _records(rows: pd.DataFrame, names: Sequence[str], whole: Sequence[str]) -> list[dict]:
-    """Rows as dicts; the ``whole`` columns come as decimals and leave as integers."""
-    records = rows[list(names)].to_dict("records")
-    for rec in records:
-        for n in whole:
-            rec[n] = None if rec[n] is None else int(rec[n])
-    return records
-
-
-def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str], whole: Sequence[str],
+def _without_nulls(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Long integers with a flag beside each for null: beside nulls, pandas would turn them into floats."""
+    whole = [n for n in names if df.schema[n].dataType.simpleString() == "bigint"]
+    return df.withColumns({f"_null_{n}": F.col(n).isNull() for n in whole}
+                          | {n: F.coalesce(n, F.lit(0).cast("bigint")) for n in whole})
+
+
+def _records(rows: pd.DataFrame, names: Sequence[str]) -> list[dict]:
+    """Rows as dicts, with the nulls that ``_without_nulls`` flagged."""
+    columns = []
+    for n in names:
+        column = rows[n].tolist()
+        if f"_null_{n}" in rows:
+            for i in np.flatnonzero(rows[f"_null_{n}"]).tolist():
+                column[i] = None
+        columns.append(column)
+    return [dict(zip(names, row)) for row in zip(*columns)]
+
+
+def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str],
                  fn: Callable[[dict, dict], dict], schema: str, emit_each: bool) -> DataFrame:
     """Fold sorted rows in one pass over each partition, with one frame per batch and none per key.
 
@@ -209,15 +213,14 @@ def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str], wh
         key, acc = None, None
         for batch in batches:
             out = []
-            key_columns = [batch[k].to_numpy(dtype=object) for k in keys]
             changed = np.zeros(len(batch), bool)  # whether a key differs from the row before; missing equals missing
-            for column in key_columns:
+            for column in (batch[k].to_numpy() for k in keys):
                 missing = pd.isna(column)
                 changed[1:] |= (column[1:] != column[:-1]) & ~(missing[1:] & missing[:-1])
-            records = _records(batch, values, whole)
+            records = _records(batch, values)
             carries = batch["_carry"].tolist() if carried else [None] * len(batch)
             for i, (own, place, new, record, carry) in enumerate(
-                    zip(zip(*key_columns), batch[seq].tolist(), changed.tolist(), records, carries)):
+                    zip(zip(*[batch[k].tolist() for k in keys]), batch[seq].tolist(), changed.tolist(), records, carries)):
                 if carry is not None:
                     key, acc = own, pickle.loads(carry)
                     continue
@@ -238,7 +241,7 @@ def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str], wh
     first = [F.col("_carry").isNull()] if carried else []
     ordered = (df.select(*keys, seq, *values, *(["_carry"] if carried else []))
                .repartition(shuffle_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys, *first, seq))
-    return ordered.mapInPandas(run, schema)
+    return _without_nulls(ordered, values).mapInPandas(run, schema)
 
 
 def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[str],
@@ -257,11 +260,9 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
     seq_ddl = f"`{seq}` {df.schema[seq].dataType.simpleString()}"
     out_schema = f"{key_ddl}, {seq_ddl}, {value_schema}" if emit == "each" else f"{key_ddl}, {value_schema}"
     value_names = list(values)
-    whole = [v for v in value_names if df.schema[v].dataType.simpleString() == "bigint"]
-    df = _exact(df, value_names)
 
     if not associative:
-        return _fold_sorted(df, list(keys), seq, value_names, whole, fn, out_schema, emit == "each")
+        return _fold_sorted(df, list(keys), seq, value_names, fn, out_schema, emit == "each")
 
     # Associative: fold every piece in parallel, fold the piece results of a
     # key in order, then (for each-row output) refold each piece from its carry.
@@ -269,23 +270,21 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
     pieced = df.select(*keys, seq, *values, piece)
     total_schema = f"{key_ddl}, _piece bigint, {value_schema}"
 
-    totals = _fold_sorted(pieced, [*keys, "_piece"], seq, value_names, whole, fn, total_schema, False)
-    folded_whole = [v for v in value_names if totals.schema[v].dataType.simpleString() == "bigint"]
-    totals = _exact(totals, value_names)
+    totals = _fold_sorted(pieced, [*keys, "_piece"], seq, value_names, fn, total_schema, False)
     carry_schema = f"{key_ddl}, _piece bigint, _before boolean, _carry binary, _final binary"
 
     def carries(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_piece")
         acc = None
         rows = []
-        for rec, part in zip(pdf.to_dict("records"), _records(pdf, value_names, folded_whole)):
+        for rec, part in zip(pdf.to_dict("records"), _records(pdf, value_names)):
             rows.append({**{k: rec[k] for k in keys}, "_piece": rec["_piece"], "_before": bool(rows),
                          "_carry": pickle.dumps(acc), "_final": None})
             acc = part if acc is None else fn(acc, part)
         rows[-1]["_final"] = pickle.dumps(acc)
         return pd.DataFrame(rows, columns=[*keys, "_piece", "_before", "_carry", "_final"])
 
-    carried = apply_sorted_groups(totals, keys, ["_piece"], carries, carry_schema)
+    carried = apply_sorted_groups(_without_nulls(totals, value_names), keys, ["_piece"], carries, carry_schema)
     if emit == "final":
         finals = carried.where(F.col("_final").isNotNull()).select(*keys, "_final")
 
@@ -301,7 +300,7 @@ def reduce_rows(df: DataFrame, keys: Sequence[str], seq: str, values: Sequence[s
     filled = [F.lit(0).cast(f.dataType).alias(f.name) for f in pieced.select(seq, *values).schema
               if isinstance(f.dataType, NumericType)]
     starts = carried.where("_before").select(*keys, "_piece", "_carry", *filled)
-    steps = _fold_sorted(pieced.unionByName(starts, True), [*keys, "_piece"], seq, value_names, whole, fn,
+    steps = _fold_sorted(pieced.unionByName(starts, True), [*keys, "_piece"], seq, value_names, fn,
                          f"{key_ddl}, _piece bigint, {seq_ddl}, {value_schema}", True)
     return steps.drop("_piece")
 

@@ -27,6 +27,33 @@ def test_reduce_keeps_every_digit(spark, associative, emit):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def joined(acc: dict, row: dict) -> dict:
+    """A fold whose result depends on the order."""
+    return {"v": row["v"] if acc["v"] is None else acc["v"] if row["v"] is None else 3 * acc["v"] + row["v"], "s": acc["s"]}
+
+
+@pytest.mark.parametrize("emit", ["each", "final"])
+def test_reduce_of_odd_rows(spark, emit):
+    """Null keys and values, and readings that come twice."""
+    rows = [((None, "a", "A")[i % 3], (1 << 60) + i % 2, i, None if i % 5 == 0 else i, None if i % 4 == 0 else f"s{i}") for i in range(60)]
+    rows += [(k, w, seq + 100, v, s) for k, w, seq, v, s in rows[::7]]
+    df = spark.createDataFrame(rows, "k string, w long, seq long, v long, s string")
+    got = reduce_rows(df, ["k", "w"], "seq", ["v", "s"], joined, "v long, s string", emit=emit)
+    state, steps = {}, []
+    for k, w, seq, v, s in rows:
+        row = {"v": v, "s": s}
+        state[k, w] = joined(state[k, w], row) if (k, w) in state else row
+        steps.append((k, w, seq, *state[k, w].values()))
+    expected = steps if emit == "each" else [(*key, *acc.values()) for key, acc in state.items()]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_reduce_takes_long_integers_as_they_are(spark):
+    rows = spark.createDataFrame([("a", 1, 2)], "k string, seq long, v long")
+    plan = reduce_rows(rows, ["k"], "seq", ["v"], add, "v long", emit="final")._jdf.queryExecution().executedPlan().toString()
+    assert "decimal" not in plan
+
+
 class Count(Accumulator):
     def create(self):
         return 0
