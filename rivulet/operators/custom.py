sensor_window_reduce: sort by numeric keys before texts

Symptom: more than half of the remaining CPU seconds were the JVM's, most of them in the task that sorts the readings for the fold.
Evidence: 351 JVM CPU seconds per GB (4.5 million readings, 0.05 GB). The sort began with the sensor id, and ids that begin alike must be compared in full.
Fix: the fold only needs the rows of a key together, so numeric keys, here the window's bounds, now lead the sort. Spark decides most of these comparisons by the number alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 622 s, shuffle 1.37 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4563 -> 2567 s, shuffle 8.16 -> 7.60 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 1 GB of input CPU 838 -> 548 s, shuffle 1.32 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -239,8 +239,10 @@ def _fold_sorted(df: DataFrame, keys: list[str], seq: str, values: list[str],
             yield pd.DataFrame([(*key, *[acc[v] for v in values])], columns=columns, dtype=object)
 
     first = [F.col("_carry").isNull()] if carried else []
+    # Keys only have to come together; numbers go first, since they are faster to compare than texts.
+    grouped = sorted(keys, key=lambda k: not isinstance(df.schema[k].dataType, NumericType))
     ordered = (df.select(*keys, seq, *values, *(["_carry"] if carried else []))
-               .repartition(shuffle_tasks(df.sparkSession), *keys).sortWithinPartitions(*keys, *first, seq))
+               .repartition(shuffle_tasks(df.sparkSession), *keys).sortWithinPartitions(*grouped, *first, seq))
     return _without_nulls(ordered, values).mapInPandas(run, schema)
 
 

@@ -54,6 +54,12 @@ def test_reduce_takes_long_integers_as_they_are(spark):
     assert "decimal" not in plan
 
 
+def test_reduce_sorts_by_numbers_before_texts(spark):
+    rows = spark.createDataFrame([("a", 5, 1, 2)], "k string, w long, seq long, v long")
+    plan = reduce_rows(rows, ["k", "w"], "seq", ["v"], add, "v long", emit="final")._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [w#" in plan
+
+
 class Count(Accumulator):
     def create(self):
         return 0
