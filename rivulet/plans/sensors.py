sensor_rise_alerts: sort in all shuffle partitions instead of a few large ones

Symptom: on a larger table the query spilled to disk while it sorted readings.
Evidence: over 45 million readings (8 cores, 1.5 GB of shuffle data), adaptive execution merged 200 partitions into 14 and 12 tasks. They spilled 2572 MB, and one of them used 1174 MB.
Fix: both exchanges keep the session's number of shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1405 -> 482 s, shuffle 9.58 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 872 -> 126 MB; at 6 GB of input CPU 7121 -> 1755 s, shuffle 59.22 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1300 -> 458 s, shuffle 9.07 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 872 -> 126 MB.

@@ -16,6 +16,7 @@ from rivulet.operators.eventtime import event_time_counts, with_event_time
 from rivulet.operators.partitioning import partition_by_key, partition_even, partition_random
 from rivulet.operators.prefix import Agg, running, seq_pieces
 from rivulet.plans.logs import SENSOR_FEED_ACCEPTED_SQL, sensor_feed_accepted
+from rivulet.session import shuffle_tasks
 from rivulet.sources.tables import read_table
 
 WINDOW = "5 seconds"
@@ -238,17 +239,20 @@ def sensor_rise_alerts(spark: SparkSession, base: str, least: int = RISE_READING
 
     Rises are first found within pieces of event time, so that a busy sensor is spread over tasks.
     Only the first and the last rise of a piece can go on in another one; they alone meet by sensor.
+    Both exchanges use all shuffle partitions: fewer and larger ones would have to spill while they sort.
     """
+    tasks = shuffle_tasks(spark)
     piece = F.floor(F.col("ts") / piece_ms)
     known = (readings(spark, base).where("ts is not null and vc is not null").select("id", "ts", "vc", "seq")
-             .repartition("id", piece).withColumn("piece", piece)
+             .repartition(tasks, "id", piece).withColumn("piece", piece)
              .groupBy("id", "piece", "ts", "vc").agg(F.min("seq").alias("seq")))
     parts = _ends_of_rises(known, ["id", "piece"], "vc", F.lit(1), F.lit(False))
     is_new = F.col("start.earlier") > 0
     inner = is_new & ~F.col("is_last")
     open_parts = parts.where(~inner | (F.col("n_readings") >= least)).select(
         "id", F.when(inner, F.col("piece")).alias("inner_piece"), is_new.alias("is_new"), "start.ts", "start.seq",
-        "start.vc", F.col("ts").alias("end_ts"), F.col("vc").alias("end_vc"), F.col("n_readings").alias("n"))
+        "start.vc", F.col("ts").alias("end_ts"), F.col("vc").alias("end_vc"), F.col("n_readings").alias("n")
+    ).repartition(tasks, "id", "inner_piece")
     rises = _ends_of_rises(open_parts, ["id", "inner_piece"], "end_vc", F.col("n"), F.col("is_new"))
     return rises.where(F.col("n_readings") >= least).select(
         "id", F.col("start.seq").alias("start_seq"), F.col("start.ts").alias("start_ts"), "end_ts",
